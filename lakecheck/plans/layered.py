@@ -10,6 +10,7 @@ every table as a new version in a :class:`~lakecheck.sources.store.TableStore`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,14 +39,16 @@ from lakecheck.sources.store import TableStore
 # ---------------------------------------------------------------------------
 
 
-def standardize_orders(feed: DataFrame) -> DataFrame:
+def standardize_orders(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed order columns from raw text, one row per input row.
 
     Keys and status lose outer U+0020 spaces; the date must be strict
     ``yyyy-MM-dd`` text; quantity is an int and money ``decimal(18,2)``, NULL
-    when the text does not follow the rule.  Location columns are kept.
+    when the text does not follow the rule.  Location columns are kept, and
+    the ``carry`` columns (such as a batch id) lead the output unchanged.
     """
     return feed.select(
+        *[F.col(c) for c in carry],
         trim_spaces("order_id").alias("order_id"),
         strict_date("order_date").alias("order_date"),
         trim_spaces("customer_id").alias("customer_id"),
