@@ -199,8 +199,11 @@ def rejection_counts(rejections: DataFrame, reason_col: str = "rejection_reason"
 # ---------------------------------------------------------------------------
 
 
-def typed_orders(feed: DataFrame) -> DataFrame:
-    """Orders typed by the strict rules, with key and status text exactly as landed."""
+def typed_orders(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Orders typed by the strict rules, with key and status text exactly as landed.
+
+    The ``carry`` columns (such as the landing location) follow unchanged.
+    """
     return feed.select(
         F.col("order_id"),
         strict_date("order_date").alias("order_date"),
@@ -210,6 +213,7 @@ def typed_orders(feed: DataFrame) -> DataFrame:
         parse_money("unit_price").alias("unit_price"),
         parse_money("order_amount").alias("order_amount"),
         F.col("order_status"),
+        *[F.col(c) for c in carry],
     )
 
 
