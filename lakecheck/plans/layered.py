@@ -385,6 +385,25 @@ def distinct_order_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_order_keys(read_order_feed(spark, data_dir))
 
 
+def approx_distinct_customers(silver_orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Per region: exact order count and an estimate of distinct ordering customers.
+
+    ``approx_count_distinct`` keeps one fixed-size HyperLogLog++ sketch per
+    region, so a region holding most orders costs no more memory than a
+    small one; the estimate is capped at the order count it cannot exceed.
+    """
+    agg = silver_orders.groupBy("region").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.approx_count_distinct("customer_id", rsd=relative_error).alias("_approx"),
+    )
+    return agg.select("region", "order_count", F.least(F.col("_approx"), F.col("order_count")).alias("approx_customers"))
+
+
+def approx_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per region of the accepted full-load orders."""
+    return approx_distinct_customers(accepted_orders(routed_full_load(spark, data_dir)))
+
+
 def bronze_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three feeds unchanged as bronze tables; return bronze orders."""
     store = TableStore.for_job(spark, "bronze_landing")
