@@ -407,7 +407,7 @@ def order_routing_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 STANDARDIZED_BATCHES_CTE = r"""
@@ -544,3 +544,28 @@ FROM (SELECT 'full_load' AS stage, rejection_reason FROM routed_orders
       UNION ALL SELECT batch_id::VARCHAR, rejection_reason FROM routed_batches)
 GROUP BY stage"""
 )
+
+ORDER_ROUTING_TRACE_SQL = (
+    BATCH_PRELUDE
+    + """, candidates AS (
+  SELECT order_id, 0 AS src, NULL::TIMESTAMP AS arrived_at, NULL::BIGINT AS batch_id,
+         NULL::VARCHAR AS source_file, NULL::INTEGER AS line_number
+  FROM full_silver
+  UNION ALL
+  SELECT order_id, 1, arrived_at, batch_id, source_file, line_number
+  FROM routed_batches WHERE rejection_reason IS NULL
+),
+accepted_keys AS (SELECT DISTINCT order_id FROM candidates),
+events AS (
+  SELECT trim(order_id, ' ') AS order_id, 1 AS f, 0 AS b, NULL::VARCHAR AS reason FROM order_feed
+  UNION ALL SELECT trim(order_id, ' '), 0, 1, NULL FROM order_batches
+  UNION ALL SELECT order_id, 0, 0, rejection_reason FROM routed_orders
+  UNION ALL SELECT order_id, 0, 0, rejection_reason FROM routed_batches
+)
+SELECT e.order_id, sum(f)::BIGINT AS feed_rows, sum(b)::BIGINT AS batch_rows,
+       bool_or(a.order_id IS NOT NULL OR (e.order_id IS NULL AND EXISTS (
+         SELECT 1 FROM accepted_keys WHERE order_id IS NULL))) AS accepted,
+       coalesce(list_sort(list_distinct(list(reason) FILTER (WHERE reason IS NOT NULL))), []) AS reasons
+FROM events e LEFT JOIN accepted_keys a ON e.order_id = a.order_id
+GROUP BY e.order_id"""
+)

@@ -457,7 +457,7 @@ def status_chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the landed tables, used by the tests
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 STANDARDIZED_ORDERS_CTE = r"""

@@ -19,7 +19,6 @@ from lakecheck.operators.checks import (
     rule_breaks,
     schema_check,
 )
-from lakecheck.operators.keys import bounded_broadcast
 from lakecheck.operators.routing import lookup, outside_domain
 from lakecheck.plans import retail
 from lakecheck.plans.incremental import arrival_labels, full_load_state, read_std_batches
@@ -200,7 +199,7 @@ def threshold_gate(metrics: DataFrame, bounds: DataFrame) -> DataFrame:
 
     A NULL bound is open; a NULL value, or a metric with no value, fails.
     """
-    joined = bounds.join(bounded_broadcast(metrics), "metric_name", "left")
+    joined = bounds.join(metrics, "metric_name", "left")
     value = F.col("value")
     passed = (
         value.isNotNull()
@@ -354,16 +353,20 @@ def threshold_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _threshold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate rows of the run metrics; the routed full load is stored once and read by every metric."""
+    store = TableStore.for_job(spark, "threshold_metrics")
     state = full_load_state(spark, data_dir)
-    silver = state.silver
+    routed = store.write("routed_full_load", state.routed)
+    silver = routed.where(F.col("rejection_reason").isNull())
+    customers = store.write(retail.SILVER_CUSTOMERS, state.customers)
     batches = read_std_batches(spark, data_dir)
     metrics = run_metrics(
         silver,
-        state.rejections,
+        routed.where(F.col("rejection_reason").isNotNull()),
         read_order_feed(spark, data_dir),
         arrival_labels(batches, silver),
         read_order_batches(spark, data_dir),
-        store_group_reconciliation(silver, read_store(spark, data_dir), state.customers),
+        store_group_reconciliation(silver, read_store(spark, data_dir), customers),
     )
     return threshold_gate(metrics, read_table(spark, data_dir, "metric_bounds"))
 
@@ -395,7 +398,7 @@ def evidence_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 AMOUNT_RULE_BREAKS_SQL = (
@@ -459,3 +462,76 @@ CHECKPOINT_GATE_SQL = (
 )
 SELECT table_name, row_count, 1::BIGINT AS min_rows, row_count >= 1 AS passed FROM counts"""
 )
+
+COMPLETENESS_SQL = """
+WITH cf AS (SELECT * REPLACE (line_number::VARCHAR AS line_number) FROM customer_feed),
+pf AS (SELECT * REPLACE (line_number::VARCHAR AS line_number) FROM product_feed),
+of AS (SELECT * REPLACE (line_number::VARCHAR AS line_number) FROM order_feed),
+cells AS (
+  SELECT 'customer_feed' AS table_name, column_name, value FROM cf UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    customer_id, customer_name, region, customer_type, is_active, source_file, line_number))
+  UNION ALL
+  SELECT 'product_feed', column_name, value FROM pf UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    product_id, product_name, category, standard_price, is_active, source_file, line_number))
+  UNION ALL
+  SELECT 'order_feed', column_name, value FROM of UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    order_id, order_date, customer_id, product_id, quantity, unit_price, order_amount, order_status,
+    source_file, line_number))
+)
+SELECT table_name, column_name, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_count,
+       count(*) FILTER (WHERE value IS NOT NULL AND column_name <> 'line_number'
+                        AND trim(value, ' ') = '')::BIGINT AS blank_count
+FROM cells GROUP BY table_name, column_name"""
+
+_MONEY = (
+    r"CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+(\.[0-9]{{0,2}})?\s*') "
+    r"THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DECIMAL(18,2)) END"
+)
+
+SCORECARD_SQL = (
+    FULL_LOAD_PRELUDE
+    + """, o AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE s.customer_id IS NULL OR s.customer_id = '') AS missing_customer,
+         count(*) FILTER (WHERE NOT (s.customer_id IS NULL OR s.customer_id = '')
+                          AND s.customer_id NOT IN (SELECT customer_id FROM silver_customers)) AS unknown_customer,
+         count(*) FILTER (WHERE s.product_id IS NULL
+                          OR s.product_id NOT IN (SELECT product_id FROM silver_products)) AS unknown_product,
+         count(*) FILTER (WHERE s.order_status IS NULL
+                          OR s.order_status NOT IN ('Shipped', 'Processing', 'Cancelled')) AS invalid_status,
+         count(*) - count(DISTINCT s.order_id) - max(CASE WHEN s.order_id IS NULL THEN 1 ELSE 0 END) AS duplicate_key,
+         count(*) FILTER (WHERE s.order_date IS NULL) AS bad_date,
+         count(*) FILTER (WHERE NOT coalesce(s.quantity IS NOT NULL AND s.unit_price IS NOT NULL
+                                             AND s.order_amount IS NOT NULL
+                                             AND s.order_amount = s.quantity * s.unit_price, false)) AS amount_rule
+  FROM std_orders s
+), c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE region IS NULL OR trim(region, ' ') = '') AS missing_region,
+         count(*) - count(DISTINCT trim(customer_id, ' ')) AS duplicate_key
+  FROM customer_feed
+), p AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE category IS NULL OR trim(category, ' ') = '') AS missing_category,
+         count(*) FILTER (WHERE (""" + _MONEY.format(c="standard_price") + """) IS NULL) AS bad_price,
+         count(*) - count(DISTINCT trim(product_id, ' ')) AS duplicate_key
+  FROM product_feed
+), checks AS (
+  SELECT 'order_feed' AS table_name, x.check_name, o.n AS rows_checked, x.failing_rows FROM o, LATERAL (VALUES
+    ('missing_customer', o.missing_customer), ('unknown_customer', o.unknown_customer),
+    ('unknown_product', o.unknown_product), ('invalid_status', o.invalid_status),
+    ('duplicate_key', o.duplicate_key), ('bad_date', o.bad_date), ('amount_rule', o.amount_rule))
+    x(check_name, failing_rows)
+  UNION ALL
+  SELECT 'customer_feed', x.check_name, c.n, x.failing_rows FROM c, LATERAL (VALUES
+    ('missing_region', c.missing_region), ('duplicate_key', c.duplicate_key)) x(check_name, failing_rows)
+  UNION ALL
+  SELECT 'product_feed', x.check_name, p.n, x.failing_rows FROM p, LATERAL (VALUES
+    ('missing_category', p.missing_category), ('bad_price', p.bad_price), ('duplicate_key', p.duplicate_key))
+    x(check_name, failing_rows)
+)
+SELECT table_name, check_name, rows_checked::BIGINT AS rows_checked, failing_rows::BIGINT AS failing_rows,
+       failing_rows::DOUBLE / rows_checked AS failing_rate, failing_rows = 0 AS passed
+FROM checks"""
+)

@@ -140,7 +140,7 @@ def compare_expected_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 _SILVER = "(SELECT * FROM routed_orders WHERE rejection_reason IS NULL)"
@@ -203,3 +203,34 @@ SELECT order_id, issue, lake_amount, warehouse_amount, lake_status, warehouse_st
   FROM joined)
 WHERE issue IS NOT NULL"""
 )
+
+COMPARE_EXPECTED_SQL = (
+    FULL_LOAD_PRELUDE
+    + f""", silver AS {_SILVER},
+observed AS (
+  SELECT 'order_count' AS metric_name, region, count(*)::DECIMAL(18,2) AS value FROM silver GROUP BY region
+  UNION ALL SELECT 'total_sales', region, sum(order_amount)::DECIMAL(18,2) FROM silver GROUP BY region
+  UNION ALL SELECT 'order_count', NULL, count(*)::DECIMAL(18,2) FROM silver
+  UNION ALL SELECT 'total_sales', NULL, sum(order_amount)::DECIMAL(18,2) FROM silver
+  UNION ALL SELECT 'average_order_value', NULL,
+                   round(sum(order_amount) / nullif(count(order_amount), 0), 2)::DECIMAL(18,2) FROM silver
+),
+wh AS (
+  SELECT c.region, w.order_amount FROM warehouse_orders w JOIN silver_customers c ON w.customer_id = c.customer_id
+),
+expected AS (
+  SELECT 'order_count' AS metric_name, region, count(*)::DECIMAL(18,2) AS value FROM wh GROUP BY region
+  UNION ALL SELECT 'total_sales', region, sum(order_amount)::DECIMAL(18,2) FROM wh GROUP BY region
+  UNION ALL SELECT 'order_count', NULL, count(*)::DECIMAL(18,2) FROM warehouse_orders
+  UNION ALL SELECT 'total_sales', NULL, sum(order_amount)::DECIMAL(18,2) FROM warehouse_orders
+  UNION ALL SELECT 'average_order_value', NULL,
+                   round(sum(order_amount) / nullif(count(order_amount), 0), 2)::DECIMAL(18,2) FROM warehouse_orders
+)
+SELECT coalesce(o.metric_name, e.metric_name) AS metric_name, coalesce(o.region, e.region) AS region,
+       o.value AS observed, e.value AS expected,
+       CASE WHEN o.metric_name IS NULL THEN 'missing_observed'
+            WHEN e.metric_name IS NULL THEN 'missing_expected'
+            WHEN o.value IS NOT DISTINCT FROM e.value THEN 'match' ELSE 'mismatch' END AS status
+FROM observed o FULL OUTER JOIN expected e
+  ON o.metric_name = e.metric_name AND o.region IS NOT DISTINCT FROM e.region"""
+)

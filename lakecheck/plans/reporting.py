@@ -257,7 +257,7 @@ def check_refresh_stable_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 _AVG = "round(sum(order_amount) / nullif(count(*), 0), 2)::DECIMAL(18,2)"

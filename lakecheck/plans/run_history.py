@@ -400,7 +400,7 @@ def approx_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 RUN_SUMMARY_CTE = """
@@ -495,3 +495,116 @@ SELECT pipeline_name, count(*)::BIGINT AS runs,
        quantile_cont(duration_seconds, 0.5) FILTER (WHERE run_status = 'Succeeded') AS median_succeeded_seconds
 FROM nexts GROUP BY pipeline_name"""
 )
+
+FAILURE_PATTERN_CTE = """
+failing AS (
+  SELECT r.run_id, r.pipeline_name, r.activity_name AS failed_activity, r.started_at AS failed_at, r.message,
+         row_number() OVER (PARTITION BY r.run_id ORDER BY r.started_at, r.record_id) AS rn
+  FROM records r
+  JOIN (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY run_id, activity_name ORDER BY attempt DESC, record_id DESC) AS k
+          FROM records) WHERE k = 1 AND status = 'Failed') top ON top.record_id = r.record_id
+  WHERE r.run_id IN (SELECT run_id FROM run_summary WHERE run_status = 'Failed')
+),
+failure_pattern AS (
+  SELECT f.run_id, f.pipeline_name, f.failed_activity, f.failed_at, f.message,
+         coalesce(list_sort(list_distinct(list(s.activity_name) FILTER (WHERE s.activity_name IS NOT NULL))), [])
+           AS completed_before
+  FROM failing f
+  LEFT JOIN records s ON s.run_id = f.run_id AND s.status = 'Succeeded' AND s.ended_at <= f.failed_at
+  WHERE f.rn = 1
+  GROUP BY f.run_id, f.pipeline_name, f.failed_activity, f.failed_at, f.message
+)"""
+
+FAILURE_PATTERN_SQL = (
+    "WITH "
+    + RUN_SUMMARY_CTE
+    + ","
+    + FAILURE_PATTERN_CTE
+    + """
+SELECT run_id, pipeline_name, failed_activity, failed_at, message, completed_before,
+       len(completed_before)::INTEGER AS completed_count
+FROM failure_pattern"""
+)
+
+RUN_HISTORY_REVIEW_SQL = (
+    "WITH "
+    + RUN_SUMMARY_CTE
+    + ","
+    + FAILURE_PATTERN_CTE
+    + """,
+nexts AS (
+  SELECT *, lead(run_id) OVER w AS next_run_id, lead(run_status) OVER w AS next_status
+  FROM run_summary WINDOW w AS (PARTITION BY pipeline_name ORDER BY started_at, run_id)
+)
+SELECT n.run_id, n.pipeline_name, n.run_status, n.started_at, n.ended_at,
+       date_diff('microsecond', n.started_at, n.ended_at) / 1000000.0 AS duration_seconds,
+       f.failed_activity, f.message AS failure_message, n.next_run_id,
+       CASE WHEN n.run_status = 'Failed' THEN coalesce(n.next_status = 'Succeeded', false) END AS recovered
+FROM nexts n LEFT JOIN failure_pattern f USING (run_id)"""
+)
+
+DOWNSTREAM_BLOCKED_SQL = (
+    "WITH RECURSIVE "
+    + RUN_SUMMARY_CTE
+    + """,
+edges AS (SELECT DISTINCT pipeline_name, depends_on AS src, activity_name AS dst
+          FROM activity_edges WHERE depends_on IS NOT NULL),
+reach(pipeline_name, src, dst, depth) AS (
+  SELECT pipeline_name, src, dst, 1 FROM edges
+  UNION
+  SELECT r.pipeline_name, r.src, e.dst, r.depth + 1
+  FROM reach r JOIN edges e ON e.pipeline_name = r.pipeline_name AND e.src = r.dst
+),
+failed_acts AS (
+  SELECT o.run_id, s.pipeline_name, o.activity_name
+  FROM outcomes o JOIN run_summary s USING (run_id)
+  WHERE o.status = 'Failed' AND s.run_status = 'Failed'
+)
+SELECT f.run_id, f.pipeline_name, r.dst AS activity_name, min(r.depth)::INTEGER AS depth,
+       EXISTS (SELECT 1 FROM records x WHERE x.run_id = f.run_id AND x.activity_name = r.dst) AS ran
+FROM failed_acts f JOIN reach r ON r.pipeline_name = f.pipeline_name AND r.src = f.activity_name
+GROUP BY f.run_id, f.pipeline_name, r.dst"""
+)
+
+CRITICAL_PATH_SQL = (
+    "WITH RECURSIVE "
+    + RUN_SUMMARY_CTE
+    + """,
+edges AS (SELECT DISTINCT pipeline_name, depends_on AS src, activity_name AS dst
+          FROM activity_edges WHERE depends_on IS NOT NULL),
+nodes AS (SELECT DISTINCT pipeline_name, activity_name AS n FROM activity_edges
+          UNION SELECT pipeline_name, src FROM edges),
+sources AS (SELECT * FROM nodes x WHERE NOT EXISTS (
+              SELECT 1 FROM edges e WHERE e.pipeline_name = x.pipeline_name AND e.dst = x.n)),
+sinks AS (SELECT * FROM nodes x WHERE NOT EXISTS (
+            SELECT 1 FROM edges e WHERE e.pipeline_name = x.pipeline_name AND e.src = x.n)),
+paths(pipeline_name, path, last) AS (
+  SELECT pipeline_name, [n], n FROM sources
+  UNION ALL
+  SELECT p.pipeline_name, list_append(p.path, e.dst), e.dst
+  FROM paths p JOIN edges e ON e.pipeline_name = p.pipeline_name AND e.src = p.last
+),
+full_paths AS (SELECT p.pipeline_name, p.path FROM paths p
+               JOIN sinks s ON s.pipeline_name = p.pipeline_name AND s.n = p.last),
+weights AS (SELECT run_id, activity_name, sum(duration_seconds::DECIMAL(24,6)) AS w,
+                   bool_or(duration_seconds IS NULL) AS missing
+            FROM records GROUP BY run_id, activity_name),
+complete_runs AS (
+  SELECT s.run_id, s.pipeline_name FROM run_summary s
+  WHERE s.run_status = 'Succeeded'
+    AND NOT EXISTS (SELECT 1 FROM records r WHERE r.run_id = s.run_id AND r.duration_seconds IS NULL)
+    AND NOT EXISTS (SELECT 1 FROM nodes x WHERE x.pipeline_name = s.pipeline_name AND NOT EXISTS (
+                      SELECT 1 FROM weights w WHERE w.run_id = s.run_id AND w.activity_name = x.n))
+),
+path_weights AS (
+  SELECT c.run_id, c.pipeline_name, fp.path,
+         (SELECT sum(w.w) FROM unnest(fp.path) AS u(a) JOIN weights w ON w.run_id = c.run_id AND w.activity_name = u.a)
+           AS total
+  FROM complete_runs c JOIN full_paths fp ON fp.pipeline_name = c.pipeline_name
+)
+SELECT run_id, pipeline_name, max(total)::DOUBLE AS critical_path_seconds,
+       min(path) FILTER (WHERE total = best) AS critical_path
+FROM (SELECT *, max(total) OVER (PARTITION BY run_id) AS best FROM path_weights)
+GROUP BY run_id, pipeline_name"""
+)

@@ -225,7 +225,7 @@ def stale_snapshot_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect), used by the tests
 # ---------------------------------------------------------------------------
 
 REGION_SUMMARY_SQL = (
@@ -310,3 +310,116 @@ SELECT order_id, order_date, customer_id, product_id, quantity, unit_price,
 FROM warehouse_orders"""
 
 REGION_SNAPSHOT_SQL = REGION_SUMMARY_SQL
+
+_ORDER_COLS = "order_id, order_date, customer_id, product_id, quantity, unit_price, order_amount, order_status"
+
+REPAIRED_STORE_CTE = """
+repaired_store AS (
+  SELECT order_id, order_date, customer_id, product_id, quantity, unit_price,
+         CASE WHEN order_amount IS DISTINCT FROM (quantity * unit_price)::DECIMAL(18,2)
+              THEN (quantity * unit_price)::DECIMAL(18,2) ELSE order_amount END AS order_amount,
+         order_status
+  FROM warehouse_orders
+)"""
+
+# The merge applied to a named store relation, matching keys as they were before the merge.
+MERGE_OVER_CTE = """
+latest_changes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY change_id DESC) AS rn
+    FROM order_changes WHERE operation_type = 'UPDATE' AND order_id IS NOT NULL)
+  WHERE rn = 1
+),
+merged_over AS (
+  SELECT s.order_id,
+         CASE WHEN u.order_id IS NOT NULL THEN u.order_date ELSE s.order_date END AS order_date,
+         CASE WHEN u.order_id IS NOT NULL THEN u.customer_id ELSE s.customer_id END AS customer_id,
+         CASE WHEN u.order_id IS NOT NULL THEN u.product_id ELSE s.product_id END AS product_id,
+         CASE WHEN u.order_id IS NOT NULL THEN u.quantity ELSE s.quantity END AS quantity,
+         CASE WHEN u.order_id IS NOT NULL THEN u.unit_price ELSE s.unit_price END AS unit_price,
+         CASE WHEN u.order_id IS NOT NULL THEN u.order_amount ELSE s.order_amount END AS order_amount,
+         CASE WHEN u.order_id IS NOT NULL THEN u.order_status ELSE s.order_status END AS order_status
+  FROM {store} s LEFT JOIN latest_changes u ON s.order_id = u.order_id
+  UNION ALL
+  SELECT order_id, order_date, customer_id, product_id, quantity, unit_price, order_amount, order_status
+  FROM order_changes c
+  WHERE operation_type = 'INSERT' AND NOT EXISTS (SELECT 1 FROM {store} s WHERE s.order_id = c.order_id)
+)"""
+
+_KEY_CHANGES = f"""
+SELECT order_id, sum(nb) AS old_rows, sum(na) AS new_rows, bool_or(nb <> na) AS changed,
+       count(*) FILTER (WHERE nb > 0) AS d_before, count(*) FILTER (WHERE na > 0) AS d_after,
+       max(quantity) FILTER (WHERE nb > 0) AS ob_quantity, max(quantity) FILTER (WHERE na > 0) AS oa_quantity,
+       max(order_amount) FILTER (WHERE nb > 0) AS ob_amount, max(order_amount) FILTER (WHERE na > 0) AS oa_amount,
+       max(order_status) FILTER (WHERE nb > 0) AS ob_status, max(order_status) FILTER (WHERE na > 0) AS oa_status
+FROM (
+  SELECT {_ORDER_COLS}, sum(b) AS nb, sum(a) AS na
+  FROM (SELECT *, 1 AS b, 0 AS a FROM {{before}} UNION ALL SELECT *, 0, 1 FROM {{after}})
+  GROUP BY ALL
+)
+GROUP BY order_id"""
+
+MERGE_DIFF_SQL = (
+    "WITH "
+    + MERGE_OVER_CTE.format(store="warehouse_orders")
+    + ",\nkey_changes AS ("
+    + _KEY_CHANGES.format(before="warehouse_orders", after="merged_over")
+    + """)
+SELECT order_id,
+       CASE WHEN old_rows = 0 THEN 'inserted' WHEN new_rows = 0 THEN 'removed' ELSE 'updated' END AS change_kind,
+       old_rows::BIGINT, new_rows::BIGINT,
+       CASE WHEN d_before = 1 THEN ob_quantity END AS old_quantity,
+       CASE WHEN d_after = 1 THEN oa_quantity END AS new_quantity,
+       CASE WHEN d_before = 1 THEN ob_amount END AS old_order_amount,
+       CASE WHEN d_after = 1 THEN oa_amount END AS new_order_amount,
+       CASE WHEN d_before = 1 THEN ob_status END AS old_order_status,
+       CASE WHEN d_after = 1 THEN oa_status END AS new_order_status
+FROM key_changes WHERE changed"""
+)
+
+CHANGE_HISTORY_SQL = (
+    "WITH "
+    + REPAIRED_STORE_CTE
+    + ","
+    + MERGE_OVER_CTE.format(store="repaired_store")
+    + ",\nrepair_changes AS ("
+    + _KEY_CHANGES.format(before="warehouse_orders", after="repaired_store")
+    + "),\nmerge_changes AS ("
+    + _KEY_CHANGES.format(before="repaired_store", after="merged_over")
+    + """)
+SELECT 0 AS version, 'WRITE' AS operation, (SELECT count(*) FROM warehouse_orders)::BIGINT AS row_count,
+       (SELECT count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END)
+        FROM warehouse_orders)::BIGINT AS keys_inserted,
+       0::BIGINT AS keys_updated, 0::BIGINT AS keys_removed
+UNION ALL
+SELECT 1, 'UPDATE', (SELECT count(*) FROM repaired_store)::BIGINT,
+       count(*) FILTER (WHERE old_rows = 0 AND new_rows > 0)::BIGINT,
+       count(*) FILTER (WHERE old_rows > 0 AND new_rows > 0 AND changed)::BIGINT,
+       count(*) FILTER (WHERE old_rows > 0 AND new_rows = 0)::BIGINT
+FROM repair_changes
+UNION ALL
+SELECT 2, 'MERGE', (SELECT count(*) FROM merged_over)::BIGINT,
+       count(*) FILTER (WHERE old_rows = 0 AND new_rows > 0)::BIGINT,
+       count(*) FILTER (WHERE old_rows > 0 AND new_rows > 0 AND changed)::BIGINT,
+       count(*) FILTER (WHERE old_rows > 0 AND new_rows = 0)::BIGINT
+FROM merge_changes"""
+)
+
+STALE_SNAPSHOT_SQL = (
+    "WITH "
+    + SILVER_CUSTOMERS_CTE
+    + ","
+    + MERGE_OVER_CTE.format(store="warehouse_orders")
+    + """,
+stored AS (
+  SELECT c.region, count(*)::BIGINT AS order_count, sum(w.order_amount)::DECIMAL(18,2) AS total_order_amount
+  FROM warehouse_orders w JOIN silver_customers c ON w.customer_id = c.customer_id GROUP BY c.region
+),
+recomputed AS (
+  SELECT c.region, count(*)::BIGINT AS order_count, sum(w.order_amount)::DECIMAL(18,2) AS total_order_amount
+  FROM merged_over w JOIN silver_customers c ON w.customer_id = c.customer_id GROUP BY c.region
+)
+SELECT 'stored_only' AS side, * FROM (SELECT * FROM stored EXCEPT ALL SELECT * FROM recomputed)
+UNION ALL
+SELECT 'recomputed_only', * FROM (SELECT * FROM recomputed EXCEPT ALL SELECT * FROM stored)"""
+)

@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 
 from lakecheck.plans import retail
 from lakecheck.plans.incremental import (
+    BATCH_PRELUDE,
+    RERUN_SAFE_SILVER_SQL,
     SILVER_COLUMNS,
     keep_first_per_key,
     route_batches_rerun_safe,
@@ -225,3 +227,21 @@ def stream_rejection_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_gold_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _run(spark, data_dir, "stream_gold_totals")
     return current_gold(spark, state)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), used by the tests
+# ---------------------------------------------------------------------------
+
+STREAM_REJECTION_COUNTS_SQL = (
+    BATCH_PRELUDE
+    + """SELECT rejection_reason, count(*)::BIGINT AS rejected_rows
+FROM (SELECT DISTINCT source_file, line_number, rejection_reason FROM routed_batches
+      WHERE rejection_reason IS NOT NULL)
+GROUP BY rejection_reason"""
+)
+
+STREAM_GOLD_TOTALS_SQL = (
+    "SELECT region, count(*)::BIGINT AS order_count, sum(order_amount)::DECIMAL(18,2) AS total_order_amount\n"
+    "FROM (" + RERUN_SAFE_SILVER_SQL + ") GROUP BY region"
+)

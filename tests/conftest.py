@@ -23,6 +23,7 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="lakecheck-test-ckpt-"),
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="lakecheck-test-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,4 @@
-"""Incremental batch loads: reference SQL, rerun laws and a brute-force replay of the append order."""
+"""Incremental batch loads: SQL statements of the results, rerun laws and a brute-force replay of the append order."""
 
 from __future__ import annotations
 
@@ -17,11 +17,12 @@ CASES = [
     (I.check_batch_arrivals_job, I.BATCH_ARRIVALS_SQL),
     (I.batch_quality_report_job, I.BATCH_QUALITY_SQL),
     (I.routing_balance_job, I.ROUTING_BALANCE_SQL),
+    (I.order_routing_trace_job, I.ORDER_ROUTING_TRACE_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
     assert_same_bag(job(spark, sf_dir), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""The layered full load against reference SQL over the landed tables."""
+"""The layered full load against the same results stated in SQL over the landed tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
     assert_same_bag(job(spark, sf_dir), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Star model, role filters, reconciliation and data-quality checks against reference SQL."""
+"""Star model, role filters, reconciliation and data-quality checks against the same results stated in SQL."""
 
 from __future__ import annotations
 
@@ -27,11 +27,14 @@ CASES = [
     (Q.check_domain_job, Q.DOMAIN_VIOLATIONS_SQL),
     (Q.check_references_job, Q.ORPHAN_KEYS_SQL),
     (Q.checkpoint_gate_job, Q.CHECKPOINT_GATE_SQL),
+    (C.compare_expected_job, C.COMPARE_EXPECTED_SQL),
+    (Q.check_completeness_job, Q.COMPLETENESS_SQL),
+    (Q.data_quality_scorecard_job, Q.SCORECARD_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
     assert_same_bag(job(spark, sf_dir), duck, sql)
 
 

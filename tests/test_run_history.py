@@ -1,4 +1,4 @@
-"""Run-log analysis against reference SQL and brute-force checks on made-up runs."""
+"""Run-log analysis against the same results stated in SQL and brute-force checks on made-up runs."""
 
 from __future__ import annotations
 
@@ -20,11 +20,15 @@ CASES = [
     (H.compare_durations_job, H.COMPARE_DURATIONS_SQL),
     (H.check_activity_order_job, H.ACTIVITY_ORDER_SQL),
     (H.run_reliability_summary_job, H.RELIABILITY_SQL),
+    (H.failure_pattern_job, H.FAILURE_PATTERN_SQL),
+    (H.run_history_review_job, H.RUN_HISTORY_REVIEW_SQL),
+    (H.downstream_blocked_activities_job, H.DOWNSTREAM_BLOCKED_SQL),
+    (H.critical_path_duration_job, H.CRITICAL_PATH_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
     assert _norm(job(spark, sf_dir).collect()) == _norm(duck.sql(sql).fetchall())
 
 

@@ -1,4 +1,4 @@
-"""Warehouse store summaries and changes against reference SQL."""
+"""Warehouse store summaries and changes against the same results stated in SQL."""
 
 from __future__ import annotations
 
@@ -16,11 +16,14 @@ CASES = [
     (W.update_then_insert_job, W.UPDATE_THEN_INSERT_SQL),
     (W.repair_order_amounts_job, W.REPAIRED_AMOUNTS_SQL),
     (W.region_snapshot_ctas_job, W.REGION_SNAPSHOT_SQL),
+    (W.change_history_job, W.CHANGE_HISTORY_SQL),
+    (W.merge_diff_job, W.MERGE_DIFF_SQL),
+    (W.stale_snapshot_check_job, W.STALE_SNAPSHOT_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
     assert_same_bag(job(spark, sf_dir), duck, sql)
 
 
