@@ -25,6 +25,13 @@ MONEY_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]{0,2})?\s*$"
 
 MONEY_TYPE = "decimal(18,2)"
 
+# The white space that the integer and money rules ignore around a value.
+OUTER_WHITESPACE = " \t\n\r\f\x0b"
+
+
+def _strip(c: Column) -> Column:
+    return F.btrim(c, F.lit(OUTER_WHITESPACE))
+
 
 def strict_date(col: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text into a date; anything else is NULL.
@@ -33,7 +40,7 @@ def strict_date(col: Column | str) -> Column:
     leading zeros, other layouts and impossible days such as 2025-02-30.
     """
     c = as_column(col)
-    return F.when(c.rlike(STRICT_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(STRICT_DATE_PATTERN), c.try_cast("date"))
 
 
 def lenient_date(col: Column | str) -> Column:
@@ -44,7 +51,7 @@ def lenient_date(col: Column | str) -> Column:
 def parse_int(col: Column | str) -> Column:
     """Text to int: optional sign and digits within int range, else NULL."""
     c = as_column(col)
-    return F.when(c.rlike(INTEGER_PATTERN), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), _strip(c).try_cast("int"))
 
 
 def parse_money(col: Column | str) -> Column:
@@ -53,7 +60,7 @@ def parse_money(col: Column | str) -> Column:
     '$12.00', '1,200.00' and 'N/A' are NULL; '12' becomes 12.00.
     """
     c = as_column(col)
-    return F.when(c.rlike(MONEY_PATTERN), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast(MONEY_TYPE))
+    return F.when(c.rlike(MONEY_PATTERN), _strip(c).try_cast(MONEY_TYPE))
 
 
 def cast_numeric(col: Column | str, data_type: str) -> Column:
@@ -86,9 +93,9 @@ def parse_as(col: Column | str, data_type: str) -> Column:
     if t in ("int", "integer"):
         return parse_int(c)
     if t in ("bigint", "long"):
-        return F.when(c.rlike(INTEGER_PATTERN), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("bigint"))
+        return F.when(c.rlike(INTEGER_PATTERN), _strip(c).try_cast("bigint"))
     if t.startswith("decimal"):
-        return F.when(c.rlike(MONEY_PATTERN), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast(t))
+        return F.when(c.rlike(MONEY_PATTERN), _strip(c).try_cast(t))
     if t == "boolean":
         return flag_to_boolean(c)
     return c.try_cast(t)

@@ -166,22 +166,22 @@ def first_rejection_per_key(rejected_batch_rows: DataFrame) -> DataFrame:
 class FullLoadState:
     customers: DataFrame
     products: DataFrame
-    routed: DataFrame
+    lines: DataFrame
 
     @property
     def silver(self) -> DataFrame:
-        return accepted_orders(self.routed)
+        return accepted_orders(self.lines)
 
     @property
     def rejections(self) -> DataFrame:
-        return rejected_orders(self.routed)
+        return rejected_orders(self.lines)
 
 
 def full_load_state(spark: SparkSession, data_dir: str) -> FullLoadState:
     customers = silver_customers(read_customer_feed(spark, data_dir))
     products = silver_products(read_product_feed(spark, data_dir))
-    routed = route_full_load(standardize_orders(read_order_feed(spark, data_dir)), customers, products)
-    return FullLoadState(customers, products, routed)
+    lines = route_full_load(standardize_orders(read_order_feed(spark, data_dir)), customers, products)
+    return FullLoadState(customers, products, lines)
 
 
 def read_std_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,21 +346,30 @@ def rerun_drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def routing_balance(full_routed: DataFrame, batch_routed: DataFrame) -> DataFrame:
-    """Per load stage: input rows against accepted plus rejected rows."""
-    full = full_routed.select(F.lit("full_load").alias("stage"), "rejection_reason")
-    batch = batch_routed.select(F.col("batch_id").cast("string").alias("stage"), "rejection_reason")
-    counted = full.unionByName(batch).groupBy("stage").agg(
+def routing_balance(full_lines: DataFrame, full_input: DataFrame, batch_routed: DataFrame) -> DataFrame:
+    """Per load stage: input rows against accepted plus rejected rows.
+
+    The full load's input is counted on the feed itself and its outcomes on
+    the routed lines, so a row lost or doubled by routing shows as imbalance.
+    """
+    full_in = full_input.agg(F.count(F.lit(1)).alias("input_rows"))
+    full_out = full_lines.agg(
+        F.sum("_accepted").cast("bigint").alias("accepted_rows"),
+        F.sum("_rejected").cast("bigint").alias("rejected_rows"),
+    )
+    full = full_in.crossJoin(full_out).select(F.lit("full_load").alias("stage"), "*")
+    batch = batch_routed.groupBy(F.col("batch_id").cast("string").alias("stage")).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count(F.when(F.col("rejection_reason").isNull(), 1)).cast("bigint").alias("accepted_rows"),
         F.count(F.when(F.col("rejection_reason").isNotNull(), 1)).cast("bigint").alias("rejected_rows"),
     )
+    counted = full.unionByName(batch)
     return counted.withColumn("balanced", F.col("input_rows") == F.col("accepted_rows") + F.col("rejected_rows"))
 
 
 def routing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state = full_load_state(spark, data_dir)
-    return routing_balance(state.routed, _rerun_safe_routing(spark, data_dir, state))
+    return routing_balance(state.lines, read_order_feed(spark, data_dir), _rerun_safe_routing(spark, data_dir, state))
 
 
 def order_routing_trace(
@@ -400,7 +409,7 @@ def order_routing_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_routing_trace(
         read_order_feed(spark, data_dir),
         read_order_batches(spark, data_dir),
-        state.routed,
+        state.lines,
         batch_routed,
         final_silver,
     )

@@ -128,13 +128,16 @@ ROUTED_COLUMNS = [*retail.ORDER_COLUMNS, *LOCATION_COLUMNS, "region", "rejection
 
 
 def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every standardized order row with its region and rejection reason (NULL when accepted).
-
-    Identical re-landed lines are first collapsed into one row with a copy
-    count, so ranking, lookups and routing run on distinct lines; the copies
-    are expanded again at the end.  The original of each key is the least
-    (date, file, line) found by aggregation; of an accepted original's copies
-    one is accepted and the rest are duplicates.
+    """Route the full load; one row per distinct landed line with its outcome.
+
+    Identical re-landed lines are collapsed first (a grouped count), so
+    ranking, lookups and routing run on distinct lines.  The original of each
+    key is the least (date, file, line), found by aggregation.  Each output
+    line carries ``_accepted`` (1 when one copy is accepted), ``_rejected``
+    (how many copies are rejected) and ``rejection_reason`` (the reason of
+    the rejected copies: the first broken rule, or 'Duplicate OrderID' for
+    the extra copies of an accepted original).  Use :func:`accepted_orders`,
+    :func:`rejected_orders` and :func:`routed_rows` to read it.
     """
     cols = [*retail.ORDER_COLUMNS, *LOCATION_COLUMNS]
     lines = std_orders.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -157,29 +160,46 @@ def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataF
         Rule(retail.INVALID_STATUS, outside_domain("order_status", retail.VALID_ORDER_STATUSES)),
         Rule(retail.DUPLICATE_ORDER, ~F.col("_original")),
     ]
-    routed = classify(looked, rules).select(*cols, "region", "rejection_reason", "_copies")
-    accepted = routed.where(F.col("rejection_reason").isNull())
-    extra_copies = accepted.where(F.col("_copies") > 1).select(
+    reason = classify(looked, rules).select(*cols, "region", "rejection_reason", "_copies")
+    accepted = F.col("rejection_reason").isNull()
+    return reason.select(
         *cols,
         "region",
-        F.lit(retail.DUPLICATE_ORDER).alias("rejection_reason"),
-        (F.col("_copies") - 1).alias("_copies"),
-    )
-    rejected = routed.where(F.col("rejection_reason").isNotNull())
-    return (
-        accepted.drop("_copies")
-        .unionByName(repeat_rows(extra_copies, "_copies"))
-        .unionByName(repeat_rows(rejected, "_copies"))
-        .select(*ROUTED_COLUMNS)
+        F.when(accepted & (F.col("_copies") > 1), F.lit(retail.DUPLICATE_ORDER))
+        .otherwise(F.col("rejection_reason"))
+        .alias("rejection_reason"),
+        F.when(accepted, 1).otherwise(0).alias("_accepted"),
+        F.when(accepted, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_rejected"),
     )
 
 
-def accepted_orders(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("rejection_reason").isNull()).select(*retail.ORDER_COLUMNS, "region")
+def accepted_orders(lines: DataFrame) -> DataFrame:
+    """Accepted full-load orders (one per accepted line) from :func:`route_full_load`."""
+    return lines.where(F.col("_accepted") == 1).select(*retail.ORDER_COLUMNS, "region")
+
+
+def rejected_orders(lines: DataFrame) -> DataFrame:
+    """Rejected full-load rows (every rejected copy) from :func:`route_full_load`."""
+    rejected = lines.where(F.col("_rejected") > 0).select(*retail.ORDER_COLUMNS, "rejection_reason", "_rejected")
+    return repeat_rows(rejected, "_rejected")
 
 
-def rejected_orders(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("rejection_reason").isNotNull()).select(*retail.ORDER_COLUMNS, "rejection_reason")
+def routed_rows(lines: DataFrame) -> DataFrame:
+    """One row per input row with its region and reason (NULL when accepted)."""
+    accepted = lines.where(F.col("_accepted") == 1).select(
+        *retail.ORDER_COLUMNS, *LOCATION_COLUMNS, "region", F.lit(None).cast("string").alias("rejection_reason")
+    )
+    rejected = lines.where(F.col("_rejected") > 0).select(*ROUTED_COLUMNS, "_rejected")
+    return accepted.unionByName(repeat_rows(rejected, "_rejected"))
+
+
+def routed_counts(lines: DataFrame) -> DataFrame:
+    """Input, accepted and rejected row counts of a routed full load, in one aggregation."""
+    return lines.agg(
+        (F.sum("_accepted") + F.sum("_rejected")).cast("bigint").alias("input_rows"),
+        F.sum("_accepted").cast("bigint").alias("accepted_rows"),
+        F.sum("_rejected").cast("bigint").alias("rejected_rows"),
+    )
 
 
 def gold_summary(silver_orders: DataFrame, by: str = "region", amount: str = "order_amount") -> DataFrame:

@@ -24,6 +24,8 @@ from lakecheck.plans import retail
 from lakecheck.plans.incremental import arrival_labels, full_load_state, read_std_batches
 from lakecheck.plans.layered import (
     FULL_LOAD_PRELUDE,
+    accepted_orders,
+    rejected_orders,
     STANDARDIZED_ORDERS_CTE,
     run_layered_load,
     standardize_orders,
@@ -356,13 +358,13 @@ def _threshold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate rows of the run metrics; the routed full load is stored once and read by every metric."""
     store = TableStore.for_job(spark, "threshold_metrics")
     state = full_load_state(spark, data_dir)
-    routed = store.write("routed_full_load", state.routed)
-    silver = routed.where(F.col("rejection_reason").isNull())
+    lines = store.write("routed_full_load", state.lines)
+    silver = accepted_orders(lines)
     customers = store.write(retail.SILVER_CUSTOMERS, state.customers)
     batches = read_std_batches(spark, data_dir)
     metrics = run_metrics(
         silver,
-        routed.where(F.col("rejection_reason").isNotNull()),
+        rejected_orders(lines),
         read_order_feed(spark, data_dir),
         arrival_labels(batches, silver),
         read_order_batches(spark, data_dir),

@@ -129,13 +129,17 @@ def star_filtered_sales(fact: DataFrame, customers: DataFrame, products: DataFra
     )
 
 
-def role_isolation(fact: DataFrame, customers: DataFrame, roles: DataFrame) -> DataFrame:
+def role_isolation(
+    fact: DataFrame, customers: DataFrame, roles: DataFrame, visible: DataFrame | None = None
+) -> DataFrame:
     """Per role: visible rows and total, and visible rows from a region the role may not see.
 
-    ``forbidden_rows`` checks the filtered rows against the role table again,
-    so a filter that leaks rows is caught.  The unrestricted row sees all.
+    ``forbidden_rows`` checks the filtered rows (by default those of
+    :func:`role_visible_orders`, or any ``visible`` frame with role_name,
+    region and order_amount) against the role table again, so a filter that
+    leaks rows is caught.  The unrestricted row sees all.
     """
-    visible = role_visible_orders(fact, customers, roles)
+    visible = role_visible_orders(fact, customers, roles) if visible is None else visible
     allowed = bounded_broadcast(roles.select("role_name", "region").withColumn("_allowed", F.lit(True)))
     checked = visible.join(allowed, ["role_name", "region"], "left")
     per_role = checked.groupBy("role_name").agg(

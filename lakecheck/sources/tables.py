@@ -77,11 +77,21 @@ def insert_checked(
     contract: Sequence[ColumnContract],
     location_cols: Sequence[str] = (),
 ) -> None:
-    """Append ``rows`` only when no value breaks the contract; otherwise raise with a count."""
+    """Append ``rows`` by position only when no value breaks the contract; otherwise raise.
+
+    Values are first named and typed as the target's columns, so the check
+    sees exactly what would be stored.
+    """
+    target = spark.table(name).schema
+    values = [c for c in rows.columns if c not in location_cols]
+    if len(values) != len(target.fields):
+        raise ValueError(f"{name} has {len(target.fields)} columns, the insert has {len(values)}")
+    typed = [rows[src].cast(f.dataType).alias(f.name) for src, f in zip(values, target.fields)]
     if location_cols:
-        checked, located_by = rows, tuple(location_cols)
+        checked, located_by = rows.select(*typed, *location_cols), tuple(location_cols)
     else:
-        checked = rows.select("*", F.lit(None).cast("string").alias("_row_file"), F.lit(None).cast("int").alias("_row_line"))
+        checked = rows.select(*typed, F.lit(None).cast("string").alias("_row_file"),
+                              F.lit(None).cast("int").alias("_row_line"))
         located_by = ("_row_file", "_row_line")
     if contract_violations(checked, name, contract, located_by).limit(1).count():
         raise ContractViolation(f"refusing to write {name}: rows break its contract")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from conftest import assert_same_bag
@@ -52,7 +53,7 @@ def _batch_rows():
         (2, t2, "D", "C1", "PX", "Shipped"),      # unknown product
     ]
     for i, (b, t, oid, cust, prod, status) in enumerate(specs):
-        rows.append((b, t, oid, day, cust, prod, 1, 1, 1, status, f"batch_{b}.csv", i + 2))
+        rows.append((b, t, oid, day, cust, prod, 1, Decimal("1.00"), Decimal("1.00"), status, f"batch_{b}.csv", i + 2))
     return rows
 
 
@@ -107,7 +108,7 @@ def test_rerun_safe_is_idempotent(spark):
     keys = spark.createDataFrame([("S",)], "order_id string")
     once_silver, once_rej = I.apply_batches_rerun_safe(silver, keys, batches, customers, products)
     twice_silver, twice_rej = I.apply_batches_rerun_safe(silver, keys, twice, customers, products)
-    assert sorted(once_silver.collect()) == sorted(twice_silver.collect())
+    assert sorted(once_silver.collect(), key=repr) == sorted(twice_silver.collect(), key=repr)
     assert sorted(once_rej.collect(), key=repr) == sorted(twice_rej.collect(), key=repr)
 
 

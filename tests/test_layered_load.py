@@ -32,11 +32,14 @@ def test_matches_sql_statement(spark, sf_dir, duck, job, sql):
 
 
 def test_routing_keeps_every_row(spark, sf_dir):
-    routed = L.routed_full_load(spark, sf_dir)
+    lines = L.routed_full_load(spark, sf_dir)
     feed_rows = spark.read.parquet(f"{sf_dir}/order_feed.parquet").count()
-    accepted = routed.where("rejection_reason IS NULL").count()
-    rejected = routed.where("rejection_reason IS NOT NULL").count()
+    rows = L.routed_rows(lines)
+    accepted = rows.where("rejection_reason IS NULL").count()
+    rejected = rows.where("rejection_reason IS NOT NULL").count()
     assert accepted + rejected == feed_rows
+    counts = L.routed_counts(lines).collect()[0]
+    assert counts.input_rows == feed_rows and counts.accepted_rows == accepted
 
 
 def test_rerun_of_layered_load_gives_same_tables(spark, tiny_dir):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_bag
 
 from lakecheck.operators.checks import GateFailed, enforce
@@ -44,16 +47,17 @@ def test_refresh_is_stable(spark, sf_dir):
 
 def test_leaky_role_filter_is_caught(spark):
     fact = spark.createDataFrame(
-        [("O1", "C1", 10), ("O2", "C2", 20)], "order_id string, customer_id string, order_amount decimal(18,2)"
+        [("O1", "C1", Decimal("10.00")), ("O2", "C2", Decimal("20.00"))],
+        "order_id string, customer_id string, order_amount decimal(18,2)",
     )
     customers = spark.createDataFrame([("C1", "North"), ("C2", "South")], "customer_id string, region string")
     roles = spark.createDataFrame([("north_only", "North")], "role_name string, region string")
     good = {r.role_name: r.forbidden_rows for r in R.role_isolation(fact, customers, roles).collect()}
     assert good["north_only"] == 0
-    leaky_roles = spark.createDataFrame([("north_only", "North"), ("north_only", "South")], "role_name string, region string")
-    visible = R.role_visible_orders(fact, customers, leaky_roles)
-    forbidden = visible.join(roles.withColumnRenamed("region", "allowed"), "role_name").where("region <> allowed")
-    assert forbidden.count() == 1
+    # a filter that forgets the region test and shows every customer to the role
+    leaky = R.unrestricted_view(fact, customers).select(F.lit("north_only").alias("role_name"), "*")
+    caught = {r.role_name: r.forbidden_rows for r in R.role_isolation(fact, customers, roles, leaky).collect()}
+    assert caught["north_only"] == 1
 
 
 def test_threshold_gate_stops_a_failing_run(spark, sf_dir):
