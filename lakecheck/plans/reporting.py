@@ -38,13 +38,18 @@ def measures(amount: str = "order_amount") -> list:
     ]
 
 
+def role_set(roles: DataFrame) -> DataFrame:
+    """The (role, region) pairs as a set: a repeated role row grants nothing more."""
+    return roles.select("role_name", "region").distinct()
+
+
 def role_customers(customers: DataFrame, roles: DataFrame) -> DataFrame:
     """(role_name, customer_id, region) for every customer a role may see.
 
     The role table is configuration; it is broadcast after its size is checked.
     """
     return customers.select("customer_id", "region").join(
-        bounded_broadcast(roles.select("role_name", "region")), "region", "inner"
+        bounded_broadcast(role_set(roles)), "region", "inner"
     )
 
 
@@ -140,7 +145,7 @@ def role_isolation(
     leaks rows is caught.  The unrestricted row sees all.
     """
     visible = role_visible_orders(fact, customers, roles) if visible is None else visible
-    allowed = bounded_broadcast(roles.select("role_name", "region").withColumn("_allowed", F.lit(True)))
+    allowed = bounded_broadcast(role_set(roles).withColumn("_allowed", F.lit(True)))
     checked = visible.join(allowed, ["role_name", "region"], "left")
     per_role = checked.groupBy("role_name").agg(
         F.count(F.lit(1)).alias("visible_rows"),
@@ -287,7 +292,7 @@ ROLE_VISIBLE_ORDERS_SQL = (
 SELECT r.role_name, w.order_id, w.customer_id, c.region, w.order_amount
 FROM warehouse_orders w
 JOIN silver_customers c ON w.customer_id = c.customer_id
-JOIN role_regions r ON r.region = c.region"""
+JOIN (SELECT DISTINCT role_name, region FROM role_regions) r ON r.region = c.region"""
 )
 
 ROLE_REPORT_SQL = (
@@ -297,7 +302,7 @@ ROLE_REPORT_SQL = (
 views AS (
   SELECT r.role_name, c.region, w.order_amount
   FROM warehouse_orders w JOIN silver_customers c ON w.customer_id = c.customer_id
-  JOIN role_regions r ON r.region = c.region
+  JOIN (SELECT DISTINCT role_name, region FROM role_regions) r ON r.region = c.region
   UNION ALL
   SELECT NULL, c.region, w.order_amount
   FROM warehouse_orders w LEFT JOIN silver_customers c ON w.customer_id = c.customer_id
@@ -333,7 +338,7 @@ ROLE_ISOLATION_SQL = (
 visible AS (
   SELECT r.role_name, c.region, w.order_amount
   FROM warehouse_orders w JOIN silver_customers c ON w.customer_id = c.customer_id
-  JOIN role_regions r ON r.region = c.region
+  JOIN (SELECT DISTINCT role_name, region FROM role_regions) r ON r.region = c.region
 )
 SELECT n.role_name, count(v.order_amount)::BIGINT AS visible_rows,
        sum(v.order_amount)::DECIMAL(18,2) AS visible_total_sales,
