@@ -84,7 +84,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1_000_000) -> DataFr
     over the cluster, so one huge group of copies is not generated by one task.
     """
     n = F.col(count_col)
-    small = df.where(n <= chunk).withColumn("_rep", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_rep")
+    small = df.where((n > 0) & (n <= chunk)).withColumn("_rep", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_rep")
     big = (
         df.where(n > chunk)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
