@@ -57,3 +57,15 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, carry:
     )
     joined = fact.join(right, fact[fact_key] == right[f"_lk_{flag}"], "left").drop(f"_lk_{flag}")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def flag_keys(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's non-NULL ``key`` occurs in ``keys`` (for example, already loaded).
+
+    The key set is de-duplicated first, so the join keeps the row count; a
+    NULL key never matches.
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    marked = distinct.select(F.col(key).alias(f"_k_{flag}"), F.lit(True).alias(flag))
+    joined = df.join(marked, df[key] == marked[f"_k_{flag}"], "left").drop(f"_k_{flag}")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

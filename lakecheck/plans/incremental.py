@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.operators.keys import first_per_key
-from lakecheck.operators.routing import Rule, classify, lookup, outside_domain
+from lakecheck.operators.routing import Rule, classify, flag_keys, lookup, outside_domain
 from lakecheck.plans import retail
 from lakecheck.plans.layered import (
     FULL_LOAD_PRELUDE,
@@ -86,11 +86,7 @@ def _reason(replay: Column) -> list[Rule]:
 
 
 def _flag_keys(df: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: the row's non-NULL order_id is one of ``keys``."""
-    distinct = keys.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    marked = distinct.select(F.col("order_id").alias(f"_k_{flag}"), F.lit(True).alias(flag))
-    joined = df.join(marked, df["order_id"] == marked[f"_k_{flag}"], "left").drop(f"_k_{flag}")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return flag_keys(df, keys, "order_id", flag)
 
 
 ROUTED_BATCH_COLUMNS = [*BATCH_KEYS, *retail.ORDER_COLUMNS, *LOCATION_COLUMNS, "region", "rejection_reason"]

@@ -342,6 +342,24 @@ def run_layered_load(
     return LayeredLoad(store, tables, counts)
 
 
+def land_csv_feeds(
+    spark: SparkSession, files: dict[str, str], columns: dict[str, list[str]], store: TableStore
+) -> dict[str, DataFrame]:
+    """Land CSV files unchanged as all-text bronze tables, one per name in ``files``.
+
+    Each file (or folder or glob) is read with its header, every business
+    column as text bound by name, plus the file name as ``source_file``; the
+    table is replaced, so reloading the same files gives the same bronze.
+    """
+    from lakecheck.sources.feeds import as_text_feed, csv_scan
+
+    landed = {}
+    for name, path in files.items():
+        raw = csv_scan(spark, path).withColumn("source_file", F.col("_metadata.file_name"))
+        landed[name] = store.write(name, as_text_feed(raw, columns[name], keep=["source_file"]))
+    return landed
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 # ---------------------------------------------------------------------------

@@ -75,3 +75,23 @@ def test_store_versions_replace_and_append(spark):
     store.write("t", spark.createDataFrame([(9,)], "k int"))
     assert [r.k for r in store.read("t").collect()] == [9]
     assert store.versions("t") == [0, 1, 2]
+
+
+def test_land_csv_feeds_replaces_bronze(spark):
+    from lakecheck.plans.layered import land_csv_feeds
+    from lakecheck.sources.feeds import CUSTOMER_FEED_COLUMNS
+
+    folder = tempfile.mkdtemp(prefix="csv-bronze-")
+    path = os.path.join(folder, "customers.csv")
+    # made-up customer lines, one with an empty region and padded text
+    with open(path, "w") as f:
+        f.write("customer_id,customer_name,region,customer_type,is_active\n")
+        f.write("C1, Ana ,North,SMB,Y\n")
+        f.write("C2,Bo,,Enterprise,N\n")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="bronze-store-"))
+    first = land_csv_feeds(spark, {"bronze_customers": path}, {"bronze_customers": CUSTOMER_FEED_COLUMNS}, store)
+    again = land_csv_feeds(spark, {"bronze_customers": path}, {"bronze_customers": CUSTOMER_FEED_COLUMNS}, store)
+    rows = sorted(again["bronze_customers"].collect(), key=repr)
+    assert len(rows) == 2 and rows[0].customer_name == " Ana " and rows[1].region is None
+    assert rows[0].source_file == "customers.csv"
+    assert sorted(first["bronze_customers"].collect(), key=repr) == rows
