@@ -22,10 +22,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from lakecheck.functions import MONEY_TYPE
 from lakecheck.plans import retail
 from lakecheck.plans.incremental import (
     BATCH_PRELUDE,
@@ -122,15 +126,119 @@ def current_rejection_counts(spark: SparkSession, state: OrderStreamState) -> Da
 
 
 def current_gold(spark: SparkSession, state: OrderStreamState) -> DataFrame:
-    """The gold totals written after the latest micro-batch (computed fresh before any)."""
+    """Gold totals after the latest micro-batch (the full-load gold before any)."""
     try:
-        gold = spark.read.parquet(state.path("gold"))
+        running = spark.read.parquet(state.path("gold_running"))
+        latest = running.agg(F.max("epoch").alias("epoch"))
+        totals = running.join(latest, "epoch").drop("epoch")
     except Exception as missing:  # no micro-batch has written yet
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return gold_summary(current_silver(spark, state))
-        raise
-    latest = gold.agg(F.max("epoch").alias("epoch"))
-    return gold.join(latest, "epoch").select("region", "order_count", "total_order_amount")
+        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
+            raise
+        return gold_summary(state.full_silver)
+    return totals.select(
+        "region",
+        F.col("order_count").cast("bigint"),
+        F.when(F.col("valued_rows") > 0, F.col("amount_sum")).cast(MONEY_TYPE).alias("total_order_amount"),
+    )
+
+
+SURVIVOR_COLUMNS = [*SILVER_COLUMNS, *ARRIVAL_FIELDS]
+SURVIVOR_DDL = (
+    "order_id string, order_date date, customer_id string, product_id string, quantity int, "
+    "unit_price decimal(18,2), order_amount decimal(18,2), order_status string, region string, "
+    "arrived_at timestamp_ntz, batch_id bigint, source_file string, line_number int"
+)
+CHANGE_DDL = SURVIVOR_DDL + ", delta int"
+
+
+def _plain(value):
+    """A pandas cell as a plain Python value for the state store."""
+    if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _arrival(row) -> tuple:
+    return (row["arrived_at"], row["batch_id"], row["source_file"], row["line_number"])
+
+
+def _keep_first_accepted(key, batches, state):
+    """Keep each order key's first accepted row in arrival order; emit it (+1) and the row it replaces (-1)."""
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    best = rows.iloc[0] if len(rows) == 1 else rows.sort_values(ARRIVAL_FIELDS, kind="stable").iloc[0]
+    candidate = tuple(_plain(best[c]) for c in SURVIVOR_COLUMNS)
+    out = []
+    if state.exists:
+        current = tuple(state.get)
+        current_row = dict(zip(SURVIVOR_COLUMNS, current))
+        if _arrival(current_row) <= _arrival(dict(zip(SURVIVOR_COLUMNS, candidate))):
+            return
+        out.append((*current, -1))
+    out.append((*candidate, 1))
+    state.update(candidate)
+    yield pd.DataFrame(out, columns=[*SURVIVOR_COLUMNS, "delta"])
+
+
+def first_accepted_changes(accepted: DataFrame) -> DataFrame:
+    """Streaming changes of the per-key survivor: the new row (+1) and, when replaced, the old one (-1).
+
+    The state of a key is its current survivor, kept in Spark's checkpointed
+    state store, so a restart resumes where it stopped and a line delivered
+    again cannot displace the survivor.
+    """
+    return accepted.select(*SURVIVOR_COLUMNS).groupBy("order_id").applyInPandasWithState(
+        _keep_first_accepted,
+        outputStructType=StructType.fromDDL(CHANGE_DDL),
+        stateStructType=StructType.fromDDL(SURVIVOR_DDL),
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def apply_gold_deltas(spark: SparkSession, state: OrderStreamState, changes: DataFrame, epoch_id: int) -> None:
+    """Gold after this micro-batch: the latest earlier totals plus this micro-batch's deltas.
+
+    Only the per-region totals (a row per region) and this micro-batch's
+    changes are read, so the cost does not grow with the silver table.
+    Rerunning an epoch recomputes it from the same earlier totals.
+    """
+    deltas = changes.groupBy("region").agg(
+        F.sum("delta").alias("d_count"),
+        F.sum(F.when(F.col("delta") > 0, F.col("order_amount")).otherwise(-F.col("order_amount"))).alias("d_sum"),
+        F.sum(F.when(F.col("order_amount").isNotNull(), F.col("delta")).otherwise(0)).alias("d_valued"),
+    )
+    previous = _previous_gold(spark, state, epoch_id)
+    merged = previous.join(deltas, "region", "full_outer").select(
+        "region",
+        (F.coalesce(F.col("order_count"), F.lit(0)) + F.coalesce(F.col("d_count"), F.lit(0))).alias("order_count"),
+        (F.coalesce(F.col("amount_sum"), F.lit(0)) + F.coalesce(F.col("d_sum"), F.lit(0))).alias("amount_sum"),
+        (F.coalesce(F.col("valued_rows"), F.lit(0)) + F.coalesce(F.col("d_valued"), F.lit(0))).alias("valued_rows"),
+    ).where(F.col("order_count") > 0)
+    merged.write.mode("overwrite").parquet(f"{state.path('gold_running')}/epoch={epoch_id}")
+
+
+def _previous_gold(spark: SparkSession, state: OrderStreamState, epoch_id: int) -> DataFrame:
+    """Running totals after the latest epoch before ``epoch_id``, or the full-load gold."""
+    try:
+        running = spark.read.parquet(state.path("gold_running")).where(F.col("epoch") < epoch_id)
+        latest = running.agg(F.max("epoch").alias("epoch")).collect()[0]["epoch"]
+    except Exception as missing:  # no earlier epoch was written
+        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
+            raise
+        latest = None
+    if latest is not None:
+        return running.where(F.col("epoch") == latest).drop("epoch")
+    full = state.full_silver.groupBy("region").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("order_amount").alias("amount_sum"),
+        F.count("order_amount").alias("valued_rows"),
+    )
+    return full
 
 
 def run_order_stream(
@@ -144,13 +252,11 @@ def run_order_stream(
     routed = route_batches_rerun_safe(
         standardize_batches(source), state.customers, state.products, state.loaded_keys
     )
-    payload = [c for c in SILVER_COLUMNS if c != "order_id"]
-    silver = (
-        routed.where(F.col("rejection_reason").isNull())
-        .groupBy("order_id")
-        .agg(F.min(F.struct(*ARRIVAL_FIELDS, *payload)).alias("_s"))
-        .select("order_id", *[F.col(f"_s.{c}").alias(c) for c in payload + ARRIVAL_FIELDS])
-    )
+    accepted = routed.where(F.col("rejection_reason").isNull())
+    if state.full_silver.where(F.col("order_id").isNull()).limit(1).count():
+        # the full load already holds the NULL key, which always wins over batch rows
+        accepted = accepted.where(F.col("order_id").isNotNull())
+    silver = first_accepted_changes(accepted)
     rej_payload = [c for c in retail.ORDER_COLUMNS if c != "order_id"]
     rejections = (
         routed.where(F.col("rejection_reason").isNotNull())
@@ -167,17 +273,19 @@ def run_order_stream(
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
 
-    def refresh_gold(epoch_id: int) -> None:
-        gold = gold_summary(current_silver(spark, state))
-        gold.write.mode("overwrite").parquet(f"{state.path('gold')}/epoch={epoch_id}")
+    def write_silver(changes: DataFrame, epoch_id: int) -> None:
+        changes.where(F.col("delta") > 0).drop("delta").write.mode("overwrite").parquet(
+            f"{state.path('silver_changes')}/epoch={epoch_id}"
+        )
+        apply_gold_deltas(spark, state, changes, epoch_id)
 
     queries = []
-    for name, frame, writer in (
-        ("silver", silver, _epoch_writer(state, "silver_changes", refresh_gold)),
-        ("rejections", rejections, _epoch_writer(state, "rejection_changes")),
-        ("counts", counts, _epoch_writer(state, "rejection_counts")),
+    for name, frame, writer, mode in (
+        ("silver", silver, write_silver, "append"),
+        ("rejections", rejections, _epoch_writer(state, "rejection_changes"), "update"),
+        ("counts", counts, _epoch_writer(state, "rejection_counts"), "update"),
     ):
-        w = frame.writeStream.outputMode("update").foreachBatch(writer).option(
+        w = frame.writeStream.outputMode(mode).foreachBatch(writer).option(
             "checkpointLocation", f"{checkpoint}/{name}"
         )
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
