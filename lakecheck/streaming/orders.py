@@ -150,6 +150,9 @@ SURVIVOR_DDL = (
 )
 CHANGE_DDL = SURVIVOR_DDL + ", delta int"
 
+# Type of the running amount per region, fixed so every epoch's totals share one schema.
+RUNNING_SUM_TYPE = "decimal(38,2)"
+
 
 def _plain(value):
     """A pandas cell as a plain Python value for the state store."""
@@ -215,9 +218,12 @@ def apply_gold_deltas(spark: SparkSession, state: OrderStreamState, changes: Dat
     previous = _previous_gold(spark, state, epoch_id)
     merged = previous.join(deltas, "region", "full_outer").select(
         "region",
-        (F.coalesce(F.col("order_count"), F.lit(0)) + F.coalesce(F.col("d_count"), F.lit(0))).alias("order_count"),
-        (F.coalesce(F.col("amount_sum"), F.lit(0)) + F.coalesce(F.col("d_sum"), F.lit(0))).alias("amount_sum"),
-        (F.coalesce(F.col("valued_rows"), F.lit(0)) + F.coalesce(F.col("d_valued"), F.lit(0))).alias("valued_rows"),
+        (F.coalesce(F.col("order_count"), F.lit(0)) + F.coalesce(F.col("d_count"), F.lit(0)))
+        .cast("bigint").alias("order_count"),
+        (F.coalesce(F.col("amount_sum"), F.lit(0)) + F.coalesce(F.col("d_sum"), F.lit(0)))
+        .cast(RUNNING_SUM_TYPE).alias("amount_sum"),
+        (F.coalesce(F.col("valued_rows"), F.lit(0)) + F.coalesce(F.col("d_valued"), F.lit(0)))
+        .cast("bigint").alias("valued_rows"),
     ).where(F.col("order_count") > 0)
     merged.write.mode("overwrite").parquet(f"{state.path('gold_running')}/epoch={epoch_id}")
 
@@ -234,9 +240,9 @@ def _previous_gold(spark: SparkSession, state: OrderStreamState, epoch_id: int)
     if latest is not None:
         return running.where(F.col("epoch") == latest).drop("epoch")
     full = state.full_silver.groupBy("region").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("order_amount").alias("amount_sum"),
-        F.count("order_amount").alias("valued_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("order_count"),
+        F.sum("order_amount").cast(RUNNING_SUM_TYPE).alias("amount_sum"),
+        F.count("order_amount").cast("bigint").alias("valued_rows"),
     )
     return full
 

@@ -7,7 +7,7 @@ import tempfile
 
 from lakecheck.plans import incremental as I
 from lakecheck.plans import run_history as H
-from lakecheck.plans.layered import distinct_order_keys
+from lakecheck.plans.layered import distinct_order_keys, gold_summary
 from lakecheck.sources.feeds import read_order_feed
 from lakecheck.streaming import orders as S
 from lakecheck.streaming import runs as SR
@@ -39,8 +39,9 @@ def test_order_stream_matches_rerun_safe_batch(spark, tiny_dir):
     streamed = sorted(S.current_silver(spark, state).collect(), key=repr)
     batch = sorted(I.incremental_rerun_safe_job(spark, tiny_dir).collect(), key=repr)
     assert streamed == batch
-    gold = {r.region: r.order_count for r in S.current_gold(spark, state).collect()}
-    assert sum(gold.values()) == len(batch)
+    gold = sorted(S.current_gold(spark, state).collect(), key=repr)
+    want = sorted(gold_summary(I.incremental_rerun_safe_job(spark, tiny_dir)).collect(), key=repr)
+    assert gold == want
 
 
 def test_run_stream_matches_batch_summary(spark, tiny_dir):
