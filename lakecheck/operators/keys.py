@@ -23,11 +23,6 @@ def nulls_first(col: Column | str) -> list[Column]:
     return [c.isNotNull(), c]
 
 
-def nulls_last(col: Column | str) -> list[Column]:
-    c = F.col(col) if isinstance(col, str) else col
-    return [c.isNull(), c]
-
-
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -26,7 +26,6 @@ from lakecheck.plans import retail
 from lakecheck.sources.feeds import (
     CUSTOMER_FEED_COLUMNS,
     LOCATION_COLUMNS,
-    ORDER_FEED_COLUMNS,
     PRODUCT_FEED_COLUMNS,
     read_customer_feed,
     read_order_feed,

@@ -25,18 +25,6 @@ SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 IN_PROGRESS = "InProgress"
 
-RUN_SUMMARY_COLUMNS = [
-    "run_id",
-    "pipeline_name",
-    "started_at",
-    "ended_at",
-    "duration_seconds",
-    "activity_count",
-    "attempt_rows",
-    "run_status",
-]
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     return (F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)).cast("double")
 

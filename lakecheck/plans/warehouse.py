@@ -114,13 +114,6 @@ def repair_amounts(store_orders: DataFrame) -> DataFrame:
     return update_where(flagged, F.col("repaired"), {"order_amount": expected})
 
 
-def store_history(store_orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """History of the store across write (v0), repair (v1) and merge (v2)."""
-    v1 = repair_amounts(store_orders).select(*ORDER_COLUMNS)
-    v2 = apply_merge(v1, changes)
-    return change_history([(0, "WRITE", store_orders), (1, "UPDATE", v1), (2, "MERGE", v2)], ["order_id"])
-
-
 def merge_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Order keys whose rows changed between two versions, with old and new values."""
     return diff_snapshots(before, after, ["order_id"], ["quantity", "order_amount", "order_status"]).select(

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakecheck.operators.changes import change_history, diff_snapshots, merge_changes, update_where
+from lakecheck.operators.changes import change_history, diff_snapshots, update_where
 from lakecheck.operators.checks import domain_violations, duplicate_keys, orphan_keys, rule_breaks
 from lakecheck.operators.reconcile import bag_difference, reconcile_groups
 from lakecheck.plans.warehouse import apply_merge, apply_update_then_insert
