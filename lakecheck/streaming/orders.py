@@ -7,8 +7,10 @@ Three streaming queries read the same batch source:
   in its checkpointed state store, so a stop and restart neither loses nor
   repeats rows, and a line delivered twice cannot change the minimum.  Each
   micro-batch's changed keys are written to ``silver_changes/epoch=N``
-  (overwritten if the epoch is retried), and the current gold totals are
-  written after every micro-batch.
+  (overwritten if the epoch is retried), and the per-region gold totals are
+  updated from +1/-1 deltas after every micro-batch (see
+  :func:`survivor_deltas`), reading only the previous totals and the
+  micro-batch's changes when the source arrives in order.
 * **rejections**: the first rejected row per (order key, reason), the same way.
 * **rejection counts**: batch lines are de-duplicated on their landing
   position in state, then counted per reason.
@@ -22,14 +24,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lakecheck.functions import MONEY_TYPE
+from lakecheck.operators.keys import first_per_key
 from lakecheck.plans import retail
 from lakecheck.plans.incremental import (
     BATCH_PRELUDE,
@@ -142,65 +143,74 @@ def current_gold(spark: SparkSession, state: OrderStreamState) -> DataFrame:
     )
 
 
-SURVIVOR_COLUMNS = [*SILVER_COLUMNS, *ARRIVAL_FIELDS]
-SURVIVOR_DDL = (
-    "order_id string, order_date date, customer_id string, product_id string, quantity int, "
-    "unit_price decimal(18,2), order_amount decimal(18,2), order_status string, region string, "
-    "arrived_at timestamp_ntz, batch_id bigint, source_file string, line_number int"
-)
-CHANGE_DDL = SURVIVOR_DDL + ", delta int"
-
 # Type of the running amount per region, fixed so every epoch's totals share one schema.
 RUNNING_SUM_TYPE = "decimal(38,2)"
 
 
-def _plain(value):
-    """A pandas cell as a plain Python value for the state store."""
-    if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _arrival(row) -> tuple:
-    return (row["arrived_at"], row["batch_id"], row["source_file"], row["line_number"])
-
-
-def _keep_first_accepted(key, batches, state):
-    """Keep each order key's first accepted row in arrival order; emit it (+1) and the row it replaces (-1)."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    best = rows.iloc[0] if len(rows) == 1 else rows.sort_values(ARRIVAL_FIELDS, kind="stable").iloc[0]
-    candidate = tuple(_plain(best[c]) for c in SURVIVOR_COLUMNS)
-    out = []
-    if state.exists:
-        current = tuple(state.get)
-        current_row = dict(zip(SURVIVOR_COLUMNS, current))
-        if _arrival(current_row) <= _arrival(dict(zip(SURVIVOR_COLUMNS, candidate))):
-            return
-        out.append((*current, -1))
-    out.append((*candidate, 1))
-    state.update(candidate)
-    yield pd.DataFrame(out, columns=[*SURVIVOR_COLUMNS, "delta"])
+def first_accepted_changes(accepted: DataFrame) -> DataFrame:
+    """Per order key, the first accepted row in arrival order, kept as a streaming aggregation.
 
+    In update mode every micro-batch emits only the keys whose first row
+    changed.  Spark keeps the per-key minimum in its checkpointed state store
+    and reduces each partition before the shuffle, so a hot key costs one
+    row per task.
+    """
+    payload = [c for c in SILVER_COLUMNS if c != "order_id"]
+    return (
+        accepted.groupBy("order_id")
+        .agg(F.min(F.struct(*ARRIVAL_FIELDS, *payload)).alias("_s"))
+        .select("order_id", *[F.col(f"_s.{c}").alias(c) for c in payload + ARRIVAL_FIELDS])
+    )
+
+
+def _arrival_struct() -> Column:
+    return F.struct(*[F.col(c) for c in ARRIVAL_FIELDS])
 
-def first_accepted_changes(accepted: DataFrame) -> DataFrame:
-    """Streaming changes of the per-key survivor: the new row (+1) and, when replaced, the old one (-1).
 
-    The state of a key is its current survivor, kept in Spark's checkpointed
-    state store, so a restart resumes where it stopped and a line delivered
-    again cannot displace the survivor.
+def survivor_deltas(spark: SparkSession, state: OrderStreamState, changed: DataFrame, epoch_id: int) -> DataFrame:
+    """+1 rows for this epoch's new survivors and -1 rows for the survivors they replace.
+
+    A key's survivor can only be replaced by a row that arrives before every
+    row seen in earlier epochs; when the source delivers in arrival order no
+    such row exists and nothing but this epoch's changes is read.  Otherwise
+    the replaced survivors are looked up in the earlier epochs' changes.
     """
-    return accepted.select(*SURVIVOR_COLUMNS).groupBy("order_id").applyInPandasWithState(
-        _keep_first_accepted,
-        outputStructType=StructType.fromDDL(CHANGE_DDL),
-        stateStructType=StructType.fromDDL(SURVIVOR_DDL),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    added = changed.withColumn("delta", F.lit(1))
+    high = _previous_high_mark(spark, state, epoch_id)
+    if high is None:
+        return added
+    early = (
+        changed.crossJoin(F.broadcast(high))
+        .where(_arrival_struct() < F.col("high"))
+        .select("order_id")
+    )
+    if not early.limit(1).count():
+        return added
+    history = spark.read.parquet(state.path("silver_changes")).where(F.col("epoch") < epoch_id).drop("epoch")
+    replaced = first_per_key(
+        history.join(early, "order_id", "left_semi"), ["order_id"], [F.col(c) for c in ARRIVAL_FIELDS]
     )
+    return added.unionByName(replaced.select(*changed.columns).withColumn("delta", F.lit(-1)))
+
+
+def _previous_high_mark(spark: SparkSession, state: OrderStreamState, epoch_id: int) -> DataFrame | None:
+    """One row: the latest arrival seen in epochs before ``epoch_id``; None before the first epoch."""
+    try:
+        marks = spark.read.parquet(state.path("arrival_high"))
+    except Exception as missing:  # no earlier epoch was written
+        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
+            raise
+        return None
+    return marks.where(F.col("epoch") < epoch_id).agg(F.max("high").alias("high"))
+
+
+def _write_high_mark(state: OrderStreamState, changed: DataFrame, epoch_id: int, previous: DataFrame | None) -> None:
+    high = changed.agg(F.max(_arrival_struct()).alias("high"))
+    if previous is not None:
+        high = high.crossJoin(previous.withColumnRenamed("high", "_prev")).select(
+            F.greatest(F.col("high"), F.col("_prev")).alias("high")
+        )
+    high.write.mode("overwrite").parquet(f"{state.path('arrival_high')}/epoch={epoch_id}")
 
 
 def apply_gold_deltas(spark: SparkSession, state: OrderStreamState, changes: DataFrame, epoch_id: int) -> None:
@@ -279,15 +289,20 @@ def run_order_stream(
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
 
-    def write_silver(changes: DataFrame, epoch_id: int) -> None:
-        changes.where(F.col("delta") > 0).drop("delta").write.mode("overwrite").parquet(
-            f"{state.path('silver_changes')}/epoch={epoch_id}"
-        )
-        apply_gold_deltas(spark, state, changes, epoch_id)
+    def write_silver(changed: DataFrame, epoch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            previous = _previous_high_mark(spark, state, epoch_id)
+            deltas = survivor_deltas(spark, state, changed, epoch_id)
+            changed.write.mode("overwrite").parquet(f"{state.path('silver_changes')}/epoch={epoch_id}")
+            apply_gold_deltas(spark, state, deltas, epoch_id)
+            _write_high_mark(state, changed, epoch_id, previous)
+        finally:
+            changed.unpersist()
 
     queries = []
     for name, frame, writer, mode in (
-        ("silver", silver, write_silver, "append"),
+        ("silver", silver, write_silver, "update"),
         ("rejections", rejections, _epoch_writer(state, "rejection_changes"), "update"),
         ("counts", counts, _epoch_writer(state, "rejection_counts"), "update"),
     ):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_bag
 
 from lakecheck.plans import layered as L
@@ -46,3 +47,15 @@ def test_rerun_of_layered_load_gives_same_tables(spark, tiny_dir):
     first = L.silver_gold_build_job(spark, tiny_dir).collect()
     second = L.silver_gold_build_job(spark, tiny_dir).collect()
     assert sorted(first) == sorted(second)
+
+
+def test_approx_distinct_customers_within_five_percent(spark, sf_dir):
+    silver = L.accepted_orders(L.routed_full_load(spark, sf_dir))
+    approx = {r.region: r for r in L.approx_distinct_customers(silver).collect()}
+    exact = {r.region: r for r in silver.groupBy("region").agg(
+        F.countDistinct("customer_id").alias("n"), F.count(F.lit(1)).alias("orders")).collect()}
+    assert approx.keys() == exact.keys()
+    for region, row in approx.items():
+        assert row.order_count == exact[region].orders
+        assert abs(row.approx_customers - exact[region].n) <= 0.05 * exact[region].n
+        assert row.approx_customers <= row.order_count
