@@ -475,13 +475,23 @@ RELIABILITY_SQL = (
 s AS (SELECT *, date_diff('microsecond', started_at, ended_at) / 1000000.0 AS duration_seconds FROM run_summary),
 nexts AS (
   SELECT *, lead(run_status) OVER (PARTITION BY pipeline_name ORDER BY started_at, run_id) AS next_status FROM s
+),
+ok AS (
+  SELECT pipeline_name, duration_seconds,
+         row_number() OVER (PARTITION BY pipeline_name ORDER BY duration_seconds) - 1 AS r,
+         count(*) OVER (PARTITION BY pipeline_name) AS n
+  FROM s WHERE run_status = 'Succeeded' AND duration_seconds IS NOT NULL
+),
+medians AS (
+  SELECT pipeline_name, avg(duration_seconds) AS median_succeeded_seconds FROM ok
+  WHERE r = (n - 1) // 2 OR r = n // 2 GROUP BY pipeline_name
 )
 SELECT pipeline_name, count(*)::BIGINT AS runs,
        count(*) FILTER (WHERE run_status = 'Failed')::BIGINT AS failed_runs,
        (count(*) FILTER (WHERE run_status = 'Failed'))::DOUBLE / count(*) AS failure_rate,
        count(*) FILTER (WHERE run_status = 'Failed' AND next_status = 'Succeeded')::BIGINT AS recovered_runs,
-       quantile_cont(duration_seconds, 0.5) FILTER (WHERE run_status = 'Succeeded') AS median_succeeded_seconds
-FROM nexts GROUP BY pipeline_name"""
+       any_value(m.median_succeeded_seconds) AS median_succeeded_seconds
+FROM nexts LEFT JOIN medians m USING (pipeline_name) GROUP BY pipeline_name"""
 )
 
 FAILURE_PATTERN_CTE = """
