@@ -184,7 +184,7 @@ def activity_order_issues(log: DataFrame, edges: DataFrame) -> DataFrame:
     """Attempts that started although a predecessor had not finished successfully in the same run."""
     records = distinct_records(log)
     deps = bounded_broadcast(
-        edges.where(F.col("depends_on").isNotNull()).select("pipeline_name", "activity_name", "depends_on")
+        edges.where(F.col("depends_on").isNotNull()).select("pipeline_name", "activity_name", "depends_on").distinct()
     )
     success = (
         records.where(F.col("status") == SUCCEEDED)
@@ -464,7 +464,8 @@ SELECT r.record_id, r.run_id, r.pipeline_name, r.activity_name, r.attempt, r.sta
        CASE WHEN ok.run_id IS NULL THEN 'predecessor_not_succeeded'
             ELSE 'started_before_predecessor_end' END AS issue
 FROM records r
-JOIN activity_edges e ON e.pipeline_name = r.pipeline_name AND e.activity_name = r.activity_name
+JOIN (SELECT DISTINCT * FROM activity_edges) e
+  ON e.pipeline_name = r.pipeline_name AND e.activity_name = r.activity_name
 LEFT JOIN ok ON ok.run_id = r.run_id AND ok.activity_name = e.depends_on
 WHERE e.depends_on IS NOT NULL AND (ok.run_id IS NULL OR r.started_at < ok.pred_end)"""
 
