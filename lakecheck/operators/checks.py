@@ -191,3 +191,32 @@ def enforce(gate_rows: DataFrame, name_col: str, what: str) -> None:
     failing = [r[0] for r in gate_rows.where(~F.coalesce(F.col("passed"), F.lit(False))).select(name_col).collect()]
     if failing:
         raise GateFailed(f"{what} failed for: {', '.join(str(f) for f in sorted(map(str, failing)))}")
+
+
+def attribute_drift(
+    df: DataFrame, key: str, attributes: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """Keys landed in more than one distinct version, with first and last values and what changed.
+
+    Versions are the distinct rows of a key (identical re-landed rows count
+    once); first and last follow ``order``.  Both ends are found by
+    aggregation, so a key with many versions is reduced before the shuffle.
+    """
+    from lakecheck.operators.keys import first_per_key
+
+    distinct = df.select(key, *attributes, *[o.alias(f"_v{i}") for i, o in enumerate(order)]).distinct()
+    order_cols = [F.col(f"_v{i}") for i in range(len(order))]
+    first = first_per_key(distinct, [key], order_cols).select(key, *[F.col(a).alias(f"first_{a}") for a in attributes])
+    last = first_per_key(distinct, [key], order_cols, last=True).select(
+        key, *[F.col(a).alias(f"last_{a}") for a in attributes]
+    )
+    versions = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"first_{a}").eqNullSafe(F.col(f"last_{a}")), F.lit(a)) for a in attributes]),
+        lambda x: x.isNotNull(),
+    )
+    joined = versions.where(F.col("versions") > 1).join(first, key).join(last, key)
+    return joined.select(
+        key, "versions", *[c for a in attributes for c in (f"first_{a}", f"last_{a}")],
+        changed.alias("changed_attributes"),
+    )

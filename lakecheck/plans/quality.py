@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.functions import MONEY_TYPE, is_blank, parse_money, safe_ratio, trim_spaces
 from lakecheck.operators.checks import (
+    attribute_drift,
     completeness,
     contract_violations,
     domain_violations,
@@ -316,6 +317,26 @@ def _typed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def customer_attribute_drift(customer_feed: DataFrame) -> DataFrame:
+    """Customers whose landed rows disagree: versions, first and last region / type / active flag."""
+    trimmed = customer_feed.select(
+        *[trim_spaces(c).alias(c) for c in ("customer_id", "customer_name", "region", "customer_type", "is_active")],
+        "source_file",
+        "line_number",
+    )
+    return attribute_drift(
+        trimmed,
+        "customer_id",
+        ["region", "customer_type", "is_active"],
+        [F.col("source_file"), F.col("line_number")],
+    )
+
+
+def customer_attribute_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which re-landed customers changed region, type or active flag between their first and last landing."""
+    return customer_attribute_drift(read_customer_feed(spark, data_dir))
+
+
 def contract_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contract violations, quarantine them, and write only the typed tables without any."""
     store = TableStore.for_job(spark, "contract_violations")
@@ -537,3 +558,26 @@ SELECT table_name, check_name, rows_checked::BIGINT AS rows_checked, failing_row
        failing_rows::DOUBLE / rows_checked AS failing_rate, failing_rows = 0 AS passed
 FROM checks"""
 )
+
+CUSTOMER_ATTRIBUTE_DRIFT_SQL = """
+WITH t AS (
+  SELECT DISTINCT trim(customer_id, ' ') AS customer_id, trim(region, ' ') AS region,
+         trim(customer_type, ' ') AS customer_type, trim(is_active, ' ') AS is_active, source_file, line_number
+  FROM customer_feed
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_file, line_number) AS up,
+            row_number() OVER (PARTITION BY customer_id ORDER BY source_file DESC, line_number DESC) AS down,
+            count(*) OVER (PARTITION BY customer_id) AS versions
+  FROM t
+)
+SELECT f.customer_id, f.versions::BIGINT AS versions,
+       f.region AS first_region, l.region AS last_region,
+       f.customer_type AS first_customer_type, l.customer_type AS last_customer_type,
+       f.is_active AS first_is_active, l.is_active AS last_is_active,
+       list_filter([CASE WHEN f.region IS DISTINCT FROM l.region THEN 'region' END,
+                    CASE WHEN f.customer_type IS DISTINCT FROM l.customer_type THEN 'customer_type' END,
+                    CASE WHEN f.is_active IS DISTINCT FROM l.is_active THEN 'is_active' END],
+                   lambda x: x IS NOT NULL) AS changed_attributes
+FROM r f JOIN r l ON f.customer_id = l.customer_id AND f.up = 1 AND l.down = 1
+WHERE f.versions > 1"""

@@ -30,6 +30,7 @@ CASES = [
     (Q.check_domain_job, Q.DOMAIN_VIOLATIONS_SQL),
     (Q.check_references_job, Q.ORPHAN_KEYS_SQL),
     (Q.checkpoint_gate_job, Q.CHECKPOINT_GATE_SQL),
+    (Q.customer_attribute_drift_job, Q.CUSTOMER_ATTRIBUTE_DRIFT_SQL),
     (C.compare_expected_job, C.COMPARE_EXPECTED_SQL),
     (Q.check_completeness_job, Q.COMPLETENESS_SQL),
     (Q.data_quality_scorecard_job, Q.SCORECARD_SQL),
