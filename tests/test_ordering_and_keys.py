@@ -62,3 +62,24 @@ def test_repeat_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25)], "k string, n long")
     out = repeat_rows(df, "n", chunk=10).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in out} == {"a": 3, "c": 25}
+
+
+def test_graph_walks_agree_on_small_and_large_paths(spark, monkeypatch):
+    from lakecheck.operators import graph
+
+    # a made-up pipeline graph with a diamond and two sources
+    edges = spark.createDataFrame(
+        [("p", "a", None), ("p", "x", None), ("p", "b", "a"), ("p", "c", "a"), ("p", "d", "b"), ("p", "d", "c"),
+         ("p", "d", "x"), ("q", "s", None)],
+        "pipeline_name string, activity_name string, depends_on string",
+    )
+    small_reach = sorted(tuple(r) for r in graph.reachability(edges, "pipeline_name", "activity_name", "depends_on").collect())
+    small_paths = sorted((r.graph, tuple(r.path)) for r in graph.source_to_sink_paths(
+        edges, "pipeline_name", "activity_name", "depends_on").collect())
+    monkeypatch.setattr(graph, "SMALL_GRAPH_EDGES", 0)
+    big_reach = sorted(tuple(r) for r in graph.reachability(edges, "pipeline_name", "activity_name", "depends_on").collect())
+    big_paths = sorted((r.graph, tuple(r.path)) for r in graph.source_to_sink_paths(
+        edges, "pipeline_name", "activity_name", "depends_on").collect())
+    assert small_reach == big_reach
+    assert ("p", "a", "d", 2) in small_reach and ("p", "x", "d", 1) in small_reach
+    assert small_paths == big_paths == [("p", ("a", "b", "d")), ("p", ("a", "c", "d")), ("p", ("x", "d")), ("q", ("s",))]
