@@ -172,6 +172,14 @@ class FullLoadState:
     def rejections(self) -> DataFrame:
         return rejected_orders(self.lines)
 
+    def stored(self, store: TableStore) -> FullLoadState:
+        """The same state read back from stored tables, so later uses do not route the load again."""
+        return FullLoadState(
+            store.write(retail.SILVER_CUSTOMERS, self.customers),
+            store.write(retail.SILVER_PRODUCTS, self.products),
+            store.write("routed_full_load", self.lines),
+        )
+
 
 def full_load_state(spark: SparkSession, data_dir: str) -> FullLoadState:
     customers = silver_customers(read_customer_feed(spark, data_dir))
@@ -249,7 +257,7 @@ def _rerun_safe_routing(spark: SparkSession, data_dir: str, state: FullLoadState
 def incremental_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every batch append-style and store the new table versions; return final silver."""
     store = TableStore.for_job(spark, "incremental_append")
-    state = full_load_state(spark, data_dir)
+    state = full_load_state(spark, data_dir).stored(store)
     silver0 = store.write(retail.SILVER_ORDERS, state.silver)
     store.write(retail.SILVER_REJECTIONS, state.rejections)
     routed = route_batches_append(read_std_batches(spark, data_dir), state.customers, state.products, silver0)
@@ -308,7 +316,7 @@ def batch_quality_report(routed_batches: DataFrame, loaded_silver: DataFrame) ->
 
 
 def batch_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = full_load_state(spark, data_dir)
+    state = full_load_state(spark, data_dir).stored(TableStore.for_job(spark, "batch_quality_report"))
     return batch_quality_report(_rerun_safe_routing(spark, data_dir, state), state.silver)
 
 
@@ -327,7 +335,7 @@ def key_count_drift(table_name: str, once: DataFrame, twice: DataFrame) -> DataF
 def rerun_drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the append-style load twice and list keys whose silver or rejection counts moved."""
     store = TableStore.for_job(spark, "rerun_drift_check")
-    state = full_load_state(spark, data_dir)
+    state = full_load_state(spark, data_dir).stored(store)
     batches = store.write("std_batches", read_std_batches(spark, data_dir))
     silver0 = store.write(retail.SILVER_ORDERS, state.silver)
     rejections0 = store.write(retail.SILVER_REJECTIONS, state.rejections)
@@ -399,7 +407,7 @@ def order_routing_trace(
 
 
 def order_routing_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = full_load_state(spark, data_dir)
+    state = full_load_state(spark, data_dir).stored(TableStore.for_job(spark, "order_routing_trace"))
     batch_routed = _rerun_safe_routing(spark, data_dir, state)
     final_silver = keep_first_per_key(state.silver, accepted_batch_rows(batch_routed))
     return order_routing_trace(
@@ -574,3 +582,46 @@ SELECT e.order_id, sum(f)::BIGINT AS feed_rows, sum(b)::BIGINT AS batch_rows,
 FROM events e LEFT JOIN accepted_keys a ON e.order_id = a.order_id
 GROUP BY e.order_id"""
 )
+
+RERUN_DRIFT_SQL = (
+    BATCH_PRELUDE
+    + """, batch_rank AS (
+  SELECT batch_id, arrived_at, dense_rank() OVER (ORDER BY arrived_at, batch_id) AS pos
+  FROM (SELECT DISTINCT batch_id, arrived_at FROM std_batches)
+),
+staged AS (
+  SELECT b.order_id, NOT (b.bad_customer OR b.bad_product OR b.bad_status) AS passes, r.pos
+  FROM checked_batches b JOIN batch_rank r USING (batch_id, arrived_at)
+),
+keys0 AS (SELECT DISTINCT order_id FROM full_silver WHERE order_id IS NOT NULL),
+s1 AS (SELECT *, coalesce(order_id IN (SELECT order_id FROM keys0), false) AS in_state FROM staged),
+f1 AS (SELECT order_id, min(pos) AS first_pos FROM s1
+       WHERE passes AND NOT in_state AND order_id IS NOT NULL GROUP BY order_id),
+run1 AS (
+  SELECT s1.order_id, s1.passes AND NOT s1.in_state AND (f1.first_pos IS NULL OR s1.pos <= f1.first_pos) AS acc
+  FROM s1 LEFT JOIN f1 ON s1.order_id = f1.order_id
+),
+keys1 AS (SELECT order_id FROM keys0 UNION SELECT order_id FROM run1 WHERE acc AND order_id IS NOT NULL),
+s2 AS (SELECT *, coalesce(order_id IN (SELECT order_id FROM keys1), false) AS in_state FROM staged),
+f2 AS (SELECT order_id, min(pos) AS first_pos FROM s2
+       WHERE passes AND NOT in_state AND order_id IS NOT NULL GROUP BY order_id),
+run2 AS (
+  SELECT s2.order_id, s2.passes AND NOT s2.in_state AND (f2.first_pos IS NULL OR s2.pos <= f2.first_pos) AS acc
+  FROM s2 LEFT JOIN f2 ON s2.order_id = f2.order_id
+),
+events AS (
+  SELECT order_id, 1 AS silver_once, 1 AS silver_twice, 0 AS rej_once, 0 AS rej_twice FROM full_silver
+  UNION ALL SELECT order_id, 0, 0, 1, 1 FROM routed_orders WHERE rejection_reason IS NOT NULL
+  UNION ALL SELECT order_id, CASE WHEN acc THEN 1 ELSE 0 END, CASE WHEN acc THEN 1 ELSE 0 END,
+                   CASE WHEN acc THEN 0 ELSE 1 END, CASE WHEN acc THEN 0 ELSE 1 END FROM run1
+  UNION ALL SELECT order_id, 0, CASE WHEN acc THEN 1 ELSE 0 END, 0, CASE WHEN acc THEN 0 ELSE 1 END FROM run2
+),
+per_key AS (
+  SELECT order_id, sum(silver_once) AS so, sum(silver_twice) AS st, sum(rej_once) AS ro, sum(rej_twice) AS rt
+  FROM events GROUP BY order_id
+)
+SELECT 'silver_orders' AS table_name, order_id, so::BIGINT AS rows_once, st::BIGINT AS rows_twice
+FROM per_key WHERE so <> st
+UNION ALL
+SELECT 'silver_order_rejections', order_id, ro::BIGINT, rt::BIGINT FROM per_key WHERE ro <> rt"""
+)

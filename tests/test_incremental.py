@@ -19,6 +19,7 @@ CASES = [
     (I.batch_quality_report_job, I.BATCH_QUALITY_SQL),
     (I.routing_balance_job, I.ROUTING_BALANCE_SQL),
     (I.order_routing_trace_job, I.ORDER_ROUTING_TRACE_SQL),
+    (I.rerun_drift_check_job, I.RERUN_DRIFT_SQL),
 ]
 
 
