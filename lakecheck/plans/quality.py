@@ -22,7 +22,7 @@ from lakecheck.operators.checks import (
 )
 from lakecheck.operators.routing import lookup, outside_domain
 from lakecheck.plans import retail
-from lakecheck.plans.incremental import arrival_labels, full_load_state, read_std_batches
+from lakecheck.plans.incremental import BATCH_PRELUDE, arrival_labels, full_load_state, read_std_batches
 from lakecheck.plans.layered import (
     FULL_LOAD_PRELUDE,
     accepted_orders,
@@ -581,3 +581,105 @@ SELECT f.customer_id, f.versions::BIGINT AS versions,
                    lambda x: x IS NOT NULL) AS changed_attributes
 FROM r f JOIN r l ON f.customer_id = l.customer_id AND f.up = 1 AND l.down = 1
 WHERE f.versions > 1"""
+
+_STRICT_DATE = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
+)
+_INTEGER = (
+    r"CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+\s*') "
+    r"THEN TRY_CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS INTEGER) END"
+)
+
+FEED_CELLS_CTE = """
+cells AS (
+  SELECT 'customers' AS table_name, source_file, line_number, col, val
+  FROM customer_feed UNPIVOT INCLUDE NULLS (val FOR col IN (customer_id, customer_name, region, customer_type, is_active))
+  UNION ALL
+  SELECT 'products', source_file, line_number, col, val
+  FROM product_feed UNPIVOT INCLUDE NULLS (val FOR col IN (product_id, product_name, category, standard_price, is_active))
+  UNION ALL
+  SELECT 'sales_orders', source_file, line_number, col, val
+  FROM order_feed UNPIVOT INCLUDE NULLS (val FOR col IN (order_id, order_date, customer_id, product_id, quantity,
+                                                         unit_price, order_amount, order_status))
+),
+contracts AS (
+  SELECT DISTINCT table_name, column_name, data_type, max_length, required,
+         lower(replace(column_name, '_', '')) AS norm
+  FROM column_contracts
+),
+typed AS (
+  SELECT c.*, k.column_name, k.data_type, k.max_length, k.required,
+         CASE k.data_type WHEN 'date' THEN (""" + _STRICT_DATE.format(c="c.val") + """) IS NULL
+                          WHEN 'int' THEN (""" + _INTEGER.format(c="c.val") + """) IS NULL
+                          WHEN 'decimal(18,2)' THEN (""" + _MONEY.format(c="c.val") + """) IS NULL
+                          ELSE c.val IS NULL END AS typed_null
+  FROM cells c JOIN contracts k ON k.table_name = c.table_name AND k.norm = lower(replace(c.col, '_', ''))
+)"""
+
+CONTRACT_VIOLATIONS_SQL = (
+    "WITH "
+    + FEED_CELLS_CTE
+    + """
+SELECT table_name, source_file, line_number, column_name, 'null' AS violation
+FROM typed WHERE required AND typed_null AND NOT (table_name = 'customers' AND col = 'is_active')
+UNION ALL
+SELECT table_name, source_file, line_number, column_name, 'too_long'
+FROM typed
+WHERE max_length IS NOT NULL AND data_type = 'string' AND length(val) > max_length
+  AND NOT (table_name = 'customers' AND col = 'is_active')"""
+)
+
+SCHEMA_CHECK_SQL = (
+    "WITH "
+    + FEED_CELLS_CTE
+    + """,
+feed_columns AS (SELECT DISTINCT table_name, col, lower(replace(col, '_', '')) AS norm FROM cells),
+ok AS (
+  SELECT table_name, column_name, 'ok' AS presence,
+         count(*) FILTER (WHERE val IS NULL OR trim(val, ' ') = '')::BIGINT AS null_count,
+         count(*) FILTER (WHERE NOT (val IS NULL OR trim(val, ' ') = '') AND typed_null)::BIGINT AS uncastable_count,
+         coalesce(count(*) FILTER (WHERE length(trim(val, ' ')) > max_length), 0)::BIGINT AS overlong_count
+  FROM typed GROUP BY table_name, column_name
+)
+SELECT * FROM ok
+UNION ALL
+SELECT k.table_name, k.column_name, 'missing', NULL, NULL, NULL FROM contracts k
+WHERE NOT EXISTS (SELECT 1 FROM feed_columns f WHERE f.table_name = k.table_name AND f.norm = k.norm)
+UNION ALL
+SELECT f.table_name, f.col, 'unexpected', NULL, NULL, NULL FROM feed_columns f
+WHERE NOT EXISTS (SELECT 1 FROM contracts k WHERE k.table_name = f.table_name AND k.norm = f.norm)"""
+)
+
+THRESHOLD_GATE_SQL = (
+    BATCH_PRELUDE
+    + """, silver AS (SELECT * FROM full_silver),
+wh_groups AS (
+  SELECT c.region FROM warehouse_orders w LEFT JOIN silver_customers c ON w.customer_id = c.customer_id
+  GROUP BY c.region
+),
+lake_groups AS (SELECT region FROM silver GROUP BY region),
+unmatched AS (
+  SELECT count(*) AS n FROM lake_groups l FULL OUTER JOIN wh_groups w ON l.region IS NOT DISTINCT FROM w.region
+  WHERE l.region IS NULL AND NOT EXISTS (SELECT 1 FROM lake_groups x WHERE x.region IS NULL)
+     OR w.region IS NULL AND NOT EXISTS (SELECT 1 FROM wh_groups x WHERE x.region IS NULL)
+),
+latest AS (SELECT max(order_date) AS d FROM silver),
+metrics AS (
+  SELECT 'order_count' AS metric_name, (SELECT count(*) FROM silver)::DOUBLE AS value
+  UNION ALL SELECT 'total_sales', (SELECT sum(order_amount) FROM silver)::DECIMAL(18,2)::DOUBLE
+  UNION ALL SELECT 'average_order_value',
+                   (SELECT round(sum(order_amount) / nullif(count(*), 0), 2) FROM silver)::DECIMAL(18,2)::DOUBLE
+  UNION ALL SELECT 'rejection_rate', (SELECT count(*) FROM routed_orders WHERE rejection_reason IS NOT NULL)::DOUBLE
+                                     / (SELECT count(*) FROM order_feed)
+  UNION ALL SELECT 'late_row_rate',
+                   (SELECT count(*) FROM std_batches b
+                    WHERE NOT coalesce(b.order_id IN (SELECT order_id FROM silver WHERE order_id IS NOT NULL), false)
+                      AND b.order_date < (SELECT d FROM latest))::DOUBLE / (SELECT count(*) FROM order_batches)
+  UNION ALL SELECT 'unmatched_group_count', (SELECT n FROM unmatched)::DOUBLE
+)
+SELECT b.metric_name, m.value, b.lower_bound, b.upper_bound,
+       coalesce(m.value IS NOT NULL AND (b.lower_bound IS NULL OR m.value >= b.lower_bound::DOUBLE)
+                AND (b.upper_bound IS NULL OR m.value <= b.upper_bound::DOUBLE), false) AS passed
+FROM metric_bounds b LEFT JOIN metrics m USING (metric_name)"""
+)

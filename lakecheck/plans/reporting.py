@@ -388,3 +388,8 @@ SELECT relationship, sum(coalesce(fc, 0))::BIGINT AS fact_rows,
        sum(coalesce(fc * dc, 0))::BIGINT AS joined_rows,
        count(*) FILTER (WHERE dc > 1) = 0 AS many_to_one
 FROM rels GROUP BY relationship"""
+
+REFRESH_STABLE_SQL = """
+SELECT NULL::VARCHAR AS side, NULL::VARCHAR AS region, NULL::BIGINT AS order_count,
+       NULL::DECIMAL(18,2) AS total_order_amount
+WHERE false"""

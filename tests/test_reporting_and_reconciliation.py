@@ -31,6 +31,10 @@ CASES = [
     (Q.check_references_job, Q.ORPHAN_KEYS_SQL),
     (Q.checkpoint_gate_job, Q.CHECKPOINT_GATE_SQL),
     (Q.customer_attribute_drift_job, Q.CUSTOMER_ATTRIBUTE_DRIFT_SQL),
+    (Q.contract_violations_job, Q.CONTRACT_VIOLATIONS_SQL),
+    (Q.check_schema_job, Q.SCHEMA_CHECK_SQL),
+    (Q.threshold_gate_job, Q.THRESHOLD_GATE_SQL),
+    (R.check_refresh_stable_job, R.REFRESH_STABLE_SQL),
     (C.compare_expected_job, C.COMPARE_EXPECTED_SQL),
     (Q.check_completeness_job, Q.COMPLETENESS_SQL),
     (Q.data_quality_scorecard_job, Q.SCORECARD_SQL),
