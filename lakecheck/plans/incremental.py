@@ -160,6 +160,8 @@ def first_rejection_per_key(rejected_batch_rows: DataFrame) -> DataFrame:
 
 @dataclass
 class FullLoadState:
+    """The cleansed dimensions and the routed full load that every batch is judged against."""
+
     customers: DataFrame
     products: DataFrame
     lines: DataFrame
