@@ -293,6 +293,7 @@ def incremental_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_batch_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every batch row as replay, undated, late or on time against the full load."""
     state = full_load_state(spark, data_dir)
     labelled = arrival_labels(read_std_batches(spark, data_dir), state.silver)
     return labelled.select("batch_id", "source_file", "line_number", "order_id", "order_date", "arrival_label")
@@ -318,6 +319,7 @@ def batch_quality_report(routed_batches: DataFrame, loaded_silver: DataFrame) ->
 
 
 def batch_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: rows received, accepted, rejected per reason, and late rows."""
     state = full_load_state(spark, data_dir).stored(TableStore.for_job(spark, "batch_quality_report"))
     return batch_quality_report(_rerun_safe_routing(spark, data_dir, state), state.silver)
 
@@ -374,6 +376,7 @@ def routing_balance(full_lines: DataFrame, full_input: DataFrame, batch_routed:
 
 
 def routing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load stage: input rows against accepted plus rejected rows."""
     state = full_load_state(spark, data_dir)
     return routing_balance(state.lines, read_order_feed(spark, data_dir), _rerun_safe_routing(spark, data_dir, state))
 
@@ -409,6 +412,7 @@ def order_routing_trace(
 
 
 def order_routing_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order key: feed and batch rows, final acceptance and every rejection reason met."""
     state = full_load_state(spark, data_dir).stored(TableStore.for_job(spark, "order_routing_trace"))
     batch_routed = _rerun_safe_routing(spark, data_dir, state)
     final_silver = keep_first_per_key(state.silver, accepted_batch_rows(batch_routed))

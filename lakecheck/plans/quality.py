@@ -248,11 +248,13 @@ def evidence_rows(checkpoint_rows: DataFrame, threshold_rows: DataFrame) -> Data
 
 
 def check_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and blank counts for every column of the raw feeds."""
     feeds = _feeds(spark, data_dir)
     return reduce(DataFrame.unionByName, [completeness(df, name) for name, df in feeds.items()])
 
 
 def check_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business keys that occur more than once in the feeds and the warehouse store."""
     feeds = _feeds(spark, data_dir)
     return reduce(
         DataFrame.unionByName,
@@ -266,6 +268,7 @@ def check_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-feed customer and product keys with no parent in the cleansed dimensions."""
     state = full_load_state(spark, data_dir)
     feed = read_order_feed(spark, data_dir)
     return orphan_keys(feed, trim_spaces("customer_id"), state.customers.select("customer_id"), "customer_id").unionByName(
@@ -274,6 +277,7 @@ def check_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_domain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the allowed lists of status, region, type, category and active flags."""
     feeds = _feeds(spark, data_dir)
     checks = [
         ("order_feed", "order_status", retail.VALID_ORDER_STATUSES),
@@ -287,10 +291,12 @@ def check_domain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_rule_breaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose amount is not quantity times unit price, or cannot be checked."""
     return amount_rule_breaks(standardize_orders(read_order_feed(spark, data_dir)))
 
 
 def data_quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing-row counts and rates per feed and check."""
     state = full_load_state(spark, data_dir)
     feeds = _feeds(spark, data_dir)
     return quality_scorecard(feeds["order_feed"], feeds["customer_feed"], feeds["product_feed"],
@@ -298,6 +304,7 @@ def data_quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw feed against its column contract: presence, empty, uncastable and over-long values."""
     contracts = read_contracts(read_table(spark, data_dir, "column_contracts"))
     feeds = _feeds(spark, data_dir)
     parts = []

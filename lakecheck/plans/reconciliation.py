@@ -124,16 +124,19 @@ def reconcile_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and grand totals of both stores side by side."""
     state = full_load_state(spark, data_dir)
     return store_totals_reconciliation(state.silver, read_store(spark, data_dir))
 
 
 def reconcile_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and total per region in both stores, including one-sided regions."""
     state = full_load_state(spark, data_dir)
     return store_group_reconciliation(state.silver, read_store(spark, data_dir), state.customers)
 
 
 def compare_expected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed figures of the layered load against the warehouse figures, metric by metric."""
     state = full_load_state(spark, data_dir)
     silver = state.silver
     return observed_vs_expected(silver, gold_summary(silver), read_store(spark, data_dir), state.customers)

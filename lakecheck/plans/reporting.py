@@ -213,41 +213,49 @@ def _roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report measures per region role and unrestricted: total rows and per-region rows."""
     fact, customers = _model(spark, data_dir)
     return role_report(fact, customers, _roles(spark, data_dir))
 
 
 def role_visible_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every role, the warehouse rows it may see through the customer dimension."""
     fact, customers = _model(spark, data_dir)
     return role_visible_orders(fact, customers, _roles(spark, data_dir))
 
 
 def kpi_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales, order count and average order value over all fact rows."""
     return kpi_cards(read_store(spark, data_dir))
 
 
 def measure_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report measures by customer region, unknown customers as the NULL region."""
     fact, customers = _model(spark, data_dir)
     return measure_matrix(fact, customers)
 
 
 def star_filtered_sales_job(spark: SparkSession, data_dir: str, category: str = "Bikes") -> DataFrame:
+    """Sales by customer region of the fact rows of one product category."""
     fact, customers = _model(spark, data_dir)
     products = silver_products(read_product_feed(spark, data_dir))
     return star_filtered_sales(fact, customers, products, category)
 
 
 def check_role_isolation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role: visible rows and total, and visible rows from regions the role may not see."""
     fact, customers = _model(spark, data_dir)
     return role_isolation(fact, customers, _roles(spark, data_dir))
 
 
 def check_measure_parity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report measures by region against the direct region summary, group by group."""
     fact, customers = _model(spark, data_dir)
     return measure_parity(measure_matrix(fact, customers), region_summary(fact, customers))
 
 
 def check_cardinality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fact-to-dimension relationships are many-to-one, and what a join would add or lose."""
     fact = read_store(spark, data_dir)
     return relationship_cardinality(
         "customer", fact, "customer_id", read_table(spark, data_dir, "customer_feed"), "customer_id"

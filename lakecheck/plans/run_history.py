@@ -345,45 +345,55 @@ def _edges_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per scheduler run derived from its activity attempts."""
     return run_summary(_log(spark, data_dir))
 
 
 def failure_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failed run: the first failed activity, its message and what completed before it."""
     return failure_pattern(_log(spark, data_dir))
 
 
 def compare_reruns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed run paired with the next run of its pipeline, and whether it recovered."""
     return compare_reruns(run_summary(_log(spark, data_dir)))
 
 
 def run_history_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with status, timing, failing activity and whether the next run recovered."""
     log = _log(spark, data_dir)
     summary = run_summary(log)
     return run_history_review(summary, failure_pattern(log, summary))
 
 
 def compare_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fast and slow check durations per run of the performance-check pipeline."""
     return compare_durations(_log(spark, data_dir), "pl_perf_checks", "kpi_quick_check", "kpi_deep_check")
 
 
 def check_activity_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts that started before a predecessor finished successfully in the same run."""
     return activity_order_issues(_log(spark, data_dir), _edges_table(spark, data_dir))
 
 
 def run_reliability_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline: runs, failures, recoveries and median successful duration."""
     summary = run_summary(_log(spark, data_dir))
     return reliability_summary(summary, compare_reruns(summary))
 
 
 def downstream_blocked_activities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failed run, every activity downstream of a failed one, with distance and whether it ran."""
     return blocked_activities(_log(spark, data_dir), _edges_table(spark, data_dir))
 
 
 def critical_path_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete successful run, the heaviest chain of dependent activities."""
     return critical_paths(_log(spark, data_dir), _edges_table(spark, data_dir))
 
 
 def approx_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of successful durations per pipeline activity."""
     return duration_quantiles(_log(spark, data_dir))
 
 

@@ -150,10 +150,12 @@ def region_summary_filtered_job(spark: SparkSession, data_dir: str, region: str
 
 
 def status_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and total amount per order status of the warehouse store."""
     return status_summary(read_store(spark, data_dir))
 
 
 def order_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, total sales and average order value of the warehouse store."""
     return order_kpis(read_store(spark, data_dir))
 
 
@@ -177,6 +179,7 @@ def update_then_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_order_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set amounts that break quantity times unit price, flagging repaired rows."""
     store = TableStore.for_job(spark, "repair_order_amounts")
     return store.write("warehouse_orders_repaired", repair_amounts(read_store(spark, data_dir)))
 
@@ -194,6 +197,7 @@ def change_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order keys whose rows the merge changed, with old and new values."""
     store = TableStore.for_job(spark, "merge_diff")
     before = store.write("warehouse_orders", read_store(spark, data_dir))
     after = store.write("warehouse_orders", apply_merge(before, read_changes(spark, data_dir)))

@@ -349,11 +349,13 @@ def stream_order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rejection_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batches and return rejected lines per reason after the whole stream."""
     state = _run(spark, data_dir, "stream_rejection_counts")
     return current_rejection_counts(spark, state)
 
 
 def stream_gold_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batches and return the gold totals after the whole stream."""
     state = _run(spark, data_dir, "stream_gold_totals")
     return current_gold(spark, state)
 
