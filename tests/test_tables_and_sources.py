@@ -95,3 +95,11 @@ def test_land_csv_feeds_replaces_bronze(spark):
     assert len(rows) == 2 and rows[0].customer_name == " Ana " and rows[1].region is None
     assert rows[0].source_file == "customers.csv"
     assert sorted(first["bronze_customers"].collect(), key=repr) == rows
+
+
+def test_command_line_lists_every_job():
+    from lakecheck.__main__ import jobs
+
+    names = jobs()
+    assert {"region_summary", "silver_gold_build", "stream_run_status", "critical_path_duration"} <= set(names)
+    assert all(fn.__doc__ for fn in names.values())
