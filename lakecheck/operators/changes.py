@@ -59,9 +59,11 @@ def merge_changes(
     * anything else does nothing, and nothing is deleted.
 
     Matching is against the target as it was before the merge; a NULL key
-    never matches.  The update is a left join carrying a match marker (so an
-    update can set NULL) and the insert a left anti join, both of which Spark
-    plans as shuffle or broadcast joins from the measured sizes.
+    never matches.  The update is a left join of the target to the latest
+    update per key, carrying a match marker so an update can set NULL; the
+    inserts are anti-joined to the few target keys they name.  Both joins have
+    the change set on the small side, which adaptive execution broadcasts when
+    its measured size allows.
     """
     cols = target.columns
     value_cols = [c for c in cols if c not in keys]
@@ -82,9 +84,12 @@ def merge_changes(
             for c in cols
         ]
     )
-    target_keys = target.select(*keys).distinct()
     inserts = source.where(F.coalesce(insert_if, F.lit(False))).select(*cols)
-    new_rows = inserts.join(target_keys, list(keys), "left_anti")
+    # An insert is blocked only by a target key it names.  Those keys are found with a semi join
+    # whose small side is the change set, so the target's keys are never all shuffled.
+    insert_keys = inserts.select(*keys).distinct()
+    matched_keys = target.select(*keys).join(insert_keys, list(keys), "left_semi").distinct()
+    new_rows = inserts.join(matched_keys, list(keys), "left_anti")
     return updated.unionByName(new_rows)
 
 
@@ -138,30 +143,36 @@ def diff_snapshots(before: DataFrame, after: DataFrame, keys: Sequence[str], val
 
 
 def change_history(versions: Sequence[tuple[int, str, DataFrame]], keys: Sequence[str]) -> DataFrame:
-    """Per version: operation, row count and keys inserted, updated and removed against the previous one."""
+    """Per version: operation, row count and keys inserted, updated and removed against the previous one.
+
+    Each version is one aggregation over its per-key comparison with the
+    previous version (the first over its own keys), so no join is needed.
+    """
     rows = []
     previous = None
     for version, operation, df in versions:
         if previous is None:
-            stats = df.select(*keys).distinct().agg(
-                F.count(F.lit(1)).alias("keys_inserted")
-            ).select(F.col("keys_inserted"), F.lit(0).cast("bigint").alias("keys_updated"),
-                     F.lit(0).cast("bigint").alias("keys_removed"))
+            stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
+                F.sum("_n").alias("row_count"),
+                F.count(F.lit(1)).alias("keys_inserted"),
+                F.lit(0).alias("keys_updated"),
+                F.lit(0).alias("keys_removed"),
+            )
         else:
             changes = key_changes(previous, df, keys)
             stats = changes.agg(
+                F.sum("new_rows").alias("row_count"),
                 F.count(F.when((F.col("old_rows") == 0) & (F.col("new_rows") > 0), 1)).alias("keys_inserted"),
                 F.count(F.when((F.col("old_rows") > 0) & (F.col("new_rows") > 0) & F.col("changed"), 1)).alias(
                     "keys_updated"
                 ),
                 F.count(F.when((F.col("old_rows") > 0) & (F.col("new_rows") == 0), 1)).alias("keys_removed"),
             )
-        count = df.agg(F.count(F.lit(1)).alias("row_count"))
         rows.append(
-            count.crossJoin(stats).select(
+            stats.select(
                 F.lit(version).cast("int").alias("version"),
                 F.lit(operation).alias("operation"),
-                "row_count",
+                F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
                 F.col("keys_inserted").cast("bigint"),
                 F.col("keys_updated").cast("bigint"),
                 F.col("keys_removed").cast("bigint"),

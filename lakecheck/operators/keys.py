@@ -61,6 +61,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (an ungrouped aggregate) to every row of ``df``.
+
+    The one-row side is broadcast and joined on a constant key, so each task
+    reads it once and no pairs beyond one per row are formed.
+    """
+    key = "_scalar_key"
+    right = F.broadcast(one_row.limit(1).withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(right, key, "inner").drop(key)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 

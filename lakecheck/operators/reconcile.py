@@ -39,23 +39,27 @@ def totals(df: DataFrame, amount: str) -> DataFrame:
 def reconcile_totals(left: DataFrame, right: DataFrame, amount: str, left_name: str, right_name: str) -> DataFrame:
     """Row counts and grand totals of two tables side by side with their differences.
 
-    Each side is one ungrouped aggregation; the two one-row results are
-    joined, so nothing of table size is shuffled.
+    Both tables are tagged and aggregated in one pass with conditional sums,
+    so nothing of table size is shuffled and no join is needed.
     """
-    lt = totals(left, amount).select(F.col("rows").alias(f"{left_name}_rows"), F.col("total").alias(f"{left_name}_total"))
-    rt = totals(right, amount).select(
-        F.col("rows").alias(f"{right_name}_rows"), F.col("total").alias(f"{right_name}_total")
+    tagged = left.select(F.lit(True).alias("_left"), F.col(amount).alias("_amount")).unionByName(
+        right.select(F.lit(False).alias("_left"), F.col(amount).alias("_amount"))
+    )
+    lrows, rrows = f"{left_name}_rows", f"{right_name}_rows"
+    ltotal, rtotal = f"{left_name}_total", f"{right_name}_total"
+    both = tagged.agg(
+        F.count(F.when(F.col("_left"), 1)).alias(lrows),
+        F.count(F.when(~F.col("_left"), 1)).alias(rrows),
+        F.sum(F.when(F.col("_left"), F.col("_amount"))).cast(MONEY_TYPE).alias(ltotal),
+        F.sum(F.when(~F.col("_left"), F.col("_amount"))).cast(MONEY_TYPE).alias(rtotal),
     )
-    both = lt.crossJoin(rt)
     return both.select(
-        f"{left_name}_rows",
-        f"{right_name}_rows",
-        (F.col(f"{left_name}_rows") - F.col(f"{right_name}_rows")).alias("row_difference"),
-        f"{left_name}_total",
-        f"{right_name}_total",
-        (F.coalesce(F.col(f"{left_name}_total"), F.lit(0)) - F.coalesce(F.col(f"{right_name}_total"), F.lit(0)))
-        .cast(MONEY_TYPE)
-        .alias("total_difference"),
+        lrows,
+        rrows,
+        (F.col(lrows) - F.col(rrows)).alias("row_difference"),
+        ltotal,
+        rtotal,
+        (F.coalesce(F.col(ltotal), F.lit(0)) - F.coalesce(F.col(rtotal), F.lit(0))).cast(MONEY_TYPE).alias("total_difference"),
     )
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators.keys import first_per_key
+from lakecheck.operators.keys import attach_scalars, first_per_key
 from lakecheck.operators.routing import Rule, classify, flag_keys, lookup, outside_domain
 from lakecheck.plans import retail
 from lakecheck.plans.layered import (
@@ -236,7 +236,7 @@ def arrival_labels(std_batches: DataFrame, loaded_silver: DataFrame) -> DataFram
     one-row aggregate, joined to every row by broadcast.
     """
     latest = loaded_silver.agg(F.max("order_date").alias("_latest_loaded"))
-    flagged = _flag_keys(std_batches, loaded_silver, "_replay").crossJoin(F.broadcast(latest))
+    flagged = attach_scalars(_flag_keys(std_batches, loaded_silver, "_replay"), latest)
     label = (
         F.when(F.col("_replay"), F.lit("replay"))
         .when(F.col("order_date").isNull(), F.lit("undated"))
@@ -360,12 +360,14 @@ def routing_balance(full_lines: DataFrame, full_input: DataFrame, batch_routed:
     The full load's input is counted on the feed itself and its outcomes on
     the routed lines, so a row lost or doubled by routing shows as imbalance.
     """
-    full_in = full_input.agg(F.count(F.lit(1)).alias("input_rows"))
-    full_out = full_lines.agg(
+    tagged = full_input.select(
+        F.lit(1).alias("_input"), F.lit(0).alias("_accepted"), F.lit(0).alias("_rejected")
+    ).unionByName(full_lines.select(F.lit(0).alias("_input"), "_accepted", "_rejected"))
+    full = tagged.agg(
+        F.sum("_input").cast("bigint").alias("input_rows"),
         F.sum("_accepted").cast("bigint").alias("accepted_rows"),
         F.sum("_rejected").cast("bigint").alias("rejected_rows"),
-    )
-    full = full_in.crossJoin(full_out).select(F.lit("full_load").alias("stage"), "*")
+    ).select(F.lit("full_load").alias("stage"), "*")
     batch = batch_routed.groupBy(F.col("batch_id").cast("string").alias("stage")).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count(F.when(F.col("rejection_reason").isNull(), 1)).cast("bigint").alias("accepted_rows"),

@@ -165,6 +165,16 @@ def checkpoint_gate(row_counts: DataFrame, min_rows: int = 1) -> DataFrame:
     )
 
 
+def _ratio(numerator: DataFrame, denominator: DataFrame, name: str) -> DataFrame:
+    """One (metric_name, value) row: numerator rows / denominator rows, from one pass over both."""
+    tagged = numerator.select(F.lit(1).alias("_num"), F.lit(0).alias("_den")).unionByName(
+        denominator.select(F.lit(0).alias("_num"), F.lit(1).alias("_den"))
+    )
+    return tagged.agg(
+        F.try_divide(F.sum("_num").cast("double"), F.sum("_den").cast("double")).alias("value")
+    ).select(F.lit(name).alias("metric_name"), "value")
+
+
 def run_metrics(
     silver: DataFrame,
     rejections: DataFrame,
@@ -174,26 +184,29 @@ def run_metrics(
     group_reconciliation: DataFrame,
 ) -> DataFrame:
     """The run's aggregate metrics as (metric_name, value) rows; each input is aggregated once."""
-    s = silver.agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("t"))
-    r = rejections.agg(F.count(F.lit(1)).alias("rej"))
-    f = order_feed.agg(F.count(F.lit(1)).alias("feed"))
-    a = arrivals.agg(F.count(F.when(F.col("arrival_label") == "late", 1)).alias("late"))
-    b = batch_rows.agg(F.count(F.lit(1)).alias("batch"))
-    g = group_reconciliation.agg(
-        F.count(F.when(F.col("lake_count").isNull() | F.col("warehouse_count").isNull(), 1)).alias("unmatched")
-    )
-    one = s.crossJoin(r).crossJoin(f).crossJoin(a).crossJoin(b).crossJoin(g)
-    values = {
-        "order_count": F.col("n").cast("double"),
-        "total_sales": F.col("t").cast(MONEY_TYPE).cast("double"),
-        "average_order_value": safe_ratio(F.col("t"), F.col("n")).cast("double"),
-        "rejection_rate": F.try_divide(F.col("rej").cast("double"), F.col("feed").cast("double")),
-        "late_row_rate": F.try_divide(F.col("late").cast("double"), F.col("batch").cast("double")),
-        "unmatched_group_count": F.col("unmatched").cast("double"),
-    }
+    sales = silver.agg(F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("t")).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("order_count").alias("metric_name"), F.col("n").cast("double").alias("value")),
+                F.struct(F.lit("total_sales").alias("metric_name"),
+                         F.col("t").cast(MONEY_TYPE).cast("double").alias("value")),
+                F.struct(F.lit("average_order_value").alias("metric_name"),
+                         safe_ratio(F.col("t"), F.col("n")).cast("double").alias("value")),
+            )
+        ).alias("m")
+    ).select("m.metric_name", "m.value")
+    late = arrivals.where(F.col("arrival_label") == "late")
+    unmatched = group_reconciliation.agg(
+        F.count(F.when(F.col("lake_count").isNull() | F.col("warehouse_count").isNull(), 1)).cast("double").alias("value")
+    ).select(F.lit("unmatched_group_count").alias("metric_name"), "value")
     return reduce(
         DataFrame.unionByName,
-        [one.select(F.lit(k).alias("metric_name"), v.alias("value")) for k, v in values.items()],
+        [
+            sales,
+            _ratio(rejections, order_feed, "rejection_rate"),
+            _ratio(late, batch_rows, "late_row_rate"),
+            unmatched,
+        ],
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecheck.functions import MONEY_TYPE
-from lakecheck.operators.keys import first_per_key
+from lakecheck.operators.keys import attach_scalars, first_per_key
 from lakecheck.plans import retail
 from lakecheck.plans.incremental import (
     BATCH_PRELUDE,
@@ -179,11 +179,7 @@ def survivor_deltas(spark: SparkSession, state: OrderStreamState, changed: DataF
     high = _previous_high_mark(spark, state, epoch_id)
     if high is None:
         return added
-    early = (
-        changed.crossJoin(F.broadcast(high))
-        .where(_arrival_struct() < F.col("high"))
-        .select("order_id")
-    )
+    early = attach_scalars(changed, high).where(_arrival_struct() < F.col("high")).select("order_id")
     if not early.limit(1).count():
         return added
     history = spark.read.parquet(state.path("silver_changes")).where(F.col("epoch") < epoch_id).drop("epoch")
@@ -205,11 +201,10 @@ def _previous_high_mark(spark: SparkSession, state: OrderStreamState, epoch_id:
 
 
 def _write_high_mark(state: OrderStreamState, changed: DataFrame, epoch_id: int, previous: DataFrame | None) -> None:
-    high = changed.agg(F.max(_arrival_struct()).alias("high"))
+    high = changed.select(_arrival_struct().alias("high"))
     if previous is not None:
-        high = high.crossJoin(previous.withColumnRenamed("high", "_prev")).select(
-            F.greatest(F.col("high"), F.col("_prev")).alias("high")
-        )
+        high = high.unionByName(previous)
+    high = high.agg(F.max("high").alias("high"))
     high.write.mode("overwrite").parquet(f"{state.path('arrival_high')}/epoch={epoch_id}")
 
 
