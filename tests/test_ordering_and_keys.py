@@ -83,3 +83,24 @@ def test_graph_walks_agree_on_small_and_large_paths(spark, monkeypatch):
     assert small_reach == big_reach
     assert ("p", "a", "d", 2) in small_reach and ("p", "x", "d", 1) in small_reach
     assert small_paths == big_paths == [("p", ("a", "b", "d")), ("p", ("a", "c", "d")), ("p", ("x", "d")), ("q", ("s",))]
+
+
+def test_empty_input(spark):
+    empty = spark.createDataFrame([], "k string, v int, id int")
+    assert rank_within_groups(empty, ["k"], [F.col("v"), F.col("id")], "rank").count() == 0
+    assert next_in_group(empty, ["k"], [F.col("v")], "id", ["v"]).count() == 0
+    assert first_per_key(empty, ["k"], [F.col("v")]).count() == 0
+
+
+def test_routing_does_not_depend_on_shuffle_partitions(spark, tiny_dir):
+    from lakecheck.plans import layered as L
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(L.silver_rejections_job(spark, tiny_dir).collect(), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(L.silver_rejections_job(spark, tiny_dir).collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
