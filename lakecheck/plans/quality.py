@@ -357,6 +357,29 @@ def customer_attribute_drift_job(spark: SparkSession, data_dir: str) -> DataFram
     return customer_attribute_drift(read_customer_feed(spark, data_dir))
 
 
+def product_attribute_drift(product_feed: DataFrame) -> DataFrame:
+    """Products whose landed rows disagree: versions, first and last price, category and active flag."""
+    typed = product_feed.select(
+        trim_spaces("product_id").alias("product_id"),
+        parse_money("standard_price").alias("standard_price"),
+        trim_spaces("category").alias("category"),
+        trim_spaces("is_active").alias("is_active"),
+        "source_file",
+        "line_number",
+    )
+    return attribute_drift(
+        typed,
+        "product_id",
+        ["standard_price", "category", "is_active"],
+        [F.col("source_file"), F.col("line_number")],
+    )
+
+
+def product_attribute_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resent products changed price, category or active flag between their first and last landing."""
+    return product_attribute_drift(read_product_feed(spark, data_dir))
+
+
 def contract_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contract violations, quarantine them, and write only the typed tables without any."""
     store = TableStore.for_job(spark, "contract_violations")
@@ -703,3 +726,30 @@ SELECT b.metric_name, m.value, b.lower_bound, b.upper_bound,
                 AND (b.upper_bound IS NULL OR m.value <= b.upper_bound::DOUBLE), false) AS passed
 FROM metric_bounds b LEFT JOIN metrics m USING (metric_name)"""
 )
+
+PRODUCT_ATTRIBUTE_DRIFT_SQL = (
+    """
+WITH t AS (
+  SELECT DISTINCT trim(product_id, ' ') AS product_id, """
+    + _MONEY.format(c="standard_price")
+    + """ AS standard_price,
+         trim(category, ' ') AS category, trim(is_active, ' ') AS is_active, source_file, line_number
+  FROM product_feed
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY source_file, line_number) AS up,
+            row_number() OVER (PARTITION BY product_id ORDER BY source_file DESC, line_number DESC) AS down,
+            count(*) OVER (PARTITION BY product_id) AS versions
+  FROM t
+)
+SELECT f.product_id, f.versions::BIGINT AS versions,
+       f.standard_price AS first_standard_price, l.standard_price AS last_standard_price,
+       f.category AS first_category, l.category AS last_category,
+       f.is_active AS first_is_active, l.is_active AS last_is_active,
+       list_filter([CASE WHEN f.standard_price IS DISTINCT FROM l.standard_price THEN 'standard_price' END,
+                    CASE WHEN f.category IS DISTINCT FROM l.category THEN 'category' END,
+                    CASE WHEN f.is_active IS DISTINCT FROM l.is_active THEN 'is_active' END],
+                   lambda x: x IS NOT NULL) AS changed_attributes
+FROM r f JOIN r l ON f.product_id = l.product_id AND f.up = 1 AND l.down = 1
+WHERE f.versions > 1"""
+)

@@ -31,6 +31,7 @@ CASES = [
     (Q.check_references_job, Q.ORPHAN_KEYS_SQL),
     (Q.checkpoint_gate_job, Q.CHECKPOINT_GATE_SQL),
     (Q.customer_attribute_drift_job, Q.CUSTOMER_ATTRIBUTE_DRIFT_SQL),
+    (Q.product_attribute_drift_job, Q.PRODUCT_ATTRIBUTE_DRIFT_SQL),
     (Q.contract_violations_job, Q.CONTRACT_VIOLATIONS_SQL),
     (Q.check_schema_job, Q.SCHEMA_CHECK_SQL),
     (Q.threshold_gate_job, Q.THRESHOLD_GATE_SQL),
