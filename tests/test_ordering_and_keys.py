@@ -27,9 +27,11 @@ def test_global_index_is_consecutive(spark):
 
 def test_rank_equals_row_number(spark):
     df = _skewed(spark)
-    ours = rank_within_groups(df, ["k"], [F.col("v"), F.col("id")], "rank")
     window = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
-    assert sorted(ours.collect(), key=repr) == sorted(window.collect(), key=repr)
+    want = sorted(window.collect(), key=repr)
+    for threshold in (100, 10, 10_000_000):  # hot key alone, every key, no key through the global order
+        ours = rank_within_groups(df, ["k"], [F.col("v"), F.col("id")], "rank", hot_key_rows=threshold)
+        assert sorted(ours.collect(), key=repr) == want
 
 
 def test_next_equals_lead(spark):
@@ -53,8 +55,8 @@ def test_first_per_key_equals_rank_one(spark):
 
 def test_results_do_not_depend_on_partitioning(spark):
     df = _skewed(spark)
-    one = rank_within_groups(df.coalesce(1), ["k"], [F.col("v"), F.col("id")], "rank")
-    many = rank_within_groups(df.repartition(13), ["k"], [F.col("v"), F.col("id")], "rank")
+    one = rank_within_groups(df.coalesce(1), ["k"], [F.col("v"), F.col("id")], "rank", hot_key_rows=100)
+    many = rank_within_groups(df.repartition(13), ["k"], [F.col("v"), F.col("id")], "rank", hot_key_rows=100)
     assert sorted(one.collect(), key=repr) == sorted(many.collect(), key=repr)
 
 
