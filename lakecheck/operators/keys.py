@@ -72,6 +72,19 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(right, key, "inner").drop(key)
 
 
+def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Attach a per-key aggregate (one row per key, NULL as one key) to every row of ``rows``.
+
+    Rows with a non-NULL key use a plain equi-join on ``key``, which the
+    aggregate's own hash partitioning already satisfies; rows with a NULL key,
+    which may be a very large group, get the single NULL-key row by broadcast,
+    so that group is never gathered into one task.
+    """
+    known = rows.where(F.col(key).isNotNull()).join(per_key.where(F.col(key).isNotNull()), key, "inner")
+    unknown = attach_scalars(rows.where(F.col(key).isNull()), per_key.where(F.col(key).isNull()).drop(key))
+    return known.unionByName(unknown.select(*known.columns))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 

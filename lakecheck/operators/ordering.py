@@ -99,7 +99,8 @@ def _rank_through_global_order(
 ) -> DataFrame:
     key_order = [c for k in keys for c in (F.col(k).isNotNull(), F.col(k))]
     indexed = with_global_index(df, [*key_order, *order], "_pos")
-    firsts = indexed.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    # one row per hot key, and there are at most rows / hot_key_rows of them: broadcast
+    firsts = F.broadcast(indexed.groupBy(*keys).agg(F.min("_pos").alias("_first")))
     joined = join_null_safe(indexed, firsts, list(keys), "inner")
     return joined.select(
         *df.columns, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(rank_col)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions import MONEY_TYPE, flag_to_boolean, parse_int, parse_money, strict_date, trim_spaces
-from lakecheck.operators.keys import first_per_key, join_null_safe, nulls_first, repeat_rows
+from lakecheck.operators.keys import first_per_key, join_key_aggregate, nulls_first, repeat_rows
 from lakecheck.operators.ordering import rank_within_groups
 from lakecheck.operators.routing import Rule, classify, lookup, outside_domain
 from lakecheck.plans import retail
@@ -147,7 +147,7 @@ def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataF
         F.col("line_number").alias("_line"),
     ]
     firsts = lines.groupBy("order_id").agg(F.min(F.struct(*order_fields)).alias("_first"))
-    keyed = join_null_safe(lines, firsts, ["order_id"], "inner").withColumn(
+    keyed = join_key_aggregate(lines, firsts, "order_id").withColumn(
         "_original", F.struct(*order_fields) == F.col("_first")
     )
     looked = lookup(keyed, customers, "customer_id", "customer_id", ["region"], "_known_customer")
