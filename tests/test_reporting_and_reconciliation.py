@@ -78,3 +78,14 @@ def test_completeness_counts_every_row(spark, sf_dir):
     rows = Q.check_completeness_job(spark, sf_dir).collect()
     feed = {r.column_name: r for r in rows if r.table_name == "order_feed"}
     assert feed["order_id"].row_count == spark.read.parquet(f"{sf_dir}/order_feed.parquet").count()
+
+
+def test_gated_run_stops_exactly_when_a_gate_fails(spark, tiny_dir):
+    failing = [r.metric_name for r in Q.threshold_gate_job(spark, tiny_dir).where("NOT passed").collect()]
+    failing += [r.table_name for r in Q.checkpoint_gate_job(spark, tiny_dir).where("NOT passed").collect()]
+    if failing:
+        with pytest.raises(GateFailed) as stopped:
+            Q.gated_run(spark, tiny_dir)
+        assert all(name in str(stopped.value) for name in failing)
+    else:
+        assert Q.gated_run(spark, tiny_dir).where("status = 'Fail'").count() == 0
