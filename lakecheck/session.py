@@ -20,6 +20,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes, to pass with ``--conf`` at submit time.
+# Shuffle partitions start high (about the largest shuffle in bytes divided by 128 MB) and adaptive
+# execution coalesces them to the advisory size, so every reduce task fits in executor memory;
+# scans are split into 256 MB pieces; a partition counts as skewed from 512 MB and is split.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "lakecheck", conf: dict | None = None) -> SparkSession:
     """Create a session with :data:`RECOMMENDED_CONF`, for local runs and tests.
 
