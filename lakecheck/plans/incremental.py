@@ -62,7 +62,7 @@ def batch_order() -> list[Column]:
     return [F.col("arrived_at"), F.col("batch_id"), F.col("source_file"), F.col("line_number")]
 
 
-def _checks(df: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _batch_checks(df: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     looked = lookup(df, customers, "customer_id", "customer_id", ["region"], "_known_customer")
     looked = lookup(looked, products, "product_id", "product_id", [], "_known_product")
     return looked.withColumns(
@@ -96,7 +96,7 @@ def route_batches_rerun_safe(
     std_batches: DataFrame, customers: DataFrame, products: DataFrame, loaded_keys: DataFrame
 ) -> DataFrame:
     """Route every batch row; a replay is a key found in ``loaded_keys`` (the full-load feed keys)."""
-    checked = _flag_keys(_checks(std_batches, customers, products), loaded_keys, "_loaded")
+    checked = _flag_keys(_batch_checks(std_batches, customers, products), loaded_keys, "_loaded")
     return classify(checked, _reason(F.col("_loaded"))).select(*ROUTED_BATCH_COLUMNS)
 
 
@@ -107,7 +107,7 @@ def route_batches_append(
 
     ``silver_state`` holds the silver orders before the first batch.
     """
-    checked = _flag_keys(_checks(std_batches, customers, products), silver_state, "_in_state")
+    checked = _flag_keys(_batch_checks(std_batches, customers, products), silver_state, "_in_state")
     batch_pos = F.struct(F.col("arrived_at"), F.col("batch_id"))
     would_accept = (
         ~F.col("_bad_customer") & ~F.col("_bad_product") & ~F.col("_bad_status") & ~F.col("_in_state")
