@@ -106,3 +106,16 @@ def test_routing_does_not_depend_on_shuffle_partitions(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_join_helpers_keep_the_null_key_group(spark):
+    from lakecheck.operators.keys import attach_scalars, join_key_aggregate
+
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4), ("b", 5)], "k string, v int")
+    per_key = rows.groupBy("k").agg(F.min("v").alias("first"))
+    got = sorted((r.k, r.v, r.first) for r in join_key_aggregate(rows, per_key, "k").collect()
+                 if r.k is not None) + sorted((r.v, r.first) for r in join_key_aggregate(rows, per_key, "k").collect()
+                                              if r.k is None)
+    assert got == [("a", 1, 1), ("a", 2, 1), ("b", 5, 5), (3, 3), (4, 3)]
+    total = rows.agg(F.sum("v").alias("total"))
+    assert [r.total for r in attach_scalars(rows, total).collect()] == [15] * 5
