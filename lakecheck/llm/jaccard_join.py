@@ -99,7 +99,8 @@ def _name_sets(width: int):
             found = [(np.diff(bounds), set_names(values, bounds)) for _, values, bounds in _sets(batch.column(1), width)]
             if found:
                 sizes, names = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.record_batch([batch.column(0), pa.array(sizes), signed(names)], ["doc_id", "n_shingles", "set_name"])
+                yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), signed(names)],
+                                      ["doc_id", "row_key", "n_shingles", "set_name"])
 
     return run
 
@@ -183,16 +184,17 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent`` %.
 
     Returns one row per row of ``docs``: doc_id, n_shingles (size of the set), component_id (the smallest doc_id
-    of its group of linked documents) and set_group (a name of the group, also where doc_ids are NULL).  A text with fewer than
+    of its group of linked documents), row_key (xxhash64 of doc_id and text, which tells apart rows that repeat a
+    doc_id) and stays (whether the row is its group's first one, or linked with nothing).  A text with fewer than
     ``width`` words has its whole word sequence as its only shingle.  A NULL text or one without words has no
-    shingle, is linked with nothing, and has its own doc_id as component_id and NULL as set_group.  Rows that
+    shingle, is linked with nothing, and has its own doc_id as component_id.  Rows that
     repeat a doc_id are linked by their own texts.  NULL doc_ids are kept; a group that has no other gets a
     NULL component_id.  Shingles are 52-bit hashes and sets are named by 64-bit hashes, so unrelated
     documents are linked by accident in fewer than one of a billion billion pairs.  Other columns are not read.
     """
     checkpoint_dir(docs.sparkSession)
-    named = docs.select("doc_id", "text").mapInArrow(_name_sets(width), "doc_id long, n_shingles long, set_name long")
-    named = named.checkpoint()
+    named = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(
+        _name_sets(width), "doc_id long, row_key long, n_shingles long, set_name long").checkpoint()
 
     signed_sets = docs.select("text").mapInArrow(_sign_sets(width, percent), "signature long, set_name long")
     before = F.expr("lag(set_name) over (partition by signature order by set_name)")
@@ -216,13 +218,27 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     rows = named.join(groups, "set_name", "left").withColumn(
         "set_group", F.when(F.col("n_shingles") > 0, F.coalesce("set_group", "set_name")))
-    smallest = rows.where("set_group is not null").groupBy("set_group").agg(F.min("doc_id").alias("smallest"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    smallest = rows.where("set_group is not null").groupBy("set_group").agg(F.min(order).alias("smallest"))
+    alone = F.col("set_group").isNull()
     return rows.join(smallest, "set_group", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("set_group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
-        "set_group")
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("smallest.doc_id")).alias("component_id"),
+        "row_key", (alone | (F.col("row_key") == F.col("smallest.row_key"))).alias("stays"))
+
+
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near copies: the row with the smallest doc_id of each group of linked documents stays.
+
+    Documents without words all stay.  Of repeated rows one stays.
+    """
+    dropped = jaccard_components(docs, width, percent).where("not stays").select("row_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    number = F.expr("row_number() over (partition by row_key order by row_key)")
+    kept = rows.join(dropped, "row_key", "left_anti").withColumn("number", number)
+    return kept.where(r"number = 1 or row.text is null or not row.text rlike '[^ \t-\r]'").select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
-    return jaccard_components(spark.read.parquet(f"{data_dir}/documents.parquet"), width=3, percent=90)
+    return jaccard_components(spark.read.parquet(f"{data_dir}/documents.parquet"), width=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id")
