@@ -3,9 +3,12 @@
 Candidates come from PartEnum signatures.  Set sizes are cut into bands so that two similar sets fall
 into the same or neighbouring bands.  Two similar sets of a band differ in at most ``d`` shingles, so when
 the space of shingles is cut into more than ``d`` parts, some part holds exactly the same shingles in
-both.  One signature per part therefore finds every similar pair.  Sets that share a signature, directly or
-through others, form a candidate group.  Groups are compared exactly, in blocks of bounded size, so a
-very large group is spread over many tasks and no list of all its pairs is ever made.
+both.  One signature per part therefore finds every similar pair.
+
+Sets that share a signature are first compared by short sketches, which never rule out a similar pair.  Sets
+that pass, directly or through others, form a candidate group, whose shingles are then compared exactly.  Both
+steps work on blocks of bounded size, so a very common signature or a very large group is spread over many tasks
+and no list of all its pairs is ever made.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from lakecheck.session import checkpoint_dir
 
 #: Sets compared with each other in one task, from each of two blocks.
 BLOCK_SETS = 512
+SKETCH_BITS = 1024
 _COLUMNS = 4096
 
 
@@ -88,6 +92,17 @@ def part_signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tup
     return np.concatenate(owners), np.concatenate(signatures)
 
 
+def parity_sketches(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Per set, whether an odd number of shingles falls on each bit.
+
+    One shingle more or less turns one bit, so two sets' sketches differ in no more bits than the sets do in shingles.
+    """
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = owner * SKETCH_BITS + (values & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    odd = np.bincount(place, minlength=(len(bounds) - 1) * SKETCH_BITS) & 1
+    return [x.tobytes() for x in np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)]
+
+
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for block in text_blocks(column):
         yield (block.first, *distinct_shingles(find_words(block), width))
@@ -96,11 +111,12 @@ def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.nd
 def _name_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.diff(bounds), set_names(values, bounds)) for _, values, bounds in _sets(batch.column(1), width)]
-            if found:
-                sizes, names = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes), signed(names)],
-                                      ["doc_id", "row_key", "n_shingles", "set_name"])
+            for first, values, bounds in _sets(batch.column(1), width):
+                rows = batch.slice(first, len(bounds) - 1)
+                yield pa.record_batch(
+                    [rows.column(0), rows.column(2), pa.array(np.diff(bounds)), signed(set_names(values, bounds)),
+                     pa.array(parity_sketches(values, bounds), pa.binary())],
+                    ["doc_id", "row_key", "n_shingles", "set_name", "sketch"])
 
     return run
 
@@ -129,6 +145,59 @@ def _list_sets(width: int):
     return run
 
 
+def _smallest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``count`` items, the smallest one that the links lead to."""
+    reach = np.arange(count)
+    while True:
+        lower = reach.copy()
+        np.minimum.at(lower, first, reach[second])
+        np.minimum.at(lower, second, reach[first])
+        lower = lower[lower]
+        if (lower == reach).all():
+            return reach
+        reach = lower
+
+
+def _compare_sketches(percent: int):
+    """Link the sets of each signature's block whose sizes and sketches allow them to be similar."""
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        names, sizes = table.column("set_name").to_numpy(), table.column("n_shingles").to_numpy()
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(names), -1)
+        group = table.column("group").to_numpy()
+        firsts, seconds = [], []
+        step, low = 1, np.flatnonzero(group[1:] == group[:-1])
+        while len(low):
+            a, b = low, low + step
+            total = sizes[a] + sizes[b]
+            near = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+            a, b, total = a[near], b[near], total[near]
+            differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * total
+            firsts.append(a[near])
+            seconds.append(b[near])
+            step += 1
+            low = low[low + step < len(group)]
+            low = low[group[low + step] == group[low]]
+        reach = _smallest_reachable(len(names), *(np.concatenate(x or [np.zeros(0, np.int64)]) for x in (firsts, seconds)))
+        linked = np.flatnonzero(names != names[reach])
+        return pa.record_batch([pa.array(names[linked]), pa.array(names[reach[linked]])], ["first", "second"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # rows of the last group, which may go on in the next batch
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]).combine_chunks() if held is not None else table
+            group = table.column("group").to_numpy()
+            done = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            yield links(table.slice(0, done))
+            held = table.slice(done)
+        if held is not None:
+            yield links(held)
+
+    return run
+
+
 def similar_sets(sets: list[np.ndarray], split: int, percent: int) -> np.ndarray:
     """Which of the sets before ``split`` are similar to which from ``split`` on (all with all when it is 0)."""
     sizes = np.array([len(x) for x in sets])
@@ -165,21 +234,20 @@ def _compare_block(percent: int):
             whole = np.zeros((len(sets), len(sets)), bool)
             whole[:split, split:] = alike
             alike = whole | whole.T
-        np.fill_diagonal(alike, True)
         # Enough links to join all connected sets: each to the smallest set it can reach.
-        reach = np.arange(len(sets))
-        while True:
-            lower = np.where(alike, reach[None, :], len(sets)).min(axis=1)
-            lower = np.minimum(lower, lower[lower])
-            if (lower == reach).all():
-                break
-            reach = lower
+        reach = _smallest_reachable(len(sets), *np.nonzero(alike))
         linked = np.flatnonzero(reach != np.arange(len(sets)))
         return pa.table({"first": names[linked], "second": names[reach[linked]]})
 
     return run
 
 
+def _pair_blocks(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every pair (low, high) of blocks that its own block belongs to."""
+    rows = rows.withColumn("other_block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    return rows.withColumn("low", F.least("own_block", "other_block")).withColumn("high", F.greatest("own_block", "other_block"))
+
+
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent`` %.
 
@@ -194,12 +262,21 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     checkpoint_dir(docs.sparkSession)
     named = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(
-        _name_sets(width), "doc_id long, row_key long, n_shingles long, set_name long").checkpoint()
+        _name_sets(width), "doc_id long, row_key long, n_shingles long, set_name long, sketch binary").checkpoint()
 
     signed_sets = docs.select("text").mapInArrow(_sign_sets(width, percent), "signature long, set_name long")
-    before = F.expr("lag(set_name) over (partition by signature order by set_name)")
-    chains = signed_sets.select("set_name", before.alias("other")).where("other <> set_name").distinct()
-    candidates = connected_components(chains, "set_name", "other")
+    others = "{}(set_name) over (partition by signature order by set_name)"
+    shared = signed_sets.select("*", F.expr(others.format("lag")).alias("before"), F.expr(others.format("lead")).alias("after"))
+    shared = shared.where("before <> set_name or after <> set_name").select("signature", "set_name").distinct()
+    own_block = F.expr(f"cast((row_number() over (partition by signature order by set_name) - 1) / {BLOCK_SETS} as int)")
+    shared = shared.withColumn("own_block", own_block)
+    shared = shared.withColumn("blocks", F.expr("max(own_block) over (partition by signature) + 1L"))
+    sketches = named.select("set_name", "n_shingles", "sketch").dropDuplicates(["set_name"])
+    shared = _pair_blocks(shared).join(sketches, "set_name")
+    shared = shared.select(F.xxhash64("signature", "low", "high").alias("group"), "set_name", "n_shingles", "sketch")
+    possible = shared.repartition("group").sortWithinPartitions("group").mapInArrow(
+        _compare_sketches(percent), "first long, second long")
+    candidates = connected_components(possible, "first", "second")
 
     chosen = named.join(candidates, named.set_name == candidates.node, "left_semi")
     chosen = chosen.groupBy("set_name").agg(F.min("doc_id").alias("chosen_id")).select("chosen_id").distinct()
@@ -209,14 +286,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     own = F.expr("pmod(xxhash64(set_name), blocks)")
-    spread = listed.join(sizes, "component").withColumn("own_block", own)
-    spread = spread.withColumn("other_block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    spread = spread.select("component", F.least("own_block", "other_block").alias("low"),
-                           F.greatest("own_block", "other_block").alias("high"), "own_block", "set_name", "shingles")
+    spread = _pair_blocks(listed.join(sizes, "component").withColumn("own_block", own))
+    spread = spread.select("component", "low", "high", "own_block", "set_name", "shingles")
     links = spread.groupBy("component", "low", "high").applyInArrow(_compare_block(percent), "first long, second long")
     groups = connected_components(links, "first", "second").toDF("set_name", "set_group")
 
-    rows = named.join(groups, "set_name", "left").withColumn(
+    rows = named.drop("sketch").join(groups, "set_name", "left").withColumn(
         "set_group", F.when(F.col("n_shingles") > 0, F.coalesce("set_group", "set_name")))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     smallest = rows.where("set_group is not null").groupBy("set_group").agg(F.min(order).alias("smallest"))
