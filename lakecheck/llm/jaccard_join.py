@@ -271,9 +271,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     own_block = F.expr(f"cast((row_number() over (partition by signature order by set_name) - 1) / {BLOCK_SETS} as int)")
     shared = shared.withColumn("own_block", own_block)
     shared = shared.withColumn("blocks", F.expr("max(own_block) over (partition by signature) + 1L"))
+    # Near copies share many signatures; signatures with the same sets are compared once.
+    members = F.expr("bit_xor(xxhash64(set_name)) over (partition by signature)")
+    shared = shared.select(members.alias("members"), "set_name", "own_block", "blocks").distinct()
     sketches = named.select("set_name", "n_shingles", "sketch").dropDuplicates(["set_name"])
     shared = _pair_blocks(shared).join(sketches, "set_name")
-    shared = shared.select(F.xxhash64("signature", "low", "high").alias("group"), "set_name", "n_shingles", "sketch")
+    shared = shared.select(F.xxhash64("members", "low", "high").alias("group"), "set_name", "n_shingles", "sketch")
     possible = shared.repartition("group").sortWithinPartitions("group").mapInArrow(
         _compare_sketches(percent), "first long, second long")
     candidates = connected_components(possible, "first", "second")
