@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.llm.joins import checked_broadcast
 from lakecheck.session import checkpoint_dir
 
 #: Places that each mask keeps, of a run of SPAN words.
@@ -21,8 +22,6 @@ LEAST_WORDS = 8
 #: A leak covers this share of the benchmark text, or this many words of a long one.
 LEAST_SHARE = 0.5
 ENOUGH_WORDS = 25
-#: A benchmark with at most this many seeds (24 bytes each) is sent to all executors; a larger one is shuffled.
-BROADCAST_SEEDS = 2_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -68,9 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
     items = items.distinct().checkpoint()
     seeds = _with_seeds(items.withColumnRenamed("item", "words"), "item_at")
-    seeds = seeds.select("seed", "item_id", "item_at", F.size("words").alias("item_words")).distinct().checkpoint()
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
+    seeds = checked_broadcast(seeds.select("seed", "item_id", "item_at", F.size("words").alias("item_words")).distinct())
 
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), word_hashes(F.col("text")).alias("words"))
     shift = F.col("doc_at") - F.col("item_at")
@@ -92,7 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a benchmark passage."""
-    leaks = find_leaks(docs, benchmark).select(F.col("row_key").alias("leak_key")).distinct()
+    leaks = checked_broadcast(find_leaks(docs, benchmark).select(F.col("row_key").alias("leak_key")).distinct())
     return docs.join(leaks, F.xxhash64("doc_id", "text") == F.col("leak_key"), "left_anti")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.components import connected_components
+from lakecheck.llm.joins import checked_broadcast
 from lakecheck.llm.text_arrays import (
     SHINGLE_BITS,
     distinct_shingles,
@@ -283,6 +284,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     chosen = named.join(candidates, named.set_name == candidates.node, "left_semi")
     chosen = chosen.groupBy("set_name").agg(F.min("doc_id").alias("chosen_id")).select("chosen_id").distinct()
+    chosen = checked_broadcast(chosen)
     texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
     listed = texts.select("text").mapInArrow(_list_sets(width), "set_name long, shingles array<long>")
     listed = listed.dropDuplicates(["set_name"]).join(candidates.withColumnRenamed("node", "set_name"), "set_name")
@@ -309,11 +311,13 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
 
     Documents without words all stay.  Of repeated rows one stays.
     """
-    dropped = jaccard_components(docs, width, percent).where("not stays").select("row_key").distinct()
+    checkpoint_dir(docs.sparkSession)
+    found = jaccard_components(docs, width, percent).select("row_key", "n_shingles", "stays").checkpoint()
+    repeated = found.where("n_shingles > 0 and stays").groupBy("row_key").count().where("count > 1").select("row_key")
+    repeated, dropped = checked_broadcast(repeated), checked_broadcast(found.where("not stays").select("row_key").distinct())
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    number = F.expr("row_number() over (partition by row_key order by row_key)")
-    kept = rows.join(dropped, "row_key", "left_anti").withColumn("number", number)
-    return kept.where(r"number = 1 or row.text is null or not row.text rlike '[^ \t-\r]'").select("row.*")
+    once = rows.join(dropped, "row_key", "left_anti").join(repeated, "row_key", "left_anti")
+    return once.union(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

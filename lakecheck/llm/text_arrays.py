@@ -114,9 +114,9 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def find_words(block: Block) -> Words:
-    """All words of a block, in order."""
-    filled = ~SPACES[block.data]
+def find_words(block: Block, separators: np.ndarray = SPACES) -> Words:
+    """All words of a block, in order; ``separators`` says of each byte value whether it ends a word."""
+    filled = ~separators[block.data]
     before = np.empty_like(filled)
     after = np.empty_like(filled)
     if len(filled):
