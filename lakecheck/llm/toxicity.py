@@ -22,7 +22,9 @@ from lakecheck.llm.text_arrays import find_words, signed, text_blocks
 
 #: Everything in ASCII that is neither a letter nor a digit ends a word.
 SEPARATORS = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
+#: The prior holds this many words, shared out by their frequency, and half a count of every word besides.
 PRIOR_WORDS = 500.0
+LEAST_PRIOR = 0.5
 LEAST_Z = 3.0
 OTHER_SCORE = -0.2
 HELD_OUT_MODULUS = 5
@@ -119,7 +121,7 @@ def learn_toxicity(rows: DataFrame) -> ToxicityModel:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint()
     total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     toxic, clean = float(total.toxic or 0), float(total.clean or 0)
-    prior = (F.col("toxic") + F.col("clean")) * (PRIOR_WORDS / max(toxic + clean, 1.0))
+    prior = (F.col("toxic") + F.col("clean")) * (PRIOR_WORDS / max(toxic + clean, 1.0)) + LEAST_PRIOR
     first, second = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(first / (toxic + PRIOR_WORDS - first)) - F.log(second / (clean + PRIOR_WORDS - second))
     scored = counts.select("word", "clean", odds.alias("score"), (odds / F.sqrt(1 / first + 1 / second)).alias("z"))
