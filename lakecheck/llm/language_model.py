@@ -28,9 +28,9 @@ EDGE = 0xFF
 SYMBOLS = 257
 RUN, WORD = 0, 1
 #: At most so many byte runs, and as many words, are sent to all executors.
-COMMON_KEYS = 1_500_000
+COMMON_KEYS = 1_000_000
 _COUNT_BLOCK = 4 << 20
-_HELD_KEYS = 3_000_000
+_HELD_KEYS = 1_500_000
 
 
 def byte_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
