@@ -105,7 +105,7 @@ def find_shared_passages(docs: DataFrame) -> DataFrame:
     begins = _shared(suffixes, "prefix").groupBy("row_key").agg(F.collect_set("word").alias("begins")).checkpoint()
     passages = rows.join(begins, "row_key").select("row_key", "text", "begins").mapInArrow(
         _extend, "passage long, row_key long, word int")
-    shared = _shared(passages, "passage").distinct()
+    shared = _shared(passages, "passage")
     fresh = F.expr(f"word > coalesce(lag(word) over (partition by row_key order by word) + {LEAST_WORDS}, -1)").cast("int")
     stretches = shared.withColumn("fresh", fresh).withColumn("stretch", F.expr("sum(fresh) over (partition by row_key order by word)"))
     stretches = stretches.groupBy("row_key", "stretch").agg(
