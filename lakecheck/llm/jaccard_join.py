@@ -47,13 +47,13 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
 
 
 def band_parts(limits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per band, the largest difference of two similar sets and the number of parts to cut shingles into.
+    """Per band, how much a set of it can differ from a similar one of it or the next band, and the number of parts.
 
     Some parts more than the difference are used, so that a shared part that is empty in both sets is not
     needed to find a pair, except for sets with as many empty parts as that surplus.
     """
-    differ = 2 * limits * (100 - percent) // (100 + percent)
-    return differ, np.where(differ == 0, 1, differ + 3 + differ // 12)
+    differ = limits * (100 - percent) // percent
+    return differ, np.where(differ == 0, 1, differ + 3 + differ // 20)
 
 
 def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -64,17 +64,17 @@ def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def part_signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, signature) of every set, for its own size band and the next one."""
+    """(set number, signature) of every set, for its own size band and the one below."""
     sizes = np.diff(bounds)
     filled = np.flatnonzero(sizes)
-    limits = size_bands(int(sizes.max(initial=0)) * 100 // percent + 2, percent)
+    limits = size_bands(int(sizes.max(initial=0)), percent)
     differ, parts = band_parts(limits, percent)
     shift = np.uint64(SHINGLE_BITS)
     places = (np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64) << shift) | values
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values + np.uint64(1)))])
     owners, signatures = [], []
     for step in (0, 1):
-        band = np.searchsorted(limits, sizes[filled]) + step
+        band = np.searchsorted(limits, sizes[filled]) - step
         count = parts[band]
         owner = np.repeat(filled, count)
         begins = np.cumsum(count) - count
@@ -243,6 +243,29 @@ def _compare_block(percent: int):
     return run
 
 
+def _candidate_groups(docs: DataFrame, named: DataFrame, width: int, percent: int) -> DataFrame:
+    """Connected groups (node, component) of sets that share a signature and whose sketches are near enough.
+
+    Only the stored groups outlive this function, so Spark can free the signatures' shuffle files.
+    """
+    signed_sets = docs.select("text").mapInArrow(_sign_sets(width, percent), "signature long, set_name long")
+    others = "{}(set_name) over (partition by signature order by set_name)"
+    shared = signed_sets.select("*", F.expr(others.format("lag")).alias("before"), F.expr(others.format("lead")).alias("after"))
+    shared = shared.where("before <> set_name or after <> set_name").select("signature", "set_name").distinct()
+    own_block = F.expr(f"cast((row_number() over (partition by signature order by set_name) - 1) / {BLOCK_SETS} as int)")
+    shared = shared.withColumn("own_block", own_block)
+    shared = shared.withColumn("blocks", F.expr("max(own_block) over (partition by signature) + 1L"))
+    # Near copies share many signatures; signatures with the same sets are compared once.
+    members = F.expr("bit_xor(xxhash64(set_name)) over (partition by signature)")
+    shared = shared.select(members.alias("members"), "set_name", "own_block", "blocks").distinct()
+    sketches = named.select("set_name", "n_shingles", "sketch").dropDuplicates(["set_name"])
+    shared = _pair_blocks(shared).join(sketches, "set_name")
+    shared = shared.select(F.xxhash64("members", "low", "high").alias("group"), "set_name", "n_shingles", "sketch")
+    possible = shared.repartition("group").sortWithinPartitions("group").mapInArrow(
+        _compare_sketches(percent), "first long, second long")
+    return connected_components(possible, "first", "second")
+
+
 def _pair_blocks(rows: DataFrame) -> DataFrame:
     """Repeat each row for every pair (low, high) of blocks that its own block belongs to."""
     rows = rows.withColumn("other_block", F.explode(F.expr("sequence(0L, blocks - 1)")))
@@ -265,23 +288,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     named = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(
         _name_sets(width), "doc_id long, row_key long, n_shingles long, set_name long, sketch binary").checkpoint()
 
-    signed_sets = docs.select("text").mapInArrow(_sign_sets(width, percent), "signature long, set_name long")
-    others = "{}(set_name) over (partition by signature order by set_name)"
-    shared = signed_sets.select("*", F.expr(others.format("lag")).alias("before"), F.expr(others.format("lead")).alias("after"))
-    shared = shared.where("before <> set_name or after <> set_name").select("signature", "set_name").distinct()
-    own_block = F.expr(f"cast((row_number() over (partition by signature order by set_name) - 1) / {BLOCK_SETS} as int)")
-    shared = shared.withColumn("own_block", own_block)
-    shared = shared.withColumn("blocks", F.expr("max(own_block) over (partition by signature) + 1L"))
-    # Near copies share many signatures; signatures with the same sets are compared once.
-    members = F.expr("bit_xor(xxhash64(set_name)) over (partition by signature)")
-    shared = shared.select(members.alias("members"), "set_name", "own_block", "blocks").distinct()
-    sketches = named.select("set_name", "n_shingles", "sketch").dropDuplicates(["set_name"])
-    shared = _pair_blocks(shared).join(sketches, "set_name")
-    shared = shared.select(F.xxhash64("members", "low", "high").alias("group"), "set_name", "n_shingles", "sketch")
-    possible = shared.repartition("group").sortWithinPartitions("group").mapInArrow(
-        _compare_sketches(percent), "first long, second long")
-    candidates = connected_components(possible, "first", "second")
-
+    candidates = _candidate_groups(docs, named, width, percent)
     chosen = named.join(candidates, named.set_name == candidates.node, "left_semi")
     chosen = chosen.groupBy("set_name").agg(F.min("doc_id").alias("chosen_id")).select("chosen_id").distinct()
     chosen = checked_broadcast(chosen)
