@@ -7,7 +7,6 @@ Positions count Unicode code points; the end is exclusive.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,7 +35,6 @@ LEAST_SCORE = 0.5
 
 # A possessive repeat gives up on a run of digits once, so a very long run takes linear time.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _IP = re.compile(r"[0-9]++(?:(\.[0-9]++)(\.[0-9]++)(\.[0-9]++))?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -123,11 +121,6 @@ def find_spans(text: str | None) -> list[Span]:
     return sorted(spans)
 
 
-def join_spans(spans: list[Span]) -> str:
-    """``kind:start:end`` of each span, comma-joined."""
-    return ",".join(f"{KINDS[x.kind]}:{x.start}:{x.end}" for x in spans)
-
-
 def mask_text(text: str | None) -> str | None:
     """Replace each span by its kind in angle brackets; of overlapping spans the first one names the whole."""
     spans = find_spans(text)
@@ -164,7 +157,6 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind; all columns and rows stay."""
-
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
