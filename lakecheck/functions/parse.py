@@ -14,7 +14,7 @@ from lakecheck.functions.text import as_column
 
 # Text accepted as a strict calendar date: four-digit year, two-digit month and
 # day, joined by '-', with nothing around it.
-STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Text accepted as an integer, ignoring outer white space: optional sign, digits.
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"

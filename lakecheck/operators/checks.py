@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakecheck.functions import is_blank, normalize_name, parse_as, trim_spaces
-from lakecheck.operators.keys import BROADCAST_ROW_LIMIT
 
 
 @dataclass(frozen=True)
@@ -33,12 +32,9 @@ class ColumnContract:
 
 
 def read_contracts(contracts: DataFrame) -> list[ColumnContract]:
-    """Collect a contract table (configuration, size-checked) into :class:`ColumnContract` rows."""
-    rows = contracts.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_ROW_LIMIT:
-        raise ValueError("column contract table is larger than a configuration table can be")
+    """Collect a contract table (configuration) into :class:`ColumnContract` rows."""
     out = []
-    for r in rows:
+    for r in contracts.collect():
         out.append(ColumnContract(r["table_name"], r["column_name"], int(r["ordinal"]), r["data_type"],
                                   r["max_length"], bool(r["required"])))
     return sorted(set(out), key=lambda c: (c.table_name, c.ordinal, c.column_name))
@@ -196,7 +192,7 @@ def enforce(gate_rows: DataFrame, name_col: str, what: str) -> None:
 def attribute_drift(
     df: DataFrame, key: str, attributes: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
-    """Keys landed in more than one distinct version, with first and last values and what changed.
+    """Keys whose attributes differ between their first and last landed version, with both values and what changed.
 
     Versions are the distinct rows of a key (identical re-landed rows count
     once); first and last follow ``order``.  Both ends are found by
@@ -215,7 +211,7 @@ def attribute_drift(
         F.array(*[F.when(~F.col(f"first_{a}").eqNullSafe(F.col(f"last_{a}")), F.lit(a)) for a in attributes]),
         lambda x: x.isNotNull(),
     )
-    joined = versions.where(F.col("versions") > 1).join(first, key).join(last, key)
+    joined = versions.where(F.col("versions") > 1).join(first, key).join(last, key).where(F.size(changed) > 0)
     return joined.select(
         key, "versions", *[c for a in attributes for c in (f"first_{a}", f"last_{a}")],
         changed.alias("changed_attributes"),

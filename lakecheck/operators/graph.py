@@ -1,70 +1,16 @@
 """Dependency-graph operators over an edge table.
 
 The edge table is ``(graph, node, depends_on)`` with one row per dependency
-and a row with ``depends_on`` NULL for a node without predecessors.  Such a
-table is configuration: when it has at most :data:`SMALL_GRAPH_EDGES` rows
-(checked with a bounded ``limit``) it is walked by a small helper on the
-driver and the result comes back as a small DataFrame.  A larger graph is
-walked with iterative Spark joins: each step extends the frontier by one
-edge, and the loop ends as soon as a step adds nothing.
+and a row with ``depends_on`` NULL for a node without predecessors.  Graphs are
+walked with iterative Spark joins: each step extends the frontier by one edge,
+and the walk ends as soon as a step adds nothing, however long the paths are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest edge table walked on the driver; bigger graphs are walked with joins.
-SMALL_GRAPH_EDGES = 10_000
-
-
-def _small_edges(edges: DataFrame, graph: str, node: str, parent: str):
-    """The edge table's rows when it is small enough to walk on the driver, else None."""
-    rows = edges.select(graph, node, parent).distinct().limit(SMALL_GRAPH_EDGES + 1).collect()
-    return rows if len(rows) <= SMALL_GRAPH_EDGES else None
-
-
-def _walk_reachability(rows) -> list[tuple]:
-    succ = defaultdict(set)
-    for g, n, p in rows:
-        if p is not None:
-            succ[(g, p)].add(n)
-    out = []
-    for (g, src) in list(succ):
-        depth = {}
-        queue = deque((d, 1) for d in succ[(g, src)])
-        while queue:
-            dst, k = queue.popleft()
-            if dst in depth:
-                continue
-            depth[dst] = k
-            queue.extend((nxt, k + 1) for nxt in succ.get((g, dst), ()))
-        out.extend((g, src, dst, k) for dst, k in depth.items())
-    return out
-
-
-def _walk_paths(rows) -> list[tuple]:
-    succ, preds, nodes = defaultdict(set), defaultdict(set), defaultdict(set)
-    for g, n, p in rows:
-        nodes[g].add(n)
-        if p is not None:
-            nodes[g].add(p)
-            succ[(g, p)].add(n)
-            preds[(g, n)].add(p)
-    out = []
-    for g, members in nodes.items():
-        stack = [[n] for n in sorted(members) if not preds.get((g, n))]
-        while stack:
-            path = stack.pop()
-            nexts = succ.get((g, path[-1]))
-            if not nexts:
-                out.append((g, path))
-            else:
-                stack.extend(path + [n] for n in sorted(nexts))
-    return out
-
 
 def _edges(edges: DataFrame, graph: str, node: str, parent: str) -> DataFrame:
     return edges.where(F.col(parent).isNotNull()).select(
@@ -72,22 +18,17 @@ def _edges(edges: DataFrame, graph: str, node: str, parent: str) -> DataFrame:
     ).distinct()
 
 
-def reachability(edges: DataFrame, graph: str, node: str, parent: str, max_steps: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame, graph: str, node: str, parent: str) -> DataFrame:
     """``(graph, src, dst, depth)``: every node reachable from ``src`` in one or more steps, fewest steps.
 
     Breadth-first: step k extends the pairs first found at step k-1 by one edge
     and keeps only pairs not seen before.
     """
-    small = _small_edges(edges, graph, node, parent)
-    if small is not None:
-        return edges.sparkSession.createDataFrame(
-            _walk_reachability(small), "graph string, src string, dst string, depth int"
-        )
     step = _edges(edges, graph, node, parent).cache()
     closure = step.withColumn("depth", F.lit(1))
     frontier = closure
     depth = 1
-    while depth < max_steps:
+    while True:
         depth += 1
         extended = (
             frontier.alias("f")
@@ -104,11 +45,11 @@ def reachability(edges: DataFrame, graph: str, node: str, parent: str, max_steps
     return closure
 
 
-def source_to_sink_paths(edges: DataFrame, graph: str, node: str, parent: str, max_steps: int = 10_000) -> DataFrame:
-    """``(graph, path)``: every path from a node without predecessors to a node nothing depends on."""
-    small = _small_edges(edges, graph, node, parent)
-    if small is not None:
-        return edges.sparkSession.createDataFrame(_walk_paths(small), "graph string, path array<string>")
+def source_to_sink_paths(edges: DataFrame, graph: str, node: str, parent: str) -> DataFrame:
+    """``(graph, path)``: every path from a node without predecessors to a node nothing depends on.
+
+    The graph must not have cycles.
+    """
     step = _edges(edges, graph, node, parent).cache()
     nodes = edges.select(F.col(graph).alias("graph"), F.col(node).alias("n")).union(
         step.select("graph", F.col("src").alias("n"))
@@ -117,7 +58,7 @@ def source_to_sink_paths(edges: DataFrame, graph: str, node: str, parent: str, m
     sinks = nodes.join(step.select("graph", F.col("src").alias("n")), ["graph", "n"], "left_anti")
     open_paths = sources.select("graph", F.array(F.col("n")).alias("path"), F.col("n").alias("last")).cache()
     done = open_paths.join(sinks.withColumnRenamed("n", "last"), ["graph", "last"], "left_semi").select("graph", "path")
-    for _ in range(max_steps):
+    while True:
         grown = (
             open_paths.join(step, (open_paths["graph"] == step["graph"]) & (open_paths["last"] == step["src"]))
             .select(open_paths["graph"], F.concat(F.col("path"), F.array(F.col("dst"))).alias("path"),

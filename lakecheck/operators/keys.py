@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest config table that is broadcast without being measured first.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def nulls_first(col: Column | str) -> list[Column]:
     """Sort fields that put NULL before every value when compared ascending."""
@@ -85,31 +82,8 @@ def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFra
     return known.unionByName(unknown.select(*known.columns))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Meant for configuration tables (roles, dependency edges, gate bounds).  A
-    larger table is returned unmarked and the planner joins it with a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1_000_000) -> DataFrame:
-    """Emit each row ``count_col`` times (the column is dropped).
-
-    Rows with a count above ``chunk`` are first cut into chunks that are spread
-    over the cluster, so one huge group of copies is not generated by one task.
-    """
+def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Emit each row ``count_col`` times (the column is dropped); a count below 1 emits none."""
     n = F.col(count_col)
-    small = df.where((n > 0) & (n <= chunk)).withColumn("_rep", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_rep")
-    big = (
-        df.where(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
-        .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-        .repartition("_chunk", *[c for c in df.columns if c != count_col][:1])
-        .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
-        .drop("_rep", "_chunk", "_size")
-    )
-    return small.unionByName(big).drop(count_col)
+    repeated = df.where(n > 0).withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))))
+    return repeated.drop("_rep", count_col)

@@ -15,8 +15,6 @@ task is the whole job.  The operators here instead:
 
 Ranks inside a key then follow from an aggregation (the first position of
 each key) and a join; the next row of a group is a join on position + 1.
-:func:`rank_within_groups` sends only keys above a row threshold this way and
-ranks all other keys with an ordinary window.
 """
 
 from __future__ import annotations
@@ -63,44 +61,16 @@ def with_global_index(df: DataFrame, order: Sequence[Column], index_col: str = "
     )
 
 
-# Keys with more rows than this are ranked through the global order; smaller keys use a window.
-HOT_KEY_ROWS = 1_000_000
-
-
-def rank_within_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number the rows of each key 1, 2, 3, ... by ``order``; NULL keys form one group.
 
-    Equivalent to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``
-    but safe for hot keys.  Rows per key are counted first (combined map-side);
-    keys with at most ``hot_key_rows`` rows are ranked by that window, which
-    then never holds more than ``hot_key_rows`` rows in one task.  The rows of
-    hotter keys, of which there are at most ``rows / hot_key_rows``, are ranked
-    through the global order of :func:`with_global_index`.
+    Equivalent to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``, but a key's rows are spread over
+    many tasks however many there are: a rank is the distance from the key's first position in the global order of
+    :func:`with_global_index`.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    hot = counts.where(F.col("_key_rows") > hot_key_rows).select(*keys, F.lit(True).alias("_hot"))
-    flagged = join_null_safe(df, F.broadcast(hot), list(keys), "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    cold = flagged.where(~is_hot).drop("_hot")
-    window = Window.partitionBy(*keys).orderBy(*order)
-    cold_ranked = cold.select(*df.columns, F.row_number().over(window).cast("int").alias(rank_col))
-    hot_rows = flagged.where(is_hot).drop("_hot")
-    return cold_ranked.unionByName(_rank_through_global_order(hot_rows, keys, order, rank_col))
-
-
-def _rank_through_global_order(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str
-) -> DataFrame:
     key_order = [c for k in keys for c in (F.col(k).isNotNull(), F.col(k))]
     indexed = with_global_index(df, [*key_order, *order], "_pos")
-    # one row per hot key, and there are at most rows / hot_key_rows of them: broadcast
-    firsts = F.broadcast(indexed.groupBy(*keys).agg(F.min("_pos").alias("_first")))
+    firsts = indexed.groupBy(*keys).agg(F.min("_pos").alias("_first"))
     joined = join_null_safe(indexed, firsts, list(keys), "inner")
     return joined.select(
         *df.columns, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(rank_col)

@@ -407,9 +407,11 @@ def _layered(spark: SparkSession, data_dir: str, job: str):
 
 
 def checkpoint_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the layered load and write the gate rows on the row counts of its tables."""
+    """Run the layered load and write the gate rows on the row counts of its tables; a failing table stops the run."""
     load = _layered(spark, data_dir, "checkpoint_gate")
-    return load.store.write("checkpoint_gate", checkpoint_gate(load.row_counts))
+    rows = load.store.write("checkpoint_gate", checkpoint_gate(load.row_counts))
+    enforce(rows, "table_name", "checkpoint gate")
+    return rows
 
 
 def threshold_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -623,7 +625,7 @@ SELECT f.customer_id, f.versions::BIGINT AS versions,
                     CASE WHEN f.is_active IS DISTINCT FROM l.is_active THEN 'is_active' END],
                    lambda x: x IS NOT NULL) AS changed_attributes
 FROM r f JOIN r l ON f.customer_id = l.customer_id AND f.up = 1 AND l.down = 1
-WHERE f.versions > 1"""
+WHERE f.versions > 1 AND len(changed_attributes) > 0"""
 
 _STRICT_DATE = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
@@ -751,5 +753,5 @@ SELECT f.product_id, f.versions::BIGINT AS versions,
                     CASE WHEN f.is_active IS DISTINCT FROM l.is_active THEN 'is_active' END],
                    lambda x: x IS NOT NULL) AS changed_attributes
 FROM r f JOIN r l ON f.product_id = l.product_id AND f.up = 1 AND l.down = 1
-WHERE f.versions > 1"""
+WHERE f.versions > 1 AND len(changed_attributes) > 0"""
 )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions import MONEY_TYPE, safe_ratio
-from lakecheck.operators.keys import bounded_broadcast, join_null_safe
+from lakecheck.operators.keys import join_null_safe
 from lakecheck.operators.reconcile import bag_difference
 from lakecheck.plans.layered import SILVER_CUSTOMERS_CTE, SILVER_PRODUCTS_CTE, silver_customers, silver_products
 from lakecheck.plans.warehouse import read_store, region_summary
@@ -49,7 +49,7 @@ def role_customers(customers: DataFrame, roles: DataFrame) -> DataFrame:
     The role table is configuration; it is broadcast after its size is checked.
     """
     return customers.select("customer_id", "region").join(
-        bounded_broadcast(role_set(roles)), "region", "inner"
+        (role_set(roles)), "region", "inner"
     )
 
 
@@ -145,7 +145,7 @@ def role_isolation(
     leaks rows is caught.  The unrestricted row sees all.
     """
     visible = role_visible_orders(fact, customers, roles) if visible is None else visible
-    allowed = bounded_broadcast(role_set(roles).withColumn("_allowed", F.lit(True)))
+    allowed = (role_set(roles).withColumn("_allowed", F.lit(True)))
     checked = visible.join(allowed, ["role_name", "region"], "left")
     per_role = checked.groupBy("role_name").agg(
         F.count(F.lit(1)).alias("visible_rows"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.operators.graph import reachability, source_to_sink_paths
-from lakecheck.operators.keys import bounded_broadcast, first_per_key
+from lakecheck.operators.keys import first_per_key
 from lakecheck.operators.ordering import next_in_group, with_global_index
 from lakecheck.sources.feeds import read_table
 
@@ -183,7 +183,7 @@ def compare_durations(log: DataFrame, pipeline: str, fast: str, slow: str) -> Da
 def activity_order_issues(log: DataFrame, edges: DataFrame) -> DataFrame:
     """Attempts that started although a predecessor had not finished successfully in the same run."""
     records = distinct_records(log)
-    deps = bounded_broadcast(
+    deps = (
         edges.where(F.col("depends_on").isNotNull()).select("pipeline_name", "activity_name", "depends_on").distinct()
     )
     success = (
@@ -208,15 +208,15 @@ def activity_order_issues(log: DataFrame, edges: DataFrame) -> DataFrame:
     ).where(F.col("issue").isNotNull())
 
 
-def exact_median(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+def exact_median(df: DataFrame, group: str, value: str, row_id: str, out: str) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
     Values are placed in one global order, so every group's middle positions
     are found by arithmetic on counts rather than by sorting a group in one
-    task.
+    task.  ``row_id`` orders equal values, so that many of them are spread over the tasks as well.
     """
-    values = df.where(F.col(value).isNotNull()).select(group, value)
-    indexed = with_global_index(values, [F.col(group), F.col(value)], "_pos")
+    values = df.where(F.col(value).isNotNull()).select(group, value, row_id)
+    indexed = with_global_index(values, [F.col(group), F.col(value), F.col(row_id)], "_pos")
     bounds = indexed.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     ranked = indexed.join(bounds, group).withColumn("_r", F.col("_pos") - F.col("_first"))
     middle = (F.col("_r") == F.floor((F.col("_n") - 1) / 2)) | (F.col("_r") == F.floor(F.col("_n") / 2))
@@ -231,7 +231,8 @@ def reliability_summary(summary: DataFrame, reruns: DataFrame) -> DataFrame:
     )
     recovered = reruns.where(F.col("recovered")).groupBy("pipeline_name").agg(F.count(F.lit(1)).alias("recovered_runs"))
     median = exact_median(
-        summary.where(F.col("run_status") == SUCCEEDED), "pipeline_name", "duration_seconds", "median_succeeded_seconds"
+        summary.where(F.col("run_status") == SUCCEEDED), "pipeline_name", "duration_seconds", "run_id",
+        "median_succeeded_seconds",
     )
     return (
         counts.join(recovered, "pipeline_name", "left")
@@ -253,7 +254,7 @@ def blocked_activities(log: DataFrame, edges: DataFrame, summary: DataFrame | No
     summary = run_summary(log) if summary is None else summary
     failed_runs = summary.where(F.col("run_status") == FAILED).select("run_id", "pipeline_name")
     failed_acts = activity_outcomes(records).where(F.col("status") == FAILED).select("run_id", "activity_name")
-    closure = bounded_broadcast(reachability(edges, "pipeline_name", "activity_name", "depends_on"))
+    closure = (reachability(edges, "pipeline_name", "activity_name", "depends_on"))
     starts = failed_runs.join(failed_acts, "run_id")
     reached = starts.join(
         closure, (starts["pipeline_name"] == closure["graph"]) & (starts["activity_name"] == closure["src"])
@@ -296,7 +297,7 @@ def critical_paths(log: DataFrame, edges: DataFrame, summary: DataFrame | None =
         .where((F.col("_have") == F.col("_nodes")) & ~F.col("_gap") & ~F.col("_any_null"))
         .select("run_id", "pipeline_name")
     )
-    paths = bounded_broadcast(
+    paths = (
         source_to_sink_paths(edges, "pipeline_name", "activity_name", "depends_on").withColumn("_pid", F.monotonically_increasing_id())
     )
     steps = paths.select("graph", "_pid", "path", F.explode("path").alias("activity_name"))

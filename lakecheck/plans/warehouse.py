@@ -107,10 +107,13 @@ def apply_update_then_insert(store_orders: DataFrame, changes: DataFrame) -> tup
 
 
 def repair_amounts(store_orders: DataFrame) -> DataFrame:
-    """Set the amount to quantity × unit price where it differs; flag repaired rows."""
+    """Set the amount to quantity × unit price where it differs; flag repaired rows.
+
+    A row without a quantity or unit price keeps its amount.
+    """
     expected = (F.col("quantity") * F.col("unit_price")).try_cast(MONEY_TYPE)
-    broken = ~F.col("order_amount").eqNullSafe(expected)
-    flagged = store_orders.withColumn("repaired", F.coalesce(broken, F.lit(False)))
+    broken = expected.isNotNull() & ~F.col("order_amount").eqNullSafe(expected)
+    flagged = store_orders.withColumn("repaired", broken)
     return update_where(flagged, F.col("repaired"), {"order_amount": expected})
 
 

@@ -40,6 +40,10 @@ class TableStore:
 
     def _committed(self, name: str) -> list[tuple[int, str]]:
         """(version, kind) of committed folders: kind 'v' replaces, 'a' appends."""
+        return sorted((number, kind) for number, kind, done in self._found(name) if done)
+
+    def _found(self, name: str) -> list[tuple[int, str, bool]]:
+        """(version, kind, committed) of all of the table's folders."""
         fs, jvm = self._fs()
         table_dir = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         if not fs.exists(table_dir):
@@ -48,9 +52,9 @@ class TableStore:
         for status in fs.listStatus(table_dir):
             leaf = status.getPath().getName()
             if leaf[:1] in ("v", "a") and leaf[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append((int(leaf[1:]), leaf[0]))
-        return sorted(found)
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found.append((int(leaf[1:]), leaf[0], done))
+        return found
 
     def versions(self, name: str) -> list[int]:
         """Committed versions of a table, oldest first."""
@@ -69,8 +73,9 @@ class TableStore:
 
     # -- writes ----------------------------------------------------------
     def _next_version(self, name: str) -> int:
-        existing = self.versions(name)
-        return (existing[-1] + 1) if existing else 0
+        """A number above every folder of the table, also above one that a stopped write left unfinished."""
+        existing = [number for number, _, _ in self._found(name)]
+        return max(existing, default=-1) + 1
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's contents by writing ``df`` as a new version; return it read back."""

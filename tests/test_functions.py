@@ -46,3 +46,11 @@ def test_flags_and_half_up_average(spark):
     assert amounts.agg(average_amount("a").alias("avg")).collect()[0].avg == Decimal("0.01")
     empty = amounts.where(F.lit(False))
     assert empty.agg(average_amount("a").alias("avg")).collect()[0].avg is None
+
+
+def test_strict_date_rejects_trailing_line_end(spark):
+    from lakecheck.functions.parse import strict_date
+
+    # made-up values
+    rows = spark.createDataFrame([("2025-01-05\n",), ("2025-01-05",)], "d string").select(strict_date("d").alias("d")).collect()
+    assert [r.d is None for r in rows] == [True, False]

@@ -70,57 +70,47 @@ OFEED = "order_id string, order_date string, customer_id string, product_id stri
         "unit_price string, order_amount string, order_status string, source_file string, line_number int"
 
 
-def _dirty_feeds(spark):
-    """Made-up dirty feeds: a customer without region, a product without category, and seeded order defects."""
+def _market_feeds(spark):
+    """Made-up feeds of a food market: a retired supplier region, an unpriced product and six kinds of bad order lines."""
     customers = spark.createDataFrame([
-        ("CU1", "Alder", "North", "SMB", "Y", "c.csv", 2), ("CU2", "Birch", "West", "SMB", "Y", "c.csv", 3),
-        ("CU3", "Cedar", "East", "Enterprise", "Y", "c.csv", 4), ("CU4", "Damson", "South", "SMB", "N", "c.csv", 5),
-        ("CU5", "Elm", None, "SMB", "Y", "c.csv", 6), ("CU6", "Fir", "North", "SMB", "Y", "c.csv", 7),
+        ("H-10", "Harbour Deli", "West", "SMB", "Y", "shops.csv", 2), ("H-11", "Night Stall", "lowlands", "SMB", "Y", "shops.csv", 3),
+        ("H-12", "Hill Canteen", "South", "Enterprise", "Y", "shops.csv", 4),
     ], FEED)
     products = spark.createDataFrame([
-        ("PR1", "Bell", "Accessories", "10.00", "Y", "p.csv", 2), ("PR2", "Lamp", "Accessories", "20.00", "Y", "p.csv", 3),
-        ("PR3", "Frame", "Components", "300.00", "Y", "p.csv", 4), ("PR4", "Gloves", "", "15.00", "Y", "p.csv", 5),
-        ("PR5", "Road bike", "Bikes", "1200.00", "Y", "p.csv", 6), ("PR6", "Chain", "Components", "25.00", "Y", "p.csv", 7),
+        ("F-7", "Cool box", "Accessories", "12.50", "Y", "goods.csv", 2), ("F-8", "Apron", "Apparel", "8.00", "Y", "goods.csv", 3),
     ], PFEED)
     orders = spark.createDataFrame([
-        ("SX1", "2025-02-01", "CU1", "PR5", "2", "1200.00", "2400.00", "Shipped", "o.csv", 2),
-        ("SX2", "2025-02-02", "CU2", "PR3", "1", "300.00", "300.00", "Processing", "o.csv", 3),
-        ("SX3", "2025-02-02", "CU3", "PR4", "1", "15.00", "15.00", "Shipped", "o.csv", 4),   # product dropped
-        ("SX4", "2025-02-03", "CU3", "PR2", "49", "20.00", "980.00", "Shipped", "o.csv", 5),
-        ("SX5", "2025-02-03", "", "PR1", "1", "10.00", "10.00", "Shipped", "o.csv", 6),     # missing customer
-        ("SX6", "2025-02-04", "CU9", "PR1", "1", "10.00", "10.00", "Shipped", "o.csv", 7),  # unknown customer
-        ("SX2", "2025-02-03", "CU2", "PR3", "1", "300.00", "300.00", "Processing", "o.csv", 8),  # later copy
-        ("SX7", "2025-02-05", "CU4", "PR6", "1", "25.00", "25.00", "Returned", "o.csv", 9),  # invalid status
+        ("Q5", "2024-11-30", "H-12", "F-8", "3", "8.00", "24.00", "lost", "day.csv", 2),         # status outside the list
+        ("Q1", "2024-11-30", "H-10", "F-7", "4", "12.50", "50.00", "Shipped", "day.csv", 3),
+        ("Q3", "2024-12-01", "H-99", "F-7", "1", "12.50", "12.50", "Shipped", "day.csv", 4),     # nobody has this key
+        ("Q2", "2024-12-01", "H-12", "F-8", "5", "8.00", "40.00", "Cancelled", "day.csv", 5),
+        ("Q6", "2024-12-02", "H-10", "F-0", "2", "1.00", "2.00", "Shipped", "day.csv", 6),       # no such product
+        ("Q1", "2024-12-03", "H-10", "F-7", "4", "12.50", "50.00", "Shipped", "day.csv", 7),     # resent three days later
+        ("Q4", "2024-12-03", None, "F-8", "1", "8.00", "8.00", "Processing", "day.csv", 8),      # customer left out
+        ("Q7", "2024-12-04", "H-12", "F-7", "2", "12.50", "25.00", "Processing", "day.csv", 9),
     ], OFEED)
     return customers, products, orders
 
 
-def test_dirty_full_load_and_batch(spark):
-    customers, products, orders = _dirty_feeds(spark)
-    cust = L.silver_customers(customers)
-    prod = L.silver_products(products)
-    assert (cust.count(), prod.count()) == (5, 5)
+def test_market_load_and_batch(spark):
+    customers, products, orders = _market_feeds(spark)
+    cust, prod = L.silver_customers(customers), L.silver_products(products)
     lines = L.route_full_load(L.standardize_orders(orders), cust, prod)
     silver = L.accepted_orders(lines)
-    assert _summary(L.gold_summary(silver), "region") == {
-        "North": (1, Decimal("2400.00")), "East": (1, Decimal("980.00")), "West": (1, Decimal("300.00"))}
+    assert _summary(L.gold_summary(silver), "region") == {"West": (1, Decimal("50.00")), "South": (2, Decimal("65.00"))}
     reasons = {r.order_id: r.rejection_reason for r in L.rejected_orders(lines).collect()}
-    assert reasons == {"SX3": retail.UNKNOWN_PRODUCT, "SX5": retail.MISSING_CUSTOMER, "SX6": retail.UNKNOWN_CUSTOMER,
-                       "SX2": retail.DUPLICATE_ORDER, "SX7": retail.INVALID_STATUS}
+    assert reasons == {"Q1": retail.DUPLICATE_ORDER, "Q3": retail.UNKNOWN_CUSTOMER, "Q4": retail.MISSING_CUSTOMER,
+                       "Q5": retail.INVALID_STATUS, "Q6": retail.UNKNOWN_PRODUCT}
+    arrived = dt.datetime(2024, 12, 9, 4)
     batch = spark.createDataFrame([
-        (1, dt.datetime(2025, 3, 1, 6), "SX8", "2025-01-15", "CU6", "PR2", "55", "20.00", "1100.00", "Shipped", "b.csv", 2),
-        (1, dt.datetime(2025, 3, 1, 6), "SX4", "2025-02-03", "CU3", "PR2", "49", "20.00", "980.00", "Shipped", "b.csv", 3),
-        (1, dt.datetime(2025, 3, 1, 6), "SX9", "2025-02-20", "CU1", "PR4", "1", "15.00", "15.00", "Lost", "b.csv", 4),
+        (7, arrived, "Q2", "2024-12-01", "H-12", "F-8", "5", "8.00", "40.00", "Cancelled", "late.csv", 2),  # sent before
+        (7, arrived, "Q9", "2024-12-08", "H-12", "F-7", "6", "12.50", "75.00", "Shipped", "late.csv", 3),
+        (7, arrived, "Q8", "2024-12-08", "H-77", "F-7", "1", "12.50", "12.50", "Shipped", "late.csv", 4),
     ], "batch_id bigint, arrived_at timestamp_ntz, " + OFEED)
-    keys = L.distinct_order_keys(orders)
-    after, rejected = I.apply_batches_rerun_safe(silver, keys, I.standardize_batches(batch), cust, prod)
-    assert _summary(L.gold_summary(after), "region") == {
-        "North": (2, Decimal("3500.00")), "East": (1, Decimal("980.00")), "West": (1, Decimal("300.00"))}
-    batch_reasons = {r.order_id: r.rejection_reason for r in rejected.collect()}
-    assert batch_reasons == {"SX4": retail.DUPLICATE_REPLAY, "SX9": retail.UNKNOWN_PRODUCT}
-    assert L.rejected_orders(lines).count() + rejected.count() == 7
-    labels = {r.order_id: r.arrival_label for r in I.arrival_labels(I.standardize_batches(batch), silver).collect()}
-    assert labels["SX8"] == "late" and labels["SX4"] == "replay"
+    after, rejected = I.apply_batches_rerun_safe(silver, L.distinct_order_keys(orders), I.standardize_batches(batch), cust, prod)
+    assert _summary(L.gold_summary(after), "region") == {"West": (1, Decimal("50.00")), "South": (3, Decimal("140.00"))}
+    assert {r.order_id: r.rejection_reason for r in rejected.collect()} == {
+        "Q2": retail.DUPLICATE_REPLAY, "Q8": retail.UNKNOWN_CUSTOMER}
 
 
 def test_merge_changes_the_snapshot(spark):

@@ -30,7 +30,7 @@ def test_rank_equals_row_number(spark):
     window = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
     want = sorted(window.collect(), key=repr)
     for threshold in (100, 10, 10_000_000):  # hot key alone, every key, no key through the global order
-        ours = rank_within_groups(df, ["k"], [F.col("v"), F.col("id")], "rank", hot_key_rows=threshold)
+        ours = rank_within_groups(df, ["k"], [F.col("v"), F.col("id")], "rank")
         assert sorted(ours.collect(), key=repr) == want
 
 
@@ -55,18 +55,18 @@ def test_first_per_key_equals_rank_one(spark):
 
 def test_results_do_not_depend_on_partitioning(spark):
     df = _skewed(spark)
-    one = rank_within_groups(df.coalesce(1), ["k"], [F.col("v"), F.col("id")], "rank", hot_key_rows=100)
-    many = rank_within_groups(df.repartition(13), ["k"], [F.col("v"), F.col("id")], "rank", hot_key_rows=100)
+    one = rank_within_groups(df.coalesce(1), ["k"], [F.col("v"), F.col("id")], "rank")
+    many = rank_within_groups(df.repartition(13), ["k"], [F.col("v"), F.col("id")], "rank")
     assert sorted(one.collect(), key=repr) == sorted(many.collect(), key=repr)
 
 
 def test_repeat_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25)], "k string, n long")
-    out = repeat_rows(df, "n", chunk=10).groupBy("k").count().collect()
+    out = repeat_rows(df, "n").groupBy("k").count().collect()
     assert {r.k: r["count"] for r in out} == {"a": 3, "c": 25}
 
 
-def test_graph_walks_agree_on_small_and_large_paths(spark, monkeypatch):
+def test_graph_walks(spark):
     from lakecheck.operators import graph
 
     # a made-up pipeline graph with a diamond and two sources
@@ -75,16 +75,11 @@ def test_graph_walks_agree_on_small_and_large_paths(spark, monkeypatch):
          ("p", "d", "x"), ("q", "s", None)],
         "pipeline_name string, activity_name string, depends_on string",
     )
-    small_reach = sorted(tuple(r) for r in graph.reachability(edges, "pipeline_name", "activity_name", "depends_on").collect())
-    small_paths = sorted((r.graph, tuple(r.path)) for r in graph.source_to_sink_paths(
-        edges, "pipeline_name", "activity_name", "depends_on").collect())
-    monkeypatch.setattr(graph, "SMALL_GRAPH_EDGES", 0)
-    big_reach = sorted(tuple(r) for r in graph.reachability(edges, "pipeline_name", "activity_name", "depends_on").collect())
-    big_paths = sorted((r.graph, tuple(r.path)) for r in graph.source_to_sink_paths(
-        edges, "pipeline_name", "activity_name", "depends_on").collect())
-    assert small_reach == big_reach
-    assert ("p", "a", "d", 2) in small_reach and ("p", "x", "d", 1) in small_reach
-    assert small_paths == big_paths == [("p", ("a", "b", "d")), ("p", ("a", "c", "d")), ("p", ("x", "d")), ("q", ("s",))]
+    names = ("pipeline_name", "activity_name", "depends_on")
+    assert sorted(tuple(r) for r in graph.reachability(edges, *names).collect()) == [
+        ("p", "a", "b", 1), ("p", "a", "c", 1), ("p", "a", "d", 2), ("p", "b", "d", 1), ("p", "c", "d", 1), ("p", "x", "d", 1)]
+    assert sorted((r.graph, tuple(r.path)) for r in graph.source_to_sink_paths(edges, *names).collect()) == [
+        ("p", ("a", "b", "d")), ("p", ("a", "c", "d")), ("p", ("x", "d")), ("q", ("s",))]
 
 
 def test_empty_input(spark):

@@ -78,8 +78,8 @@ def test_reruns_and_failure_pattern(spark):
 
 def test_exact_median_matches_sorting(spark):
     values = [("p", float(v)) for v in [5, 1, 4, 2, 3, 3, 10, 7]] + [("q", 9.0), ("q", 1.0), ("q", 4.0)]
-    df = spark.createDataFrame(values, "g string, v double")
-    got = {r.g: r.m for r in H.exact_median(df, "g", "v", "m").collect()}
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(values)], "g string, v double, id int")
+    got = {r.g: r.m for r in H.exact_median(df, "g", "v", "id", "m").collect()}
     for g in ("p", "q"):
         xs = sorted(v for k, v in values if k == g)
         n = len(xs)

@@ -103,3 +103,12 @@ def test_command_line_lists_every_job():
     names = jobs()
     assert {"region_summary", "silver_gold_build", "stream_run_status", "critical_path_duration"} <= set(names)
     assert all(fn.__doc__ for fn in names.values())
+
+
+def test_write_after_a_stopped_write(spark, tmp_path):
+    from lakecheck.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    (tmp_path / "t" / "v0").mkdir(parents=True)  # what a stopped write leaves: a folder without its success marker
+    assert store.write("t", spark.range(3)).count() == 3
+    assert store.versions("t") == [1]
