@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,33 +39,23 @@ def read_contracts(contracts: DataFrame) -> list[ColumnContract]:
     return sorted(set(out), key=lambda c: (c.table_name, c.ordinal, c.column_name))
 
 
-def unpivot_counts(agg_row: DataFrame, labels: Sequence[tuple[str, ...]], names: Sequence[str]) -> DataFrame:
-    """Turn a one-row aggregate with columns ``_c{i}_{j}`` into one row per label."""
-    parts = []
-    for i, label in enumerate(labels):
-        parts.append(
-            agg_row.select(
-                *[F.lit(v).alias(n) for v, n in zip(label, names)],
-                *[F.col(c) for c in agg_row.columns if not c.startswith("_c")],
-                *[F.col(c).alias(c.split("__", 1)[1]) for c in agg_row.columns if c.startswith(f"_c{i}__")],
+def completeness(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: row count, NULL count and blank count (text columns only), in one aggregation."""
+    findings = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        blank = F.count(F.when(value.isNotNull() & (trim_spaces(value) == ""), 1)) if isinstance(
+            field.dataType, StringType) else F.lit(0).cast("bigint")
+        findings.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count(F.lit(1)).alias("row_count"),
+                F.count(F.when(value.isNull(), 1)).alias("null_count"),
+                blank.alias("blank_count"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def completeness(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: row count, NULL count and blank count (text columns only), in one pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        aggs.append(F.count(F.when(F.col(field.name).isNull(), 1)).alias(f"_c{i}__null_count"))
-        if isinstance(field.dataType, StringType):
-            blank = F.count(F.when(F.col(field.name).isNotNull() & (trim_spaces(field.name) == ""), 1))
-        else:
-            blank = F.lit(0).cast("bigint")
-        aggs.append(blank.alias(f"_c{i}__blank_count"))
-    row = df.agg(*aggs)
-    out = unpivot_counts(row, [(table_name, f.name) for f in df.schema.fields], ["table_name", "column_name"])
-    return out.select("table_name", "column_name", F.col("_rows").alias("row_count"), "null_count", "blank_count")
+    counted = df.agg(F.array(*findings).alias("_found")).select(F.explode("_found").alias("_f"))
+    return counted.select(F.lit(table_name).alias("table_name"), "_f.*")
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: Column) -> DataFrame:
@@ -100,7 +89,7 @@ def rule_breaks(df: DataFrame, holds: Column) -> DataFrame:
 
 
 def schema_check(feed: DataFrame, table_name: str, contract: Sequence[ColumnContract], ignore: Sequence[str]) -> DataFrame:
-    """Compare a raw text feed with its contract, matching names without case or underscores.
+    """Compare a landed feed with its contract, matching names without case or underscores.
 
     One row per contract or feed column: 'ok', 'missing' or 'unexpected'.  For
     'ok' columns, one aggregation counts NULL-or-blank values, values that do
@@ -116,7 +105,7 @@ def schema_check(feed: DataFrame, table_name: str, contract: Sequence[ColumnCont
             rows.append((col.column_name, "missing", None))
             continue
         name = feed_cols[norm]
-        raw = F.col(name)
+        raw = F.col(f"`{name}`").cast("string")
         blank = is_blank(raw)
         parsed = parse_as(raw, col.data_type)
         aggs += [

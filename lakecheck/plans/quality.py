@@ -90,17 +90,18 @@ def amount_rule_breaks(std_orders: DataFrame) -> DataFrame:
 
 
 def _score_rows(table: str, agg_row: DataFrame, checks: list[str]) -> DataFrame:
-    parts = [
-        agg_row.select(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("check_name"),
-            F.col("_rows").cast("bigint").alias("rows_checked"),
-            F.col(f"_f_{name}").cast("bigint").alias("failing_rows"),
-        )
-        for name in checks
-    ]
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumns(
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("check_name"),
+                F.col("_rows").cast("bigint").alias("rows_checked"),
+                F.col(f"_f_{name}").cast("bigint").alias("failing_rows"),
+            )
+            for name in checks
+        ]
+    )
+    return agg_row.select(F.explode(rows).alias("_r")).select("_r.*").withColumns(
         {
             "failing_rate": F.try_divide(F.col("failing_rows").cast("double"), F.col("rows_checked").cast("double")),
             "passed": F.col("failing_rows") == 0,
@@ -261,9 +262,11 @@ def evidence_rows(checkpoint_rows: DataFrame, threshold_rows: DataFrame) -> Data
 
 
 def check_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL and blank counts for every column of the raw feeds."""
-    feeds = _feeds(spark, data_dir)
-    return reduce(DataFrame.unionByName, [completeness(df, name) for name, df in feeds.items()])
+    """NULL and blank counts for every column of the raw feeds, as stored."""
+    return reduce(
+        DataFrame.unionByName,
+        [completeness(read_table(spark, data_dir, name), name) for name in CONTRACT_FEEDS.values()],
+    )
 
 
 def check_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,11 +322,10 @@ def data_quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw feed against its column contract: presence, empty, uncastable and over-long values."""
     contracts = read_contracts(read_table(spark, data_dir, "column_contracts"))
-    feeds = _feeds(spark, data_dir)
     parts = []
     for table, feed_name in CONTRACT_FEEDS.items():
         contract = [c for c in contracts if c.table_name == table]
-        parts.append(schema_check(feeds[feed_name], table, contract, LOCATION_COLUMNS))
+        parts.append(schema_check(read_table(spark, data_dir, feed_name), table, contract, LOCATION_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -81,17 +81,16 @@ def kpi_cards(fact: DataFrame) -> DataFrame:
 def role_report(fact: DataFrame, customers: DataFrame, roles: DataFrame) -> DataFrame:
     """Per role and unrestricted: a total row and one row per visible region.
 
-    Region rows come from one aggregation over the visible rows; totals are
-    added up from the region rows, and every role gets a total row even when
-    it sees nothing (count 0, other measures NULL).
+    The fact rows are aggregated once per region, and the few region rows are
+    joined to the roles that may see them.  Totals are added up from the region
+    rows, and every role gets a total row even when it sees nothing (count 0,
+    other measures NULL).
     """
-    by_role = role_visible_orders(fact, customers, roles).select("role_name", "region", "order_amount")
-    everyone = unrestricted_view(fact, customers).select(
-        F.lit(None).cast("string").alias("role_name"), "region", "order_amount"
-    )
-    regions = by_role.unionByName(everyone).groupBy("role_name", "region").agg(
+    by_region = unrestricted_view(fact, customers).groupBy("region").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("order_amount").alias("_sum")
     )
+    by_role = by_region.join(role_set(roles), "region").select("role_name", "region", "order_count", "_sum")
+    regions = by_role.unionByName(by_region.withColumn("role_name", F.lit(None).cast("string")))
     views = roles.select("role_name").distinct().unionByName(
         fact.sparkSession.range(1).select(F.lit(None).cast("string").alias("role_name"))
     )

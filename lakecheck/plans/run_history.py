@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators.graph import reachability, source_to_sink_paths
+from lakecheck.operators.graph import dependency_order, heaviest_chain, reachability
 from lakecheck.operators.keys import first_per_key
 from lakecheck.operators.ordering import next_in_group, with_global_index
 from lakecheck.sources.feeds import read_table
@@ -56,6 +56,11 @@ def run_summary(log: DataFrame) -> DataFrame:
         F.max(F.col("ended_at").isNull()).alias("open_end"),
         F.count(F.lit(1)).alias("records"),
     ).join(outcome, ["run_id", "activity_name"])
+    return summarize_activities(per_activity)
+
+
+def summarize_activities(per_activity: DataFrame) -> DataFrame:
+    """Run rows from one row per run and activity: start, end, whether an end is open, records, outcome."""
     runs = per_activity.groupBy("run_id").agg(
         F.min("pipeline_name").alias("pipeline_name"),
         F.min("started_at").alias("started_at"),
@@ -254,8 +259,9 @@ def blocked_activities(log: DataFrame, edges: DataFrame, summary: DataFrame | No
     summary = run_summary(log) if summary is None else summary
     failed_runs = summary.where(F.col("run_status") == FAILED).select("run_id", "pipeline_name")
     failed_acts = activity_outcomes(records).where(F.col("status") == FAILED).select("run_id", "activity_name")
-    closure = (reachability(edges, "pipeline_name", "activity_name", "depends_on"))
     starts = failed_runs.join(failed_acts, "run_id")
+    failed_nodes = starts.select(F.col("pipeline_name").alias("graph"), F.col("activity_name").alias("src")).distinct()
+    closure = reachability(edges, "pipeline_name", "activity_name", "depends_on", failed_nodes)
     reached = starts.join(
         closure, (starts["pipeline_name"] == closure["graph"]) & (starts["activity_name"] == closure["src"])
     ).groupBy("run_id", "pipeline_name", F.col("dst").alias("activity_name")).agg(F.min("depth").alias("depth"))
@@ -279,41 +285,25 @@ def critical_paths(log: DataFrame, edges: DataFrame, summary: DataFrame | None =
         F.sum(F.col("duration_seconds").cast("decimal(24,6)")).alias("w"),
         F.max(F.col("duration_seconds").isNull()).alias("_missing"),
     )
-    graph_nodes = edges.select("pipeline_name", "activity_name").distinct()
-    node_count = graph_nodes.groupBy("pipeline_name").agg(F.count(F.lit(1)).alias("_nodes"))
-    covered = (
-        ok_runs.join(graph_nodes, "pipeline_name")
-        .join(weights, ["run_id", "activity_name"], "left")
-        .groupBy("run_id", "pipeline_name")
-        .agg(
-            F.count(F.col("w")).alias("_have"),
-            F.max(F.coalesce(F.col("_missing"), F.lit(True))).alias("_gap"),
-        )
-        .join(node_count, "pipeline_name")
-    )
-    extra_missing = records.groupBy("run_id").agg(F.max(F.col("duration_seconds").isNull()).alias("_any_null"))
-    complete = (
-        covered.join(extra_missing, "run_id")
-        .where((F.col("_have") == F.col("_nodes")) & ~F.col("_gap") & ~F.col("_any_null"))
-        .select("run_id", "pipeline_name")
+    order = dependency_order(edges, "pipeline_name", "activity_name", "depends_on").withColumnsRenamed(
+        {"graph": "pipeline_name", "node": "activity_name"}
     )
-    paths = (
-        source_to_sink_paths(edges, "pipeline_name", "activity_name", "depends_on").withColumn("_pid", F.monotonically_increasing_id())
-    )
-    steps = paths.select("graph", "_pid", "path", F.explode("path").alias("activity_name"))
-    run_steps = complete.join(steps, complete["pipeline_name"] == steps["graph"]).join(
-        weights, ["run_id", "activity_name"]
+    gaps = weights.where("_missing").select("run_id").distinct()
+    planned = (
+        ok_runs.join(gaps, "run_id", "left_anti")
+        .join(order, "pipeline_name")
+        .join(weights, ["run_id", "activity_name"], "left")
     )
-    per_path = run_steps.groupBy("run_id", "pipeline_name", "_pid", "path").agg(F.sum("w").alias("total"))
-    best = per_path.groupBy("run_id").agg(F.max("total").alias("_best"))
-    chosen = (
-        per_path.join(best, "run_id")
-        .where(F.col("total") == F.col("_best"))
-        .groupBy("run_id", "pipeline_name")
-        .agg(F.min("path").alias("critical_path"), F.max("total").alias("total"))
+    activity = F.struct("level", F.col("activity_name").alias("node"), F.col("w").alias("weight"), "parents", "is_last")
+    runs = planned.groupBy("run_id", "pipeline_name").agg(
+        F.sort_array(F.collect_list(activity)).alias("_activities"),
+        F.max(F.col("w").isNull()).alias("_incomplete"),
     )
-    return chosen.select(
-        "run_id", "pipeline_name", F.col("total").cast("double").alias("critical_path_seconds"), "critical_path"
+    return runs.where(~F.col("_incomplete")).withColumn("_best", heaviest_chain(F.col("_activities"))).select(
+        "run_id",
+        "pipeline_name",
+        (-F.col("_best.minus_total")).cast("double").alias("critical_path_seconds"),
+        F.col("_best.chain").alias("critical_path"),
     )
 
 

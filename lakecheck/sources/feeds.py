@@ -33,6 +33,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file only by a pattern; a folder works the same."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))

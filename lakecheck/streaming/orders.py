@@ -22,9 +22,9 @@ full load (which wins) with the latest survivor of every streamed key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,7 +41,7 @@ from lakecheck.plans.incremental import (
     standardize_batches,
 )
 from lakecheck.plans.layered import gold_summary
-from lakecheck.sources.feeds import BATCH_COLUMNS, LOCATION_COLUMNS, ORDER_FEED_COLUMNS
+from lakecheck.sources.feeds import BATCH_COLUMNS, LOCATION_COLUMNS, ORDER_FEED_COLUMNS, stream_path
 
 ARRIVAL_FIELDS = ["arrived_at", "batch_id", "source_file", "line_number"]
 
@@ -54,13 +54,12 @@ def batch_source_schema() -> StructType:
     return StructType.fromDDL(", ".join(fields))
 
 
-def read_batch_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", files_per_trigger: int = 1):
-    """Stream the Parquet batch files of ``folder`` (oldest first), with the order feed's text schema."""
+def read_batch_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet batch files under ``path`` (oldest first), with the order feed's text schema."""
     return (
         spark.readStream.schema(batch_source_schema())
-        .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(path)
         .select(*BATCH_COLUMNS, *ORDER_FEED_COLUMNS, *LOCATION_COLUMNS)
     )
 
@@ -170,21 +169,23 @@ def _arrival_struct() -> Column:
 def survivor_deltas(spark: SparkSession, state: OrderStreamState, changed: DataFrame, epoch_id: int) -> DataFrame:
     """+1 rows for this epoch's new survivors and -1 rows for the survivors they replace.
 
-    A key's survivor can only be replaced by a row that arrives before every
-    row seen in earlier epochs; when the source delivers in arrival order no
-    such row exists and nothing but this epoch's changes is read.  Otherwise
-    the replaced survivors are looked up in the earlier epochs' changes.
+    ``changed`` holds every key the micro-batch touched, also those whose
+    survivor stayed the same.  A key that had a survivor before has one now
+    that arrived no later than the latest arrival of earlier epochs; when the
+    source delivers only new keys in arrival order no such row exists and
+    nothing but this epoch's changes is read.  Otherwise the earlier survivors
+    are looked up, and one that stayed the same adds +1 and -1.
     """
     added = changed.withColumn("delta", F.lit(1))
     high = _previous_high_mark(spark, state, epoch_id)
     if high is None:
         return added
-    early = attach_scalars(changed, high).where(_arrival_struct() < F.col("high")).select("order_id")
+    early = attach_scalars(changed, high).where(_arrival_struct() <= F.col("high")).select(F.col("order_id").alias("_key"))
     if not early.limit(1).count():
         return added
     history = spark.read.parquet(state.path("silver_changes")).where(F.col("epoch") < epoch_id).drop("epoch")
     replaced = first_per_key(
-        history.join(early, "order_id", "left_semi"), ["order_id"], [F.col(c) for c in ARRIVAL_FIELDS]
+        history.join(early, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi"), ["order_id"], [F.col(c) for c in ARRIVAL_FIELDS]
     )
     return added.unionByName(replaced.select(*changed.columns).withColumn("delta", F.lit(-1)))
 
@@ -258,8 +259,9 @@ def run_order_stream(
     state: OrderStreamState,
     checkpoint: str,
     available_now: bool = True,
+    outputs: Sequence[str] = ("silver", "rejections", "counts"),
 ) -> None:
-    """Run the three streaming queries until the source is drained (or forever when not ``available_now``)."""
+    """Run the streaming queries named in ``outputs`` until the source is drained (or forever when not ``available_now``)."""
     routed = route_batches_rerun_safe(
         standardize_batches(source), state.customers, state.products, state.loaded_keys
     )
@@ -301,6 +303,8 @@ def run_order_stream(
         ("rejections", rejections, _epoch_writer(state, "rejection_changes"), "update"),
         ("counts", counts, _epoch_writer(state, "rejection_counts"), "update"),
     ):
+        if name not in outputs:
+            continue
         w = frame.writeStream.outputMode(mode).foreachBatch(writer).option(
             "checkpointLocation", f"{checkpoint}/{name}"
         )
@@ -315,7 +319,7 @@ def run_order_stream(
 # ---------------------------------------------------------------------------
 
 
-def _run(spark: SparkSession, data_dir: str, job: str) -> OrderStreamState:
+def _run(spark: SparkSession, data_dir: str, job: str, outputs: Sequence[str]) -> OrderStreamState:
     from lakecheck.plans.incremental import full_load_state
     from lakecheck.plans.layered import distinct_order_keys
     from lakecheck.session import job_folder
@@ -332,26 +336,32 @@ def _run(spark: SparkSession, data_dir: str, job: str) -> OrderStreamState:
         products=store.write(retail.SILVER_PRODUCTS, full.products),
         root=f"{root}/stream",
     )
-    source = read_batch_stream(spark, data_dir, file_pattern="order_batches.parquet")
-    run_order_stream(spark, source, state, f"{root}/checkpoints")
+    source = read_batch_stream(spark, stream_path(data_dir, "order_batches"))
+    run_order_stream(spark, source, state, f"{root}/checkpoints", outputs=outputs)
     return state
 
 
 def stream_order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order batches into silver; return silver orders after the whole stream."""
-    state = _run(spark, data_dir, "stream_order_ingest")
+    state = _run(spark, data_dir, "stream_order_ingest", ["silver", "rejections"])
     return current_silver(spark, state)
 
 
+def stream_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the batches and return the first rejected row per order key and reason after the whole stream."""
+    state = _run(spark, data_dir, "stream_rejections", ["rejections"])
+    return current_rejections(spark, state)
+
+
 def stream_rejection_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the batches and return rejected lines per reason after the whole stream."""
-    state = _run(spark, data_dir, "stream_rejection_counts")
+    state = _run(spark, data_dir, "stream_rejection_counts", ["counts"])
     return current_rejection_counts(spark, state)
 
 
 def stream_gold_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the batches and return the gold totals after the whole stream."""
-    state = _run(spark, data_dir, "stream_gold_totals")
+    state = _run(spark, data_dir, "stream_gold_totals", ["silver"])
     return current_gold(spark, state)
 
 

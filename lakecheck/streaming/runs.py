@@ -1,97 +1,50 @@
 """Run statuses kept current while run-log records stream in.
 
-Records are grouped by ``run_id`` and handled by ``applyInPandasWithState``:
-the state of a run is the set of its distinct records (bounded by its
-activities and attempts), so a late record revises its run and a record
-delivered twice is ignored.  Every micro-batch emits the new summary of each
-run it touched; ``foreachBatch`` writes those rows to ``runs/epoch=N``
-(overwritten if the epoch is retried), and the current table keeps the row of
-the latest epoch per run.  The checkpoint makes stops and restarts safe.
+A streaming aggregation keeps one row per run and activity: its earliest
+start, latest end, record ids and latest attempt.  A late record revises its
+activity, and a record delivered twice changes nothing.  Every micro-batch
+writes the activities it touched to ``activities/epoch=N`` (overwritten if the
+epoch is retried); the current runs are added up from the latest row of each
+activity.  The checkpoint makes stops and restarts safe.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from lakecheck.plans.run_history import FAILED, IN_PROGRESS, SUCCEEDED
+from lakecheck.plans.run_history import summarize_activities
+from lakecheck.session import job_folder
+from lakecheck.sources.feeds import stream_path
 
 RUN_LOG_DDL = (
     "record_id bigint, run_id bigint, pipeline_name string, activity_name string, attempt int, status string, "
     "started_at timestamp_ntz, ended_at timestamp_ntz, duration_seconds double, message string, "
     "logged_at timestamp_ntz"
 )
-RUN_ROW_DDL = (
-    "run_id bigint, pipeline_name string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-    "duration_seconds double, activity_count int, attempt_rows int, run_status string"
-)
-STATE_DDL = "records string"
-
-_KEEP = ["record_id", "pipeline_name", "activity_name", "attempt", "status", "started_us", "ended_us"]
-
-
-def summarize_run(run_id: int, records: pd.DataFrame) -> dict:
-    """The run summary of one run's distinct records (same rules as the batch summary)."""
-    top = records.sort_values(["attempt", "record_id"]).groupby("activity_name").tail(1)
-    outcomes = set(top["status"])
-    status = FAILED if FAILED in outcomes else IN_PROGRESS if IN_PROGRESS in outcomes else SUCCEEDED
-    start = records["started_us"].min()
-    open_end = records["ended_us"].isna().any()
-    end = None if open_end else records["ended_us"].max()
-    return {
-        "run_id": run_id,
-        "pipeline_name": records["pipeline_name"].min(),
-        "started_at": pd.Timestamp(int(start), unit="us"),
-        "ended_at": None if end is None else pd.Timestamp(int(end), unit="us"),
-        "duration_seconds": None if end is None else (int(end) - int(start)) / 1_000_000.0,
-        "activity_count": int(records["activity_name"].nunique()),
-        "attempt_rows": int(len(records)),
-        "run_status": status,
-    }
-
-
-def _to_micros(series: pd.Series) -> pd.Series:
-    values = pd.to_datetime(series)
-    out = values.astype("int64") // 1000
-    return out.where(values.notna(), None).astype("object")
-
-
-def _update_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (run_id,) = key
-    known = pd.DataFrame(json.loads(state.get[0]), columns=_KEEP) if state.exists else pd.DataFrame(columns=_KEEP)
-    parts = [known]
-    for pdf in batches:
-        fresh = pdf.assign(started_us=_to_micros(pdf["started_at"]), ended_us=_to_micros(pdf["ended_at"]))[_KEEP]
-        parts.append(fresh)
-    records = pd.concat(parts, ignore_index=True).drop_duplicates("record_id", keep="first")
-    records["ended_us"] = records["ended_us"].astype("object").where(records["ended_us"].notna(), None)
-    state.update((json.dumps(records.astype(object).where(records.notna(), None).to_dict("records"),
-                             default=int),))
-    yield pd.DataFrame([summarize_run(run_id, records)])
-
-
-def run_status_stream(source: DataFrame) -> DataFrame:
-    """A streaming DataFrame of updated run rows, one per run touched by each micro-batch."""
-    return source.groupBy("run_id").applyInPandasWithState(
-        _update_run,
-        outputStructType=StructType.fromDDL(RUN_ROW_DDL),
-        stateStructType=StructType.fromDDL(STATE_DDL),
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+
+
+def activity_stream(source: DataFrame) -> DataFrame:
+    """A streaming DataFrame of activity rows, one per run and activity touched by each micro-batch."""
+    rows = source.groupBy("run_id", "activity_name").agg(
+        F.min("pipeline_name").alias("pipeline_name"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.max(F.col("ended_at").isNull()).alias("open_end"),
+        F.size(F.collect_set("record_id")).alias("records"),
+        F.max(F.struct("attempt", "record_id", "status")).alias("_last"),
     )
+    return rows.withColumn("outcome", F.col("_last.status")).drop("_last")
 
 
 def run_run_stream(spark: SparkSession, source: DataFrame, root: str, available_now: bool = True) -> None:
+    """Write the touched activities of every micro-batch until the source is drained (or forever)."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/runs/epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/activities/epoch={epoch_id}")
 
-    w = run_status_stream(source).writeStream.outputMode("update").foreachBatch(write).option(
+    w = activity_stream(source).writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", f"{root}/checkpoint"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -99,25 +52,24 @@ def run_run_stream(spark: SparkSession, source: DataFrame, root: str, available_
 
 
 def current_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The latest row of every run."""
-    rows = spark.read.parquet(f"{root}/runs")
-    latest = rows.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
-    return rows.join(latest, ["run_id", "epoch"]).select(*[f.split()[0] for f in RUN_ROW_DDL.split(", ")])
+    """One row per run, from the latest row of each of its activities."""
+    rows = spark.read.parquet(f"{root}/activities")
+    values = [c for c in rows.columns if c not in ("run_id", "activity_name", "epoch")]
+    latest = rows.groupBy("run_id", "activity_name").agg(F.max(F.struct("epoch", *values)).alias("_l"))
+    return summarize_activities(latest.select("run_id", "activity_name", "_l.*"))
 
 
-def read_run_log_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet") -> DataFrame:
+def read_run_log_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet files of the run log under ``path``."""
     return (
         spark.readStream.schema(StructType.fromDDL(RUN_LOG_DDL))
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(path)
     )
 
 
 def stream_run_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run log and return the run rows after the whole stream."""
-    from lakecheck.session import job_folder
-
     root = job_folder(spark, "stream_run_status")
-    run_run_stream(spark, read_run_log_stream(spark, data_dir, "run_log.parquet"), root)
+    run_run_stream(spark, read_run_log_stream(spark, stream_path(data_dir, "run_log")), root)
     return current_runs(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -93,3 +94,22 @@ def test_bag_difference_and_null_groups(spark):
     right = spark.createDataFrame([(None, Decimal("1.00"))], "g string, amount decimal(18,2)")
     rows = {r.g: r for r in reconcile_groups(left, right, "g", "amount", "l", "r").collect()}
     assert rows[None].count_difference == 0 and rows["x"].r_count is None and rows["x"].count_difference == 1
+
+
+def test_feed_checks_see_added_and_removed_columns(spark, tiny_dir):
+    from lakecheck.plans import quality as Q
+
+    folder = tempfile.mkdtemp(prefix="changed-feed-")
+    for name in ("order_feed", "customer_feed", "product_feed", "column_contracts"):
+        df = spark.read.parquet(f"{tiny_dir}/{name}.parquet")
+        if name == "customer_feed":
+            df = df.drop("customer_type").withColumn("loyalty_tier", F.lit(" "))  # a made-up column
+        df.write.parquet(f"{folder}/{name}.parquet")
+    customers = spark.read.parquet(f"{folder}/customer_feed.parquet").count()
+    presence = {r.column_name.lower().replace("_", ""): r.presence for r in Q.check_schema_job(spark, folder).collect()
+                if r.table_name == "customers"}
+    assert presence["customertype"] == "missing" and presence["loyaltytier"] == "unexpected"
+    assert presence["customerid"] == "ok"
+    found = {r.column_name: tuple(r)[2:] for r in Q.check_completeness_job(spark, folder).collect()
+             if r.table_name == "customer_feed"}
+    assert found["loyalty_tier"] == (customers, 0, customers) and "customer_type" not in found

@@ -78,8 +78,13 @@ def test_graph_walks(spark):
     names = ("pipeline_name", "activity_name", "depends_on")
     assert sorted(tuple(r) for r in graph.reachability(edges, *names).collect()) == [
         ("p", "a", "b", 1), ("p", "a", "c", 1), ("p", "a", "d", 2), ("p", "b", "d", 1), ("p", "c", "d", 1), ("p", "x", "d", 1)]
-    assert sorted((r.graph, tuple(r.path)) for r in graph.source_to_sink_paths(edges, *names).collect()) == [
-        ("p", ("a", "b", "d")), ("p", ("a", "c", "d")), ("p", ("x", "d")), ("q", ("s",))]
+    only_b = spark.createDataFrame([("p", "b")], "graph string, src string")
+    assert [tuple(r) for r in graph.reachability(edges, *names, only_b).collect()] == [("p", "b", "d", 1)]
+    order = {(r.graph, r.node): (r.level, sorted(r.parents), r.is_last) for r in
+             graph.dependency_order(edges, *names).collect()}
+    assert order == {
+        ("p", "a"): (0, [], False), ("p", "x"): (0, [], False), ("p", "b"): (1, ["a"], False),
+        ("p", "c"): (1, ["a"], False), ("p", "d"): (2, ["b", "c", "x"], True), ("q", "s"): (0, [], True)}
 
 
 def test_empty_input(spark):

@@ -109,3 +109,31 @@ def test_quantiles_lie_within_rank_error(spark, sf_dir):
         for q, v in ((0.5, r.p50), (0.95, r.p95)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(rank - math.ceil(q * n)) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_critical_path_through_many_layers(spark):
+    """20 layers of 3 activities have 3 ** 20 chains; each layer's heaviest activity is on the right one."""
+    names = [[f"n{layer:02d}{c}" for c in "abc"] for layer in range(20)]
+    edges = [("p", n, None) for n in names[0]]
+    edges += [("p", n, m) for above, layer in zip(names, names[1:]) for n in layer for m in above]
+    heavy = [layer[i % 3] for i, layer in enumerate(names)]
+    log = [(i, 1, "p", n, 1, "Succeeded", _t(i), _t(i + 1), 5.0 if n in heavy else 1.0, None, _t(i + 1))
+           for i, n in enumerate(n for layer in names for n in layer)]
+    (row,) = H.critical_paths(
+        spark.createDataFrame(log, LOG_SCHEMA),
+        spark.createDataFrame(edges, "pipeline_name string, activity_name string, depends_on string"),
+    ).collect()
+    assert row.critical_path == heavy
+    assert row.critical_path_seconds == 100.0
+
+
+def test_equal_chains_give_the_smallest_list(spark):
+    """Made-up activities without duration: a chain through 'b' ties with the direct one."""
+    edges = [("p", "a", None), ("p", "b", "a"), ("p", "c", "a"), ("p", "c", "b")]
+    log = [(i, 1, "p", n, 1, "Succeeded", _t(i), _t(i + 1), w, None, _t(i + 1))
+           for i, (n, w) in enumerate([("a", 2.0), ("b", 0.0), ("c", 1.0)])]
+    (row,) = H.critical_paths(
+        spark.createDataFrame(log, LOG_SCHEMA),
+        spark.createDataFrame(edges, "pipeline_name string, activity_name string, depends_on string"),
+    ).collect()
+    assert row.critical_path == ["a", "b", "c"]
