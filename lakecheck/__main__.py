@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable
 
 from lakecheck.plans import incremental, layered, quality, reconciliation, reporting, run_history, warehouse
+from lakecheck.sources.store import TableStore
 from lakecheck.streaming import orders as order_stream
 from lakecheck.streaming import runs as run_stream
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the whole result as Parquet here instead of showing rows")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    run.add_argument("--store", help="folder of stored tables that the job continues (jobs with a store only)")
     run.add_argument("--master", default="local[*]")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting KEY=VALUE")
     args = parser.parse_args(argv)
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, conf=conf)
     try:
-        result = registry[args.job](spark, args.data_dir)
+        job = registry[args.job]
+        result = job(spark, args.data_dir, TableStore(spark, args.store)) if args.store else job(spark, args.data_dir)
         if args.out:
             result.write.mode("errorifexists").parquet(args.out)
         else:

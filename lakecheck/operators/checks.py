@@ -130,6 +130,25 @@ def schema_check(feed: DataFrame, table_name: str, contract: Sequence[ColumnCont
     return spark.createDataFrame(out, schema)
 
 
+def contract_findings(typed: DataFrame, contract: Sequence[ColumnContract], location: Sequence[str]) -> Column:
+    """Per row: an array of ``(column_name, violation)`` for values that are NULL or too long against the contract."""
+    by_norm = {normalize_name(c): c for c in typed.columns if c not in location}
+    findings = [F.lit(None).cast("struct<column_name:string,violation:string>")]
+
+    def finding(column: str, violation: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(violation).alias("violation"))
+
+    for col in contract:
+        name = by_norm.get(normalize_name(col.column_name))
+        if name is None:
+            continue
+        if col.required:
+            findings.append(F.when(F.col(name).isNull(), finding(col.column_name, "null")))
+        if col.max_length is not None and isinstance(typed.schema[name].dataType, StringType):
+            findings.append(F.when(F.length(F.col(name)) > F.lit(col.max_length), finding(col.column_name, "too_long")))
+    return F.filter(F.array(*findings), lambda x: x.isNotNull())
+
+
 def contract_violations(
     typed: DataFrame,
     table_name: str,
@@ -141,29 +160,25 @@ def contract_violations(
     The checks of all columns are evaluated in one projection into an array of
     findings per row, which is exploded; rows without findings produce nothing.
     """
-    by_norm = {normalize_name(c): c for c in typed.columns if c not in location}
-    findings = []
-    for col in contract:
-        name = by_norm.get(normalize_name(col.column_name))
-        if name is None:
-            continue
-        field = typed.schema[name]
-        if col.required:
-            findings.append(F.when(F.col(name).isNull(), F.struct(F.lit(col.column_name).alias("column_name"),
-                                                                   F.lit("null").alias("violation"))))
-        if col.max_length is not None and isinstance(field.dataType, StringType):
-            findings.append(
-                F.when(F.length(F.col(name)) > F.lit(col.max_length),
-                       F.struct(F.lit(col.column_name).alias("column_name"), F.lit("too_long").alias("violation")))
-            )
-    if not findings:
-        return typed.sparkSession.createDataFrame(
-            [], "table_name string, source_file string, line_number int, column_name string, violation string"
-        )
-    exploded = typed.select(*location, F.explode(F.filter(F.array(*findings), lambda x: x.isNotNull())).alias("_v"))
+    exploded = typed.select(*location, F.explode(contract_findings(typed, contract, location)).alias("_v"))
     return exploded.select(F.lit(table_name).alias("table_name"), *location, "_v.column_name", "_v.violation")
 
 
+def contract_verdict(
+    typed: DataFrame,
+    table_name: str,
+    contract: Sequence[ColumnContract],
+    location: Sequence[str] = ("source_file", "line_number"),
+) -> DataFrame:
+    """One row for the table: rows, rows with a violation, and violations."""
+    broken = F.size(contract_findings(typed, contract, location))
+    return typed.select(broken.alias("_n")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col("_n") > 0, 1)).alias("violating_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violation_count"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
 class GateFailed(RuntimeError):
     """A quality gate found failing rows; the run must stop."""
 

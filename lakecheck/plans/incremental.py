@@ -285,6 +285,30 @@ def incremental_rerun_safe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver
 
 
+def apply_batches_to_store(store: TableStore, std_batches: DataFrame) -> DataFrame:
+    """Apply batches to the tables that the layered load left in ``store``; return the new silver orders.
+
+    Rejections of earlier calls stay, and the same batches applied again leave
+    the same tables.
+    """
+    silver, rejections = apply_batches_rerun_safe(
+        store.read(retail.SILVER_ORDERS),
+        distinct_order_keys(store.read(retail.BRONZE_ORDERS)),
+        std_batches,
+        store.read(retail.SILVER_CUSTOMERS),
+        store.read(retail.SILVER_PRODUCTS),
+    )
+    if store.exists("batch_rejections"):
+        both = store.read("batch_rejections").withColumn("_call", F.lit(0)).unionByName(
+            rejections.withColumn("_call", F.lit(1))
+        )
+        rejections = first_per_key(both, ["order_id", "rejection_reason"], [F.col("_call")]).drop("_call")
+    store.write("batch_rejections", rejections)
+    silver = store.write(retail.SILVER_ORDERS, silver)
+    store.write(retail.GOLD_REGION_SUMMARY, gold_summary(silver))
+    return silver
+
+
 def incremental_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected batch rows under the rerun-safe rules, one per order key and reason."""
     state = full_load_state(spark, data_dir)

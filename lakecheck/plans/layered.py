@@ -449,13 +449,13 @@ def bronze_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(retail.BRONZE_ORDERS, read_order_feed(spark, data_dir))
 
 
-def silver_gold_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole layered load from the landed feeds; return the gold table."""
+def silver_gold_build_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Run the whole layered load from the landed feeds into ``store``; return the gold table."""
     load = run_layered_load(
         read_customer_feed(spark, data_dir),
         read_product_feed(spark, data_dir),
         read_order_feed(spark, data_dir),
-        TableStore.for_job(spark, "silver_gold_build"),
+        store or TableStore.for_job(spark, "silver_gold_build"),
     )
     return load.gold
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lakecheck.functions import MONEY_TYPE, is_blank, parse_money, safe_ratio, trim_spaces
 from lakecheck.operators.checks import (
     attribute_drift,
+    GateFailed,
     completeness,
+    contract_verdict,
     contract_violations,
     domain_violations,
     duplicate_keys,
@@ -399,12 +401,31 @@ def contract_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
-def _layered(spark: SparkSession, data_dir: str, job: str):
+def quarantine_write_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write each typed table that keeps its column contract, and all violations to a quarantine table.
+
+    A table with any violation is not written, and what ``store`` held of it stays.
+    """
+    store = store or TableStore.for_job(spark, "quarantine_write")
+    contracts = read_contracts(read_table(spark, data_dir, "column_contracts"))
+    by_table = {name: [c for c in contracts if c.table_name == name] for name in CONTRACT_FEEDS}
+    tables = _typed_tables(spark, data_dir)
+    store.write("quarantine", reduce(
+        DataFrame.unionByName, [contract_violations(df, name, by_table[name]) for name, df in tables.items()]))
+    verdicts = store.write("quarantine_verdicts", reduce(
+        DataFrame.unionByName, [contract_verdict(df, name, by_table[name]) for name, df in tables.items()],
+    ).withColumn("written", F.col("violation_count") == 0))
+    for row in verdicts.where("written").collect():
+        store.write(row["table_name"], tables[row["table_name"]].drop(*LOCATION_COLUMNS))
+    return verdicts
+
+
+def _layered(spark: SparkSession, data_dir: str, job: str, store: TableStore | None = None):
     return run_layered_load(
         read_customer_feed(spark, data_dir),
         read_product_feed(spark, data_dir),
         read_order_feed(spark, data_dir),
-        TableStore.for_job(spark, job),
+        store or TableStore.for_job(spark, job),
     )
 
 
@@ -441,30 +462,61 @@ def _threshold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_gate(metrics, read_table(spark, data_dir, "metric_bounds"))
 
 
-def gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def _gates(spark: SparkSession, data_dir: str, job: str, store: TableStore | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run the layered load, judge and store both gates, and append the evidence: (checkpoint, threshold, evidence)."""
+    load = _layered(spark, data_dir, job, store)
+    cp = load.store.write("checkpoint_gate", checkpoint_gate(load.row_counts))
+    tg = load.store.write("threshold_gate", _threshold_rows(spark, data_dir))
+    return cp, tg, load.store.append("evidence_log", evidence_rows(cp, tg))
+
+
+def gated_run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The full gated run: layered load, checkpoint gate, threshold gate, evidence.
 
     Writes both gates' rows and the evidence, then stops with
     :class:`~lakecheck.operators.checks.GateFailed` naming every failing table
-    or metric.  Returns the evidence rows when every gate passed.
+    and metric.  Returns the evidence rows when every gate passed.
     """
-    load = _layered(spark, data_dir, "gated_run")
-    store = load.store
-    cp = store.write("checkpoint_gate", checkpoint_gate(load.row_counts))
-    tg = store.write("threshold_gate", _threshold_rows(spark, data_dir))
-    evidence = store.append("evidence_log", evidence_rows(cp, tg))
-    enforce(cp, "table_name", "checkpoint gate")
-    enforce(tg, "metric_name", "threshold gate")
+    cp, tg, evidence = _gates(spark, data_dir, "gated_run", store)
+    both = cp.select(F.col("table_name").alias("gate_row"), "passed").unionByName(
+        tg.select(F.col("metric_name").alias("gate_row"), "passed")
+    )
+    enforce(both, "gate_row", "gates")
     return evidence
 
 
-def evidence_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather both gates' results into the stored evidence table (appended)."""
-    load = _layered(spark, data_dir, "evidence_log")
-    store = load.store
-    cp = store.write("checkpoint_gate", checkpoint_gate(load.row_counts))
-    tg = store.write("threshold_gate", _threshold_rows(spark, data_dir))
-    return store.append("evidence_log", evidence_rows(cp, tg))
+def gated_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start one gated run and return how each of its steps went, also when a gate stopped it."""
+    store = TableStore.for_job(spark, "gated_run")
+    try:
+        gated_run(spark, data_dir, store)
+    except GateFailed:
+        pass  # the stored gate rows tell which rows failed
+
+    def step(order: int, name: str, failing: DataFrame) -> DataFrame:
+        return failing.select(
+            F.lit(order).alias("step_order"),
+            F.lit(name).alias("step_name"),
+            F.when(F.size("failing_rows") > 0, F.lit("Failed")).otherwise(F.lit("Succeeded")).alias("status"),
+            "failing_rows",
+        )
+
+    def failing(gate: str, name: str) -> DataFrame:
+        failed = ~F.coalesce(F.col("passed"), F.lit(False))
+        return store.read(gate).agg(F.sort_array(F.collect_list(F.when(failed, F.col(name)))).alias("failing_rows"))
+
+    nothing = spark.range(1).select(F.array().cast("array<string>").alias("failing_rows"))
+    return (
+        step(1, "layered_load", nothing)
+        .unionByName(step(2, "checkpoint_gate", failing("checkpoint_gate", "table_name")))
+        .unionByName(step(3, "threshold_gate", failing("threshold_gate", "metric_name")))
+        .unionByName(step(4, "evidence_log", nothing))
+    )
+
+
+def evidence_log_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Append both gates' results to the evidence table of ``store``; return the whole table."""
+    return _gates(spark, data_dir, "evidence_log", store)[2]
 
 
 # ---------------------------------------------------------------------------

@@ -207,9 +207,9 @@ def merge_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_diff(before, after)
 
 
-def region_snapshot_ctas_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the region summary as a snapshot table (a new version replaces any earlier one)."""
-    store = TableStore.for_job(spark, "region_snapshot")
+def region_snapshot_ctas_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the region summary as a snapshot table, replacing the one that ``store`` holds."""
+    store = store or TableStore.for_job(spark, "region_snapshot")
     return store.write("region_sales_snapshot", region_summary_job(spark, data_dir))
 
 

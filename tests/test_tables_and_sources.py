@@ -112,3 +112,54 @@ def test_write_after_a_stopped_write(spark, tmp_path):
     (tmp_path / "t" / "v0").mkdir(parents=True)  # what a stopped write leaves: a folder without its success marker
     assert store.write("t", spark.range(3)).count() == 3
     assert store.versions("t") == [1]
+
+
+def test_jobs_continue_the_tables_of_a_named_store(spark, tiny_dir):
+    from lakecheck.plans import incremental, layered, quality, warehouse
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="lasting-store-"))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    layered.silver_gold_build_job(spark, tiny_dir, store)
+    batches = incremental.read_std_batches(spark, tiny_dir)
+    first = rows(incremental.apply_batches_to_store(store, batches))
+    rejected = rows(store.read("batch_rejections"))
+    assert first == rows(incremental.incremental_rerun_safe_job(spark, tiny_dir))
+    assert first == rows(incremental.apply_batches_to_store(store, batches))
+    assert rejected == rows(store.read("batch_rejections")) == rows(incremental.incremental_rejections_job(spark, tiny_dir))
+    snapshot = rows(warehouse.region_snapshot_ctas_job(spark, tiny_dir, store))
+    assert snapshot == rows(warehouse.region_snapshot_ctas_job(spark, tiny_dir, store))
+    once = rows(quality.evidence_log_job(spark, tiny_dir, store))
+    assert rows(quality.evidence_log_job(spark, tiny_dir, store)) == sorted(once + once, key=repr)
+
+
+def test_quarantine_keeps_the_stored_table_of_a_refused_one(spark, tiny_dir):
+    from lakecheck.plans import quality
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="quarantine-store-"))
+    for name in ("customers", "products", "sales_orders"):
+        store.write(name, spark.createDataFrame([("earlier",)], "k string"))
+    verdicts = {r.table_name: r for r in quality.quarantine_write_job(spark, tiny_dir, store).collect()}
+    found = quality.contract_violations_job(spark, tiny_dir).groupBy("table_name").count().collect()
+    assert {r["table_name"]: r["count"] for r in found} == {
+        n: r.violation_count for n, r in verdicts.items() if r.violation_count}
+    for name, verdict in verdicts.items():
+        assert verdict.written == (verdict.violation_count == 0)
+        assert (store.read(name).columns == ["k"]) != verdict.written
+
+
+def test_gated_run_reports_what_its_error_names(spark, tiny_dir):
+    from lakecheck.operators.checks import GateFailed
+    from lakecheck.plans import quality
+
+    steps = quality.gated_run_job(spark, tiny_dir).orderBy("step_order").collect()
+    assert [s.step_name for s in steps] == ["layered_load", "checkpoint_gate", "threshold_gate", "evidence_log"]
+    failing = sorted(n for s in steps for n in s.failing_rows)
+    try:
+        quality.gated_run(spark, tiny_dir)
+        named = []
+    except GateFailed as stop:
+        named = str(stop).split(": ")[1].split(", ")
+    assert named == failing
