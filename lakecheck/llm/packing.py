@@ -11,9 +11,11 @@ looks up their places in the fillings.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,8 @@ END_ID = 1
 SEARCH_STEPS = 2000
 #: Pieces of one length are numbered in so many groups, so that a very common length is shared between tasks.
 NUMBERING_GROUPS = 64
-_CACHED_WORDS = 400_000
+#: Words, and parts of words, whose ids one Python worker keeps: about 130 MB each.
+_CACHED_WORDS = 600_000
 
 
 class Filling(NamedTuple):
@@ -87,15 +90,32 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filli
 
 
 class WordTokenizer:
-    """Token ids of texts by a vocabulary that splits at white space, with the ids of common words kept."""
+    """Token ids of texts by a vocabulary that splits at white space, with the ids of common words kept.
+
+    Words differ mostly by capitals, digits and punctuation around the same letters.  A word of Latin characters is
+    therefore cut into the parts that the vocabulary splits it into, and only parts not met before are encoded,
+    many at a time: each part ends with the only one of its tokens that marks a word end.  Words with other
+    characters are encoded whole.
+    """
 
     #: White space for the vocabulary's own splitting; Python's str.split() also splits at U+001C to U+001F.
     _OTHER_SPACES = "\x1c\x1d\x1e\x1f"
+    _WORD_END = "</w>"
+    #: Characters up to U+017F, which all are in composed form, but for U+0130, whose lower case is two characters.
+    _LATIN = re.compile("[!-~\xa1-\u012f\u0131-\u017f]+")
+    _LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u017f"
+    _DIGITS = "0-9\xb2\xb3\xb9\xbc-\xbe"
+    #: The vocabulary's parts of a word: English endings, runs of letters, single digits, runs of anything else.
+    _PARTS = re.compile(f"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self._WORD_END)]] = True
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a NULL text has none."""
@@ -103,18 +123,42 @@ class WordTokenizer:
         odd = [i for i, x in enumerate(texts) if x and any(c in x for c in self._OTHER_SPACES)]
         if len(self.words) > _CACHED_WORDS:
             self.words = {}
-        new = list({word for words in split for word in words if word not in self.words})
-        for low in range(0, len(new), 4096):
-            part = new[low : low + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.words[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn_words(set().union(*split).difference(self.words))
         known = self.words
         out = [b"".join([known[x] for x in words]) for words in split]
         for i in odd:
-            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+            out[i] = self._encode_whole([texts[i]])[0]
+        return out
+
+    def _learn_words(self, words: set[str]) -> None:
+        latin = {x: self._PARTS.findall(x.lower()) for x in words if self._LATIN.fullmatch(x)}
+        if len(self.parts) > _CACHED_WORDS:
+            self.parts = {}
+        new = list({part for parts in latin.values() for part in parts if part not in self.parts})
+        groups = [new[low : low + 256] for low in range(0, len(new), 256)]
+        for group, ids in zip(groups, self._encode_whole([" ".join(x) for x in groups]), strict=True):
+            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
+            starts = [0, *ends[:-1].tolist()]
+            self.parts.update((part, ids[low:high]) for part, low, high in zip(group, starts, ends.tolist(), strict=True))
+        known = self.parts
+        self.words.update((word, b"".join([known[x] for x in parts])) for word, parts in latin.items())
+        others = [x for x in words if x not in latin]
+        self.words.update(zip(others, self._encode_whole(others), strict=True))
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        out = []
+        for low in range(0, len(texts), 4096):
+            found = self.tokenizer.encode_batch_fast(texts[low : low + 4096], add_special_tokens=False)
+            out += [np.array(x.ids, "<u4").tobytes() for x in found]
         return out
 
 
+@cache
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process; tasks that run in it one after another share the words it knows."""
+    return WordTokenizer(path)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids, with the end id after them, into pieces of at most ``capacity`` ids.
 
@@ -123,7 +167,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for low in range(0, batch.num_rows, 256):

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import itertools
 import math
+import os
 import random
 import re
 
@@ -161,6 +162,17 @@ def test_packing_is_gapless_and_tight(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_token_ids_are_those_of_the_vocabulary():
+    words = packing.worker_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = [chr(i) for i in range(1, 0x250)] + list("sStTreVELlmMdD  ..,,0123\u0301\u0130\u4e00\u200b")
+    chosen = random.Random(3)
+    texts = ["".join(chosen.choices(letters, k=chosen.randint(0, 30))) for _ in range(5000)]
+    texts += ["", "<|endoftext|> </w>", "It's Rock'n'roll, they'RE 100% sure.", *(f"{chr(i)}a 'S{chr(i)}" for i in range(1, 0x3000))]
+    plain = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert words.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in plain]
+    assert words.encode([None]) == [b""]
+
+
 def test_fillings_use_every_piece_once():
     counts = {7: 3, 5: 4, 3: 10, 2: 1, 10: 2}
     used = collections.Counter()
