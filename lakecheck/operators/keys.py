@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows with a NULL key are joined in this many parts.
+NULL_KEY_PARTS = 1024
+
+
 def nulls_first(col: Column | str) -> list[Column]:
     """Sort fields that put NULL before every value when compared ascending."""
     c = F.col(col) if isinstance(col, str) else col
@@ -72,14 +76,14 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Attach a per-key aggregate (one row per key, NULL as one key) to every row of ``rows``.
 
-    Rows with a non-NULL key use a plain equi-join on ``key``, which the
-    aggregate's own hash partitioning already satisfies; rows with a NULL key,
-    which may be a very large group, get the single NULL-key row by broadcast,
-    so that group is never gathered into one task.
+    One equi-join does it all.  Rows with a NULL key, which may be a very large group, are dealt over
+    :data:`NULL_KEY_PARTS` parts by their content, and the aggregate's NULL row is repeated once for each part.
     """
-    known = rows.where(F.col(key).isNotNull()).join(per_key.where(F.col(key).isNotNull()), key, "inner")
-    unknown = attach_scalars(rows.where(F.col(key).isNull()), per_key.where(F.col(key).isNull()).drop(key))
-    return known.unionByName(unknown.select(*known.columns))
+    parts = F.sequence(F.lit(0), F.lit(NULL_KEY_PARTS - 1))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_PARTS)).cast("int")
+    left = rows.withColumn("_part", F.when(F.col(key).isNull(), spread).otherwise(0))
+    right = per_key.withColumn("_part", F.explode(F.when(F.col(key).isNull(), parts).otherwise(F.array(F.lit(0)))))
+    return join_null_safe(left, right, [key, "_part"]).drop("_part")
 
 
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:

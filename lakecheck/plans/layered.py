@@ -26,7 +26,10 @@ from lakecheck.plans import retail
 from lakecheck.sources.feeds import (
     CUSTOMER_FEED_COLUMNS,
     LOCATION_COLUMNS,
+    ORDER_FEED_COLUMNS,
     PRODUCT_FEED_COLUMNS,
+    as_text_feed,
+    csv_lines,
     read_customer_feed,
     read_order_feed,
     read_product_feed,
@@ -146,7 +149,7 @@ def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataF
         F.col("source_file").alias("_file"),
         F.col("line_number").alias("_line"),
     ]
-    firsts = lines.groupBy("order_id").agg(F.min(F.struct(*order_fields)).alias("_first"))
+    firsts = std_orders.groupBy("order_id").agg(F.min(F.struct(*order_fields)).alias("_first"))
     keyed = join_key_aggregate(lines, firsts, "order_id").withColumn(
         "_original", F.struct(*order_fields) == F.col("_first")
     )
@@ -347,16 +350,22 @@ def land_csv_feeds(
     """Land CSV files unchanged as all-text bronze tables, one per name in ``files``.
 
     Each file (or folder or glob) is read with its header, every business
-    column as text bound by name, plus the file name as ``source_file``; the
+    column as text bound by name, plus ``source_file`` and ``line_number``; the
     table is replaced, so reloading the same files gives the same bronze.
     """
-    from lakecheck.sources.feeds import as_text_feed, csv_scan
+    return {name: store.write(name, as_text_feed(csv_lines(spark, path), columns[name])) for name, path in files.items()}
 
-    landed = {}
-    for name, path in files.items():
-        raw = csv_scan(spark, path).withColumn("source_file", F.col("_metadata.file_name"))
-        landed[name] = store.write(name, as_text_feed(raw, columns[name], keep=["source_file"]))
-    return landed
+
+def load_csv_files(
+    spark: SparkSession, customer_files: str, product_files: str, order_files: str, store: TableStore
+) -> LayeredLoad:
+    """Run the whole load, from CSV files (or folders or globs) with headers to the gold table."""
+    return run_layered_load(
+        as_text_feed(csv_lines(spark, customer_files), CUSTOMER_FEED_COLUMNS),
+        as_text_feed(csv_lines(spark, product_files), PRODUCT_FEED_COLUMNS),
+        as_text_feed(csv_lines(spark, order_files), ORDER_FEED_COLUMNS),
+        store,
+    )
 
 
 # ---------------------------------------------------------------------------

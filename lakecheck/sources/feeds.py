@@ -8,7 +8,7 @@ rules of :mod:`lakecheck.functions.parse`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Columns of the raw feeds, in landing order.  ``source_file`` and
@@ -48,6 +48,28 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`csv_scan` with ``source_file`` and ``line_number``, the position of each record in its file from 1.
+
+    Spark reads a large file in blocks.  Records are numbered within their block, and the counts of the
+    blocks before it, one row per block, give where its numbers start; so no file passes through one task.
+    """
+    lines = csv_scan(spark, path).select(
+        "*",
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return lines.join(starts, ["_path", "_block"]).withColumn("line_number", number).drop(
+        "_path", "_block", "_id", "_first", "_lines", "_before"
+    )
+
+
 def as_text_feed(df: DataFrame, business_columns: list[str], keep: list[str] | None = None) -> DataFrame:
     """Select a feed's business columns by name as strings, plus location columns.
 

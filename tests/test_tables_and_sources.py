@@ -163,3 +163,32 @@ def test_gated_run_reports_what_its_error_names(spark, tiny_dir):
     except GateFailed as stop:
         named = str(stop).split(": ")[1].split(", ")
     assert named == failing
+
+
+def test_csv_files_load_up_to_gold(spark):
+    from lakecheck.plans.layered import load_csv_files
+
+    folder = tempfile.mkdtemp(prefix="csv-load-")
+    # made-up feeds: C1 is landed twice, SO2 has an unknown customer and SO1 comes again at the end
+    orders = [f"SO{i},2025-01-05,{'C9' if i == 2 else 'C1'},P1,1,2.00,2.00,Shipped" for i in range(1, 301)]
+    files = {
+        "customers": ["customer_id,customer_name,region,customer_type,is_active", "C1,Ana,North,SMB,Y", "C1,Ana,South,SMB,Y"],
+        "products": ["product_id,product_name,category,standard_price,is_active", "P1,Pen,Office,2.00,Y"],
+        "orders": [",".join(ORDER_FEED_COLUMNS), *orders, orders[0]],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")  # several blocks for the orders
+    try:
+        paths = [os.path.join(folder, f"{name}.csv") for name in files]
+        load = load_csv_files(spark, *paths, TableStore(spark, tempfile.mkdtemp(prefix="csv-load-store-")))
+        assert spark.read.csv(paths[2]).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    landed = load.tables["bronze_orders"].orderBy("line_number").collect()
+    assert [(r.line_number, r.order_id) for r in landed] == [(i + 1, x.split(",")[0]) for i, x in enumerate(files["orders"][1:])]
+    assert [(r.region, r.order_count, str(r.total_order_amount)) for r in load.gold.collect()] == [("South", 299, "598.00")]
+    reasons = sorted((r.order_id, r.rejection_reason) for r in load.tables["silver_order_rejections"].collect())
+    assert [x for x, _ in reasons] == ["SO1", "SO2"] and reasons[0][1] == "Duplicate OrderID"
