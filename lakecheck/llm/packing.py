@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakecheck.session import checkpoint_dir
+from lakecheck.session import job_folder
 
 CAPACITY = 4096
 END_ID = 1
@@ -162,7 +162,7 @@ def worker_tokenizer(path: str) -> WordTokenizer:
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids, with the end id after them, into pieces of at most ``capacity`` ids.
 
-    Returns doc_id, piece (from 0), start, length and ids_crc32.  NULL and empty texts give one piece that is
+    Returns doc_id, piece (from 0), start, length, ids and ids_crc32.  NULL and empty texts give one piece that is
     the end id alone.
     """
 
@@ -172,33 +172,40 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                rows = []
+                rows, pieces = [], []
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()), strict=True):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at : at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                        pieces.append(own)
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                      ["doc_id", "piece", "start", "length", "ids_crc32"])
+                columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+                bounds = np.cumsum([0, *(len(x) // 4 for x in pieces)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(pieces), "<i4")))
+                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece of every document its sequence and its place in it.
 
-    Returns the columns of :func:`tokenize_pieces` with sequence_id and offset.  Sequences have no gaps and hold
-    at most ``capacity`` ids.  Repeated rows are packed as often as they occur.  ``tokenizer_path`` is a
+    Returns doc_id, piece (from 0), start (its first id's place in the document), length, ids, sequence_id and
+    offset.  The ids of a sequence's pieces, joined in the order of their offsets, are the sequence: it has no gaps
+    and at most ``capacity`` ids.  Repeated rows are packed as often as they occur.  ``tokenizer_path`` is a
     vocabulary file of the tokenizers library that splits words at white space; by default the one for words in the
     folder that TOKENIZER_DIR names.  An empty input gives no rows.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Stored by column, so that only the last join reads the ids.
+    folder = job_folder(spark, "packing")
+    tokenize_pieces(docs, path, capacity).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(NUMBERING_GROUPS)).alias("part")
-    pieces = tokenize_pieces(docs, path, capacity).select("*", group).checkpoint()
+    pieces = stored.select("row", "doc_id", "piece", "length", "ids_crc32", group)
 
     # At most one row for each possible length and numbering group.
     sizes = sorted((x.length, x.part, x["count"]) for x in pieces.groupBy("length", "part").count().collect())
@@ -210,7 +217,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     slots = filling_slots(pack_lengths(counts, capacity))
 
     number = F.expr("row_number() over (partition by length, part order by doc_id, piece, ids_crc32) - 1")
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,11 +224,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
             numbers = before[length, batch.column("part").to_numpy()] + batch.column("number").to_numpy()
             at = np.searchsorted(slots["key"], length << 48 | numbers, side="right") - 1
             sequence = slots["sequence"][at] + numbers - (slots["key"][at] & ((1 << 48) - 1))
-            yield pa.record_batch([*(batch.column(x) for x in columns), pa.array(sequence), pa.array(slots["offset"][at])],
-                                  [*columns, "sequence_id", "offset"])
+            yield pa.record_batch([batch.column("row"), pa.array(sequence), pa.array(slots["offset"][at])],
+                                  ["row", "sequence_id", "offset"])
 
-    return pieces.withColumn("number", number.cast("long")).mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    numbered = pieces.withColumn("number", number.cast("long")).select("row", "length", "part", "number")
+    places = numbered.mapInArrow(place, "row long, sequence_id long, offset long")
+    return stored.drop("ids_crc32").join(places, "row").select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def filling_slots(fillings: list[Filling]) -> dict[str, np.ndarray]:
@@ -247,5 +255,16 @@ def filling_slots(fillings: list[Filling]) -> dict[str, np.ndarray]:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 ids."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into sequences of 4096 ids, with the crc32 of each piece's ids in place of the ids."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+            sums = [zlib.crc32(values[low:high]) for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(sums, pa.int64()), *batch.columns[-2:]],
+                                  [*kept, "ids_crc32", "sequence_id", "offset"])
+
+    kept = ["doc_id", "piece", "start", "length"]
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).mapInArrow(
+        digest, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -162,6 +162,19 @@ def test_packing_is_gapless_and_tight(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packed_sequences_hold_the_ids_of_every_document(docs):
+    tokenizer = packing.worker_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer
+    want = collections.Counter()
+    for r in docs.collect():
+        want[r.doc_id, (*tokenizer.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID)] += 1
+    pieces = collections.defaultdict(list)
+    for r in packing.pack_documents(docs.where("doc_id is not null and doc_id <> 3"), capacity=256).collect():
+        assert r.length == len(r.ids)
+        pieces[r.doc_id].append((r.start, r.ids))
+    found = {(doc_id, tuple(x for _, ids in sorted(parts) for x in ids)): 1 for doc_id, parts in pieces.items()}
+    assert found == {x: n for x, n in want.items() if x[0] not in (None, 3)}
+
+
 def test_token_ids_are_those_of_the_vocabulary():
     words = packing.worker_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     letters = [chr(i) for i in range(1, 0x250)] + list("sStTreVELlmMdD  ..,,0123\u0301\u0130\u4e00\u200b")
