@@ -22,6 +22,9 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 _BATCH_RUNS = 2048
 _KEPT_RUNS = 1 << 16
+#: Texts of each language, about, that the limits are learned from, and texts of similar length that share a limit.
+_LIMIT_TEXTS = 5000
+_LIMIT_GROUP = 500
 
 
 def letter_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -175,14 +178,51 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.1, least_chars: int = 50) -> DataFrame:
+def learn_limits(docs: DataFrame, prototypes: dict[str, np.ndarray], least_chars: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The least cosine expected of a text in each language of ``prototypes``, by its number of characters.
+
+    Per language: the lengths from which the limits hold, and the limits.  Longer texts come nearer to their
+    prototype, so an even sample of the language's texts is sorted by length and cut into groups; the limit of a
+    group is three quarters of the cosine that all but 1 % of it reach.  Texts nearer to another language than to
+    their own ``lang`` do not count.  The limit is 0 for a language without such texts.
+    """
+    labelled = docs.where(F.col("lang").isin(list(prototypes)) & (F.length("text") >= least_chars))
+    shares = [F.lit(x) for row in labelled.groupBy("lang").count().collect() for x in (row.lang, _LIMIT_TEXTS / row["count"])]
+    if not shares:
+        return [(np.zeros(1), np.zeros(1))] * len(prototypes)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    sample = labelled.where(place < F.element_at(F.create_map(*shares), F.col("lang"))).select("text", "lang")
+    names = pa.array(list(prototypes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _language_scorer(prototypes)
+        for batch in batches:
+            best, cosine = score(batch.column(0))
+            own = pc.index_in(batch.column(1), names).to_numpy(zero_copy_only=False) == best
+            yield pa.record_batch([pa.array(best), pc.utf8_length(batch.column(0)).cast(pa.int64()), pa.array(cosine)],
+                                  ["best", "size", "cosine"]).filter(pa.array(own))
+
+    rows = np.array(sample.mapInArrow(run, "best long, size long, cosine double").collect(), float).reshape(-1, 3)
+    limits = []
+    for i in range(len(prototypes)):
+        own = rows[rows[:, 0] == i]
+        groups = np.array_split(own[np.lexsort((own[:, 2], own[:, 1]))], max(1, len(own) // _LIMIT_GROUP))
+        limits.append((np.array([x[0, 1] if len(x) else 0 for x in groups]),
+                       np.array([0.75 * np.quantile(x[:, 2], 0.01, method="lower") if len(x) else 0 for x in groups])))
+    return limits
+
+
+def keep_identified(docs: DataFrame, least_chars: int = 50) -> DataFrame:
     """``docs`` without texts in no known language: those without a letter, and long enough ones unlike any prototype.
 
-    The prototypes are learned from the rows with a ``lang``.  When there are none, only texts without a letter go.
+    The prototypes, and how near to them a text must be (:func:`learn_limits`), are learned from the rows with a
+    ``lang``.  When there are none, only texts without a letter go.  Texts of fewer than ``least_chars`` characters
+    are too short to tell and stay.
     """
     prototypes = learn_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    limits = learn_limits(docs, prototypes, least_chars)
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +230,11 @@ def keep_identified(docs: DataFrame, least_score: float = 0.1, least_chars: int
         for batch in batches:
             best, cosine = score(batch.column(place))
             sizes = pc.fill_null(pc.utf8_length(batch.column(place)), 0).to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array((best >= 0) & ((cosine >= least_score) | (sizes < least_chars))))
+            least = np.zeros(len(best))
+            for i, (begins, values) in enumerate(limits):
+                own = best == i
+                least[own] = values[np.maximum(np.searchsorted(begins, sizes[own], side="right") - 1, 0)]
+            yield batch.filter(pa.array((best >= 0) & ((cosine >= least) | (sizes < least_chars))))
 
     return docs.mapInArrow(run, docs.schema)
 

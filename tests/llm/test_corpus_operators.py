@@ -248,6 +248,18 @@ def test_languages_are_told_apart(spark):
     assert {r.doc_id for r in language.keep_identified(table).collect()} == set(range(120))
 
 
+def test_texts_in_an_unknown_language_go(spark):
+    pick = random.Random(8)
+    languages = {"aa": ["ka", "to", "mi", "ru", "sel"], "bb": ["sch", "ung", "ein", "er", "mi"], None: ["ka", "ung", "pol", "dwi", "ost"]}
+    rows = []
+    for i in range(600):
+        lang = list(languages)[i % 3]
+        rows.append((i, " ".join("".join(pick.choices(languages[lang], k=3)) for _ in range(pick.randint(10, 200))), lang))
+    noise = " ".join("".join(pick.choices("katomiruselschungeinr", k=pick.randint(2, 10))) for _ in range(3000))
+    table = spark.createDataFrame([*rows, (900, noise, None), (901, "pol dwi", None)], DOCS)
+    assert {r.doc_id for r in language.keep_identified(table).collect()} == {i for i, _, lang in rows if lang} | {901}
+
+
 def test_toxic_segments_and_classifiers(spark):
     segments = toxicity.maximal_segments(np.array([1.0, 1.0, 5.0]), np.array([0, 2, 100]))
     assert [(a, b) for a, b, _ in segments] == [(0, 2), (100, 100)]
