@@ -5,7 +5,8 @@ pieces of each length, at most one number per possible length.  Bin completion t
 the longest piece left: a branch-and-bound search over undominated fillings, pruned by the waste it could still
 save, starting from the best-fit filling.  A filling is repeated as often as the numbers allow, so the search
 does the same work for a thousand pieces as for a trillion.  Spark numbers the pieces of each length and
-looks up their places in the fillings.
+looks up their places in the fillings.  The search never goes back to an earlier sequence, so a small corpus can
+take a sequence more than it needs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +34,10 @@ END_ID = 1
 SEARCH_STEPS = 2000
 #: Pieces of one length are numbered in so many groups, so that a very common length is shared between tasks.
 NUMBERING_GROUPS = 64
-#: Words, and parts of words, whose ids one Python worker keeps: about 130 MB each.
-_CACHED_WORDS = 600_000
+#: Parts of words whose ids one Python worker keeps: about 80 MB.
+_CACHED_PARTS = 400_000
+#: Longer parts are encoded anew each time that the others fill their room.
+_LONGEST_CACHED = 48
 
 
 class Filling(NamedTuple):
@@ -90,23 +94,23 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filli
 
 
 class WordTokenizer:
-    """Token ids of texts by a vocabulary that splits at white space, with the ids of common words kept.
+    """Token ids of texts by a vocabulary that splits at white space, with the ids of common parts of words kept.
 
-    Words differ mostly by capitals, digits and punctuation around the same letters.  A word of Latin characters is
-    therefore cut into the parts that the vocabulary splits it into, and only parts not met before are encoded,
-    many at a time: each part ends with the only one of its tokens that marks a word end.  Words with other
-    characters are encoded whole.
+    A text of Latin characters is cut into the parts that the vocabulary splits its words into, and only parts not
+    met before are encoded, many at a time: each part ends with the only one of its tokens that marks a word
+    end.  Texts with other characters are cut into words, and words with such characters are encoded whole.
     """
 
     #: White space for the vocabulary's own splitting; Python's str.split() also splits at U+001C to U+001F.
     _OTHER_SPACES = "\x1c\x1d\x1e\x1f"
     _WORD_END = "</w>"
     #: Characters up to U+017F, which all are in composed form, but for U+0130, whose lower case is two characters.
-    _LATIN = re.compile("[!-~\xa1-\u012f\u0131-\u017f]+")
+    _LATIN = re.compile("[\t-\r !-~\xa1-\u012f\u0131-\u017f]*")
     _LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u017f"
     _DIGITS = "0-9\xb2\xb3\xb9\xbc-\xbe"
     #: The vocabulary's parts of a word: English endings, runs of letters, single digits, runs of anything else.
-    _PARTS = re.compile(f"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
+    _PARTS = re.compile(
+        f"[{_LETTERS}]+|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{_DIGITS}]|[^\\s{_LETTERS}{_DIGITS}]+")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -114,36 +118,41 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self._WORD_END)]] = True
-        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a NULL text has none."""
-        split = [(x or "").split() for x in texts]
-        odd = [i for i, x in enumerate(texts) if x and any(c in x for c in self._OTHER_SPACES)]
-        if len(self.words) > _CACHED_WORDS:
-            self.words = {}
-        self._learn_words(set().union(*split).difference(self.words))
-        known = self.words
-        out = [b"".join([known[x] for x in words]) for words in split]
-        for i in odd:
-            out[i] = self._encode_whole([texts[i]])[0]
-        return out
-
-    def _learn_words(self, words: set[str]) -> None:
-        latin = {x: self._PARTS.findall(x.lower()) for x in words if self._LATIN.fullmatch(x)}
-        if len(self.parts) > _CACHED_WORDS:
-            self.parts = {}
-        new = list({part for parts in latin.values() for part in parts if part not in self.parts})
-        groups = [new[low : low + 256] for low in range(0, len(new), 256)]
+        if len(self.parts) > _CACHED_PARTS:
+            # Common parts are met early, so the oldest ones stay.
+            short = ((part, ids) for part, ids in self.parts.items() if len(part) <= _LONGEST_CACHED)
+            self.parts = dict(islice(short, _CACHED_PARTS // 2))
+        texts = [x or "" for x in texts]
+        latin = [self._LATIN.fullmatch(x) is not None for x in texts]
+        split = [self._PARTS.findall(x.lower()) if plain else [] for x, plain in zip(texts, latin, strict=True)]
+        self._learn_parts(set().union(*split).difference(self.parts))
+        ids_of = self.parts.__getitem__
+        return [b"".join(map(ids_of, parts)) if plain else self._encode_words(text)
+                for text, parts, plain in zip(texts, split, latin, strict=True)]
+
+    def _learn_parts(self, new: set[str]) -> None:
+        listed = list(new)
+        groups = [listed[low : low + 256] for low in range(0, len(listed), 256)]
         for group, ids in zip(groups, self._encode_whole([" ".join(x) for x in groups]), strict=True):
             ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)
             starts = [0, *ends[:-1].tolist()]
             self.parts.update((part, ids[low:high]) for part, low, high in zip(group, starts, ends.tolist(), strict=True))
-        known = self.parts
-        self.words.update((word, b"".join([known[x] for x in parts])) for word, parts in latin.items())
-        others = [x for x in words if x not in latin]
-        self.words.update(zip(others, self._encode_whole(others), strict=True))
+
+    def _encode_words(self, text: str) -> bytes:
+        """The ids of a text with other than Latin characters."""
+        if any(space in text for space in self._OTHER_SPACES):
+            return self._encode_whole([text])[0]
+        words = text.split()
+        split = {x: self._PARTS.findall(x.lower()) for x in set(words) if self._LATIN.fullmatch(x)}
+        self._learn_parts(set().union(*split.values()).difference(self.parts))
+        ids = {x: b"".join(map(self.parts.__getitem__, parts)) for x, parts in split.items()}
+        others = [x for x in set(words) if x not in split]
+        ids.update(zip(others, self._encode_whole(others), strict=True))
+        return b"".join(map(ids.__getitem__, words))
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         out = []
@@ -155,7 +164,7 @@ class WordTokenizer:
 
 @cache
 def worker_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process; tasks that run in it one after another share the words it knows."""
+    """The tokenizer of this Python process; tasks that run in it one after another share the parts it knows."""
     return WordTokenizer(path)
 
 
@@ -192,8 +201,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece of every document its sequence and its place in it.
 
-    Returns doc_id, piece (from 0), start (its first id's place in the document), length, ids, sequence_id and
-    offset.  The ids of a sequence's pieces, joined in the order of their offsets, are the sequence: it has no gaps
+    Returns doc_id, piece (from 0), start (its first id's place in the document), length, ids, ids_crc32 (of the ids
+    as little-endian 32-bit numbers), sequence_id and offset.  The ids of a sequence's pieces, joined in the order of their offsets, are the sequence: it has no gaps
     and at most ``capacity`` ids.  Repeated rows are packed as often as they occur.  ``tokenizer_path`` is a
     vocabulary file of the tokenizers library that splits words at white space; by default the one for words in the
     folder that TOKENIZER_DIR names.  An empty input gives no rows.
@@ -229,8 +238,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
 
     numbered = pieces.withColumn("number", number.cast("long")).select("row", "length", "part", "number")
     places = numbered.mapInArrow(place, "row long, sequence_id long, offset long")
-    return stored.drop("ids_crc32").join(places, "row").select(
-        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    return stored.join(places, "row").select(
+        "doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset")
 
 
 def filling_slots(fillings: list[Filling]) -> dict[str, np.ndarray]:
@@ -256,15 +265,4 @@ def filling_slots(fillings: list[Filling]) -> dict[str, np.ndarray]:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 ids, with the crc32 of each piece's ids in place of the ids."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
-            sums = [zlib.crc32(values[low:high]) for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(sums, pa.int64()), *batch.columns[-2:]],
-                                  [*kept, "ids_crc32", "sequence_id", "offset"])
-
-    kept = ["doc_id", "piece", "start", "length"]
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).mapInArrow(
-        digest, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("ids")
