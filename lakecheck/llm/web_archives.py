@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import json
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,8 @@ _ID = "urn:page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Neighbouring records are read together up to this many bytes.
 RANGE_BYTES = 8 << 20
+#: Bytes of packages that one task reads, about.
+TASK_BYTES = 128 << 20
 _OUTPUT_BYTES = 8 << 20
 
 
@@ -229,7 +232,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     plain or compressed record by record, but must be stored in the package without further compression.  Empty files
     give no rows.
     """
-    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path")
+    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")
+    # The rows between the steps are small, so the bytes behind them decide on the number of tasks.
+    size = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,8 +262,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch([pa.array([x[name] for x in found], kind) for name, kind in _FIELDS.items()],
                                       list(_FIELDS))
 
-    ranges = files.repartition("path").mapInArrow(locate, "path string, start long, offsets array<long>, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(
+    ranges = files.select("path").repartition(tasks, "path").mapInArrow(
+        locate, "path string, start long, offsets array<long>, lengths array<long>")
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         read, "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
               "payload_bytes long, payload binary")
 
