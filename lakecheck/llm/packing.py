@@ -16,8 +16,10 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import islice
+from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
@@ -162,10 +164,27 @@ class WordTokenizer:
         return out
 
 
-@cache
-def worker_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process; tasks that run in it one after another share the parts it knows."""
-    return WordTokenizer(path)
+_open_tokenizer = cache(WordTokenizer)
+
+
+@contextmanager
+def worker_tokenizer(path: str) -> Iterator[WordTokenizer]:
+    """The tokenizer of this Python process; tasks that run in it one after another share the parts it knows.
+
+    Spark keeps the process for tasks of any kind, so its memory is given back soon after the last use.
+    """
+    while _waiting:
+        _waiting.pop().cancel()
+    yield _open_tokenizer(path)
+    timer = Timer(IDLE_SECONDS, _open_tokenizer.cache_clear)
+    timer.daemon = True
+    _waiting.append(timer)
+    timer.start()
+
+
+#: Seconds after a task in which another one can still take over its tokenizer.
+IDLE_SECONDS = 1.0
+_waiting: list[Timer] = []
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -176,24 +195,26 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(tokenizer_path)
-        end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                rows, pieces = [], []
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()), strict=True):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[at : at + 4 * capacity]
-                        rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
-                        pieces.append(own)
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-                bounds = np.cumsum([0, *(len(x) // 4 for x in pieces)], dtype=np.int32)
-                columns.append(pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(pieces), "<i4")))
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-
+        with worker_tokenizer(tokenizer_path) as tokenizer:
+            for batch in batches:
+                for low in range(0, batch.num_rows, 256):
+                    yield cut(batch.slice(low, 256), tokenizer)
+
+    def cut(docs: pa.RecordBatch, tokenizer: WordTokenizer) -> pa.RecordBatch:
+        rows, pieces = [], []
+        for doc_id, ids in zip(docs.column(0).to_pylist(), tokenizer.encode(docs.column(1).to_pylist()), strict=True):
+            ids += end
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                own = ids[at : at + 4 * capacity]
+                rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                pieces.append(own)
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+        columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+        bounds = np.cumsum([0, *(len(x) // 4 for x in pieces)], dtype=np.int32)
+        columns.append(pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(pieces), "<i4")))
+        return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+
+    end = np.array([END_ID], "<u4").tobytes()
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
