@@ -36,8 +36,10 @@ END_ID = 1
 SEARCH_STEPS = 2000
 #: Pieces of one length are numbered in so many groups, so that a very common length is shared between tasks.
 NUMBERING_GROUPS = 64
-#: Parts of words whose ids one Python worker keeps: about 80 MB.
-_CACHED_PARTS = 400_000
+#: Parts of words whose ids one Python worker keeps: about 60 MB.
+_CACHED_PARTS = 300_000
+#: Texts encoded at once; the vocabulary's library needs far more memory for a token than its id takes.
+_ENCODED_AT_ONCE = 64
 #: Longer parts are encoded anew each time that the others fill their room.
 _LONGEST_CACHED = 48
 
@@ -158,8 +160,8 @@ class WordTokenizer:
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         out = []
-        for low in range(0, len(texts), 4096):
-            found = self.tokenizer.encode_batch_fast(texts[low : low + 4096], add_special_tokens=False)
+        for low in range(0, len(texts), _ENCODED_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(texts[low : low + _ENCODED_AT_ONCE], add_special_tokens=False)
             out += [np.array(x.ids, "<u4").tobytes() for x in found]
         return out
 

@@ -163,7 +163,7 @@ def test_packing_is_gapless_and_tight(docs, empty):
 
 
 def test_packed_sequences_hold_the_ids_of_every_document(docs):
-    tokenizer = packing.worker_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer
     want = collections.Counter()
     for r in docs.collect():
         want[r.doc_id, (*tokenizer.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID)] += 1
@@ -176,7 +176,7 @@ def test_packed_sequences_hold_the_ids_of_every_document(docs):
 
 
 def test_token_ids_are_those_of_the_vocabulary():
-    words = packing.worker_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     letters = [chr(i) for i in range(1, 0x250)] + list("sStTreVELlmMdD  ..,,0123\u0301\u0130\u4e00\u200b")
     chosen = random.Random(3)
     texts = ["".join(chosen.choices(letters, k=chosen.randint(0, 30))) for _ in range(5000)]
