@@ -280,6 +280,11 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def report_row_counts(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store the row count of every table that a load has written, as its closing report."""
+    return store.write(retail.ROW_COUNTS, table_row_counts(tables))
+
+
 # ---------------------------------------------------------------------------
 # The whole load
 # ---------------------------------------------------------------------------
@@ -326,7 +331,7 @@ def run_layered_load(
         rejections = store.write(retail.SILVER_REJECTIONS, rejected_orders(routed))
     finally:
         routed.unpersist()
-    gold = store.write(retail.GOLD_REGION_SUMMARY, gold_summary(orders))
+    gold = store.write(retail.GOLD_REGION_SUMMARY, gold_summary(orders).orderBy("region"))
     tables = {
         retail.BRONZE_CUSTOMERS: bronze_c,
         retail.BRONZE_PRODUCTS: bronze_p,
@@ -337,7 +342,7 @@ def run_layered_load(
         retail.SILVER_REJECTIONS: rejections,
         retail.GOLD_REGION_SUMMARY: gold,
     }
-    counts = table_row_counts(tables)
+    counts = report_row_counts(store, tables)
     by_name = {r["table_name"]: r["row_count"] for r in counts.collect()}
     if by_name[retail.SILVER_ORDERS] + by_name[retail.SILVER_REJECTIONS] != by_name[retail.BRONZE_ORDERS]:
         raise RoutingImbalance(f"accepted + rejected != input rows: {by_name}")
@@ -450,12 +455,16 @@ def approx_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFra
     return approx_distinct_customers(accepted_orders(routed_full_load(spark, data_dir)))
 
 
-def bronze_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the three feeds unchanged as bronze tables; return bronze orders."""
-    store = TableStore.for_job(spark, "bronze_landing")
-    store.write(retail.BRONZE_CUSTOMERS, read_customer_feed(spark, data_dir))
-    store.write(retail.BRONZE_PRODUCTS, read_product_feed(spark, data_dir))
-    return store.write(retail.BRONZE_ORDERS, read_order_feed(spark, data_dir))
+def bronze_landing_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Land the three feeds unchanged as bronze tables and report their row counts; return bronze orders."""
+    store = store or TableStore.for_job(spark, "bronze_landing")
+    tables = {
+        retail.BRONZE_CUSTOMERS: store.write(retail.BRONZE_CUSTOMERS, read_customer_feed(spark, data_dir)),
+        retail.BRONZE_PRODUCTS: store.write(retail.BRONZE_PRODUCTS, read_product_feed(spark, data_dir)),
+        retail.BRONZE_ORDERS: store.write(retail.BRONZE_ORDERS, read_order_feed(spark, data_dir)),
+    }
+    report_row_counts(store, tables)
+    return tables[retail.BRONZE_ORDERS]
 
 
 def silver_gold_build_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -480,21 +489,28 @@ def table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.row_counts
 
 
-def typed_store_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed load without validation into stored tables; return the sales orders."""
-    store = TableStore.for_job(spark, "typed_store_load")
-    store.write("customers", typed_customers(read_customer_feed(spark, data_dir)))
-    store.write("products", typed_products(read_product_feed(spark, data_dir)))
-    return store.write("sales_orders", typed_orders(read_order_feed(spark, data_dir)))
+def typed_store_load_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Typed load without validation into stored tables, with their row counts; return the sales orders."""
+    store = store or TableStore.for_job(spark, "typed_store_load")
+    tables = {
+        "customers": store.write("customers", typed_customers(read_customer_feed(spark, data_dir))),
+        "products": store.write("products", typed_products(read_product_feed(spark, data_dir))),
+        "sales_orders": store.write("sales_orders", typed_orders(read_order_feed(spark, data_dir))),
+    }
+    report_row_counts(store, tables)
+    return tables["sales_orders"]
 
 
-def curated_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decimal-typed staging tables and the stored region summary by inner join."""
-    store = TableStore.for_job(spark, "curated_build")
+def curated_build_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Decimal-typed staging tables and the stored region summary by inner join, with their row counts."""
+    store = store or TableStore.for_job(spark, "curated_build")
     customers = store.write("stg_customers", read_customer_feed(spark, data_dir))
-    store.write("stg_products", typed_products(read_product_feed(spark, data_dir)))
+    products = store.write("stg_products", typed_products(read_product_feed(spark, data_dir)))
     orders = store.write("stg_orders", staged_orders(read_order_feed(spark, data_dir)))
-    return store.write("qa_region_sales_summary", curated_region_summary(orders, customers))
+    summary = store.write("qa_region_sales_summary", curated_region_summary(orders, customers))
+    report_row_counts(store, {"stg_customers": customers, "stg_products": products, "stg_orders": orders,
+                              "qa_region_sales_summary": summary})
+    return summary
 
 
 def status_chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:

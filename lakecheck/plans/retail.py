@@ -40,6 +40,7 @@ SILVER_PRODUCTS = "silver_products"
 SILVER_ORDERS = "silver_orders"
 SILVER_REJECTIONS = "silver_order_rejections"
 GOLD_REGION_SUMMARY = "gold_region_sales_summary"
+ROW_COUNTS = "table_row_counts"
 LAYERED_TABLES = [
     BRONZE_CUSTOMERS,
     BRONZE_PRODUCTS,

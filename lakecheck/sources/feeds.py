@@ -8,7 +8,7 @@ rules of :mod:`lakecheck.functions.parse`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of the raw feeds, in landing order.  ``source_file`` and
@@ -44,29 +44,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header; every column is a string and an empty field is NULL."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read CSV files with a header; every column is a string and an empty field, quoted or not, is NULL.
+
+    A quoted field can hold separators, line breaks, backslashes and, doubled, quotes.  All text is kept as it is,
+    except that CR LF inside a field becomes LF in files whose records end in CR LF.
+    Only the quotes before it tell whether a line break ends a record, so one task reads a whole file: land a large
+    feed as many files.
+    """
+    return _csv_records(spark, path, [])
+
+
+def _csv_records(spark: SparkSession, path: str, extra: list[Column]) -> DataFrame:
+    rows = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns], *extra)
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """:func:`csv_scan` with ``source_file`` and ``line_number``, the position of each record in its file from 1.
 
-    Spark reads a large file in blocks.  Records are numbered within their block, and the counts of the
-    blocks before it, one row per block, give where its numbers start; so no file passes through one task.
+    Records get rising numbers as they are read; the first number of each file, one row per file, gives where its own
+    numbers start.
     """
-    lines = csv_scan(spark, path).select(
-        "*",
+    place = [
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-    )
-    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    number = F.col("_id") - F.col("_first") + F.col("_before") + 1
-    return lines.join(starts, ["_path", "_block"]).withColumn("line_number", number).drop(
-        "_path", "_block", "_id", "_first", "_lines", "_before"
+    ]
+    lines = _csv_records(spark, path, place)
+    starts = lines.groupBy("_path").agg(F.min("_id").alias("_first"))
+    return lines.join(starts, "_path").withColumn("line_number", F.col("_id") - F.col("_first") + 1).drop(
+        "_path", "_id", "_first"
     )
 
 
