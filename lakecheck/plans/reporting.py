@@ -138,18 +138,21 @@ def role_isolation(
 ) -> DataFrame:
     """Per role: visible rows and total, and visible rows from a region the role may not see.
 
-    ``forbidden_rows`` checks the filtered rows (by default those of
-    :func:`role_visible_orders`, or any ``visible`` frame with role_name,
-    region and order_amount) against the role table again, so a filter that
-    leaks rows is caught.  The unrestricted row sees all.
+    Checks the filtered rows (by default those of :func:`role_visible_orders`, or any ``visible`` frame with
+    role_name, customer_id and order_amount).  Their region is looked up again by customer, not taken from the filter, so
+    a filter that leaks rows is caught even if it labels them with an allowed region; rows of customers without a
+    region are forbidden too.  The unrestricted row sees all.
     """
     visible = role_visible_orders(fact, customers, roles) if visible is None else visible
-    allowed = (role_set(roles).withColumn("_allowed", F.lit(True)))
-    checked = visible.join(allowed, ["role_name", "region"], "left")
+    per_customer = visible.groupBy("role_name", "customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("order_amount").alias("_sum"))
+    allowed = role_set(roles).withColumn("_allowed", F.lit(True))
+    checked = per_customer.join(customers.select("customer_id", "region"), "customer_id", "left").join(
+        allowed, ["role_name", "region"], "left")
     per_role = checked.groupBy("role_name").agg(
-        F.count(F.lit(1)).alias("visible_rows"),
-        F.sum("order_amount").cast(MONEY_TYPE).alias("visible_total_sales"),
-        F.count(F.when(F.col("_allowed").isNull(), 1)).alias("forbidden_rows"),
+        F.sum("_rows").alias("visible_rows"),
+        F.sum("_sum").cast(MONEY_TYPE).alias("visible_total_sales"),
+        F.sum(F.when(F.col("_allowed").isNull(), F.col("_rows"))).alias("forbidden_rows"),
     )
     all_roles = roles.select("role_name").distinct()
     role_rows = all_roles.join(per_role, "role_name", "left").select(

@@ -1,9 +1,9 @@
 """Small made-up scenarios with known figures that the jobs must reproduce exactly.
 
 Identifiers and values are invented; each scenario is one step of the retail
-flow with hand-checked results: per-region and per-status counts and totals,
+flow with results worked out by hand: per-region and per-status counts and totals,
 the outcome of a dirty full load and an incremental batch, a merge that makes
-a snapshot stale, report measures under roles, and a failed run with its rerun.
+a snapshot stale, report measures under roles, and failed runs with their reruns.
 """
 
 from __future__ import annotations
@@ -42,24 +42,20 @@ def _summary(df, key):
     return {r[key]: (r["order_count"], r["total_order_amount"]) for r in df.collect()}
 
 
-def test_typed_load_summaries(spark):
-    regions = {"K1": "East", "K2": "North", "K3": "South", "K4": "West"}
+def test_nursery_summaries(spark):
+    """A plant nursery: nobody buys in the north, and one order is of a customer who is not on file."""
+    regions = {"oak": "East", "elm": "East", "fir": "West", "yew": "South", "ash": "North"}
     orders = _store(spark, [
-        ("T01", "K1", "Processing", "1000"), ("T02", "K1", "Shipped", "260"),
-        ("T03", "K2", "Processing", "3000"), ("T04", "K2", "Processing", "2000"),
-        ("T05", "K2", "Shipped", "1946"), ("T06", "K2", "Shipped", "1000"),
-        ("T07", "K3", "Shipped", "1050"), ("T08", "K3", "Shipped", "1000"),
-        ("T09", "K4", "Cancelled", "360"), ("T10", "K4", "Processing", "180"),
-        ("T11", "K4", "Shipped", "740"), ("T12", "K4", "Shipped", "740"),
+        ("n1", "oak", "Shipped", "12.40"), ("n2", "oak", "Shipped", "7.60"), ("n3", "elm", "Cancelled", "31.05"),
+        ("n4", "fir", "Shipped", "0.99"), ("n5", "fir", "Processing", "104.01"), ("n6", "yew", "Processing", "55.55"),
+        ("n7", "ivy", "Shipped", "3.00"),
     ])
-    by_region = _summary(W.region_summary(orders, _customers(spark, regions)), "region")
-    assert by_region == {"East": (2, Decimal("1260.00")), "North": (4, Decimal("7946.00")),
-                         "South": (2, Decimal("2050.00")), "West": (4, Decimal("2020.00"))}
-    by_status = _summary(W.status_summary(orders), "order_status")
-    assert by_status == {"Cancelled": (1, Decimal("360.00")), "Processing": (4, Decimal("6180.00")),
-                         "Shipped": (7, Decimal("6736.00"))}
-    kpis = W.order_kpis(orders).collect()[0]
-    assert (kpis.order_count, kpis.total_sales) == (12, Decimal("13276.00"))
+    assert _summary(W.region_summary(orders, _customers(spark, regions)), "region") == {
+        "East": (3, Decimal("51.05")), "West": (2, Decimal("105.00")), "South": (1, Decimal("55.55"))}
+    assert _summary(W.status_summary(orders), "order_status") == {
+        "Shipped": (4, Decimal("23.99")), "Cancelled": (1, Decimal("31.05")), "Processing": (2, Decimal("159.56"))}
+    kpis = W.order_kpis(orders).collect()[0]  # 214.60 / 7 = 30.657...
+    assert tuple(kpis) == (7, Decimal("214.60"), Decimal("30.66"))
 
 
 FEED = "customer_id string, customer_name string, region string, customer_type string, is_active string, " \
@@ -113,46 +109,42 @@ def test_market_load_and_batch(spark):
         "Q2": retail.DUPLICATE_REPLAY, "Q8": retail.UNKNOWN_CUSTOMER}
 
 
-def test_merge_changes_the_snapshot(spark):
-    regions = {"M1": "East", "M2": "North", "M3": "South", "M4": "West"}
-    base = _store(spark, [
-        ("W1", "M1", "Shipped", "1500"), ("W2", "M2", "Shipped", "2000"), ("W3", "M2", "Shipped", "574"),
-        ("W4", "M3", "Processing", "180"), ("W5", "M4", "Shipped", "500"), ("W6", "M4", "Shipped", "70"),
-    ])
-    customers = _customers(spark, regions)
+def test_workshop_merge_makes_the_snapshot_stale(spark):
+    """A repair workshop: one order is stored twice, one change is revised, and two changes match nothing."""
+    customers = _customers(spark, {"rim": "East", "hub": "West", "cog": "South"})
+    base = _store(spark, [("w1", "rim", "Processing", "10.00"), ("w1", "rim", "Processing", "10.00"),
+                          ("w2", "hub", "Shipped", "20.50"), ("w3", "hub", "Shipped", "4.25")])
     snapshot = W.region_summary(base, customers)
-    assert _summary(snapshot, "region") == {"East": (1, Decimal("1500.00")), "North": (2, Decimal("2574.00")),
-                                            "South": (1, Decimal("180.00")), "West": (2, Decimal("570.00"))}
+    assert _summary(snapshot, "region") == {"East": (2, Decimal("20.00")), "West": (2, Decimal("24.75"))}
+
+    def change(number, tag, order, customer, amount):
+        return (number, tag, order, DAY, customer, "PX1", 1, Decimal(amount), Decimal(amount), "Shipped")
+
     changes = spark.createDataFrame([
-        (1, "UPDATE", "W4", DAY, "M3", "PX1", 1, Decimal("225"), Decimal("225"), "Shipped"),
-        (2, "INSERT", "W7", DAY, "M2", "PX1", 1, Decimal("90"), Decimal("90"), "Processing"),
+        change(1, "UPDATE", "w1", "rim", "11.50"), change(4, "UPDATE", "w1", "rim", "12.00"),  # the later one counts
+        change(2, "INSERT", "w2", "hub", "99.00"),                                             # exists already
+        change(3, "INSERT", "w4", "cog", "8.80"), change(5, "UPDATE", "w9", "cog", "1.00"),    # w9 does not exist
     ], "change_id bigint, operation_type string, " + STORE)
     after = W.apply_merge(base, changes)
-    assert _summary(W.region_summary(after, customers), "region") == {
-        "East": (1, Decimal("1500.00")), "North": (3, Decimal("2664.00")),
-        "South": (1, Decimal("225.00")), "West": (2, Decimal("570.00"))}
-    stale = bag_difference(snapshot, W.region_summary(after, customers), "stored_only", "recomputed_only")
-    assert stale.count() == 4  # two regions changed, each shows on both sides
-    assert {r.order_id: r.change_kind for r in W.merge_diff(base, after).collect()} == {"W4": "updated", "W7": "inserted"}
-
-
-def test_report_measures_and_roles(spark):
-    regions = {"R1": "East", "R2": "North", "R3": "South", "R4": "West"}
-    fact = _store(spark, [
-        ("F1", "R1", "Complete", "1500"), ("F2", "R2", "Complete", "500"), ("F3", "R2", "Complete", "510"),
-        ("F4", "R2", "Complete", "520"), ("F5", "R3", "Complete", "90"), ("F6", "R4", "Complete", "520"),
-        ("F7", "R4", "Complete", "520"), ("F8", "R4", "Complete", "520"),
-    ])
-    customers = _customers(spark, regions)
-    cards = R.kpi_cards(fact).collect()[0]
-    assert (cards.total_sales, cards.order_count, cards.average_order_value) == (
-        Decimal("4680.00"), 8, Decimal("585.00"))
-    roles = spark.createDataFrame([("north", "North"), ("west", "West")], "role_name string, region string")
-    totals = {(r.role_name, r.row_kind, r.region): (r.order_count, r.total_sales)
-              for r in R.role_report(fact, customers, roles).collect()}
-    assert totals[("north", "total", None)] == (3, Decimal("1530.00"))
-    assert totals[("west", "total", None)] == (3, Decimal("1560.00"))
-    assert totals[(None, "total", None)] == (8, Decimal("4680.00"))
+    now = W.region_summary(after, customers)
+    assert _summary(now, "region") == {
+        "East": (2, Decimal("24.00")), "West": (2, Decimal("24.75")), "South": (1, Decimal("8.80"))}
+    stale = bag_difference(snapshot, now, "stored_only", "recomputed_only")
+    assert stale.count() == 3  # East as it was and as it is, and the new South
+    assert {r.order_id: r.change_kind for r in W.merge_diff(base, after).collect()} == {"w1": "updated", "w4": "inserted"}
+
+
+def test_library_measures_and_roles(spark):
+    """A lending library: one role sees two regions, and half of all fees are of readers who are not on file."""
+    customers = _customers(spark, {"ada": "North", "bo": "East", "cy": "West"})
+    fact = _store(spark, [("f1", "ada", "Shipped", "3.10"), ("f2", "ada", "Shipped", "6.20"), ("f3", "bo", "Shipped", "40.00"),
+                          ("f4", "cy", "Shipped", "0.70"), ("f5", "who", "Shipped", "50.00")])
+    assert tuple(R.kpi_cards(fact).collect()[0]) == (Decimal("100.00"), 5, Decimal("20.00"))
+    roles = spark.createDataFrame([("coast", "East"), ("coast", "West"), ("hills", "North")], "role_name string, region string")
+    totals = {r.role_name: (r.order_count, r.total_sales, r.average_order_value)
+              for r in R.role_report(fact, customers, roles).where("row_kind = 'total'").collect()}
+    assert totals == {"coast": (2, Decimal("40.70"), Decimal("20.35")), "hills": (2, Decimal("9.30"), Decimal("4.65")),
+                      None: (5, Decimal("100.00"), Decimal("20.00"))}
     assert all(r.forbidden_rows == 0 for r in R.role_isolation(fact, customers, roles).collect())
 
 
@@ -163,22 +155,24 @@ LOG = (
 )
 
 
-def test_failed_run_then_recovery(spark):
-    t = [dt.datetime(2026, 5, 1, 9) + dt.timedelta(seconds=30 * i) for i in range(12)]
-    # made-up run log: the first run fails at its gate after the two checks succeed, the rerun succeeds
-    log = spark.createDataFrame([
-        (1, 100, "pl_checks", "quick", 1, "Succeeded", t[0], t[1], 8.0, None, t[1]),
-        (2, 100, "pl_checks", "deep", 1, "Succeeded", t[1], t[2], 28.0, None, t[2]),
-        (3, 100, "pl_checks", "gate", 1, "Failed", t[2], t[3], 2.0, "bounds not met", t[3]),
-        (4, 101, "pl_checks", "quick", 1, "Succeeded", t[6], t[7], 8.0, None, t[7]),
-        (5, 101, "pl_checks", "deep", 1, "Succeeded", t[7], t[8], 28.0, None, t[8]),
-        (6, 101, "pl_checks", "gate", 1, "Succeeded", t[8], t[9], 2.0, None, t[9]),
-    ], LOG)
+def test_two_failed_runs_then_recovery(spark):
+    """A made-up run log: a run fails at its second step, the next at its last one, and the third gets through."""
+    midnight = dt.datetime(2026, 2, 10)
+    steps = [("fetch", 4.25), ("sort", 61.5), ("send", 0.5)]
+    rows = []
+    for run, (hour, good) in {7: (1, 1), 8: (3, 2), 9: (4, 3)}.items():
+        for number, (name, seconds) in enumerate(steps[: good + 1]):
+            begin = midnight + dt.timedelta(hours=hour, minutes=2 * number)
+            end = begin + dt.timedelta(seconds=seconds)
+            failed = number == good
+            rows.append((len(rows), run, "nightly", name, 1, "Failed" if failed else "Succeeded", begin, end, seconds,
+                         f"{name} gave up" if failed else None, end))
+    log = spark.createDataFrame(rows, LOG)
     summary = H.run_summary(log)
-    assert {r.run_id: r.run_status for r in summary.collect()} == {100: "Failed", 101: "Succeeded"}
-    rerun = H.compare_reruns(summary).collect()[0]
-    assert (rerun.run_id, rerun.next_run_id, rerun.recovered) == (100, 101, True)
-    failure = H.failure_pattern(log).collect()[0]
-    assert (failure.failed_activity, failure.completed_before) == ("gate", ["deep", "quick"])
-    durations = {r.run_id: r for r in H.compare_durations(log, "pl_checks", "quick", "deep").collect()}
-    assert durations[100].slow_longer and durations[100].difference_seconds == 20.0
+    assert {r.run_id: r.run_status for r in summary.collect()} == {7: "Failed", 8: "Failed", 9: "Succeeded"}
+    assert {r.run_id: (r.next_run_id, r.recovered) for r in H.compare_reruns(summary).collect()} == {7: (8, False), 8: (9, True)}
+    failures = {r.run_id: (r.failed_activity, r.message, r.completed_before) for r in H.failure_pattern(log).collect()}
+    assert failures == {7: ("sort", "sort gave up", ["fetch"]), 8: ("send", "send gave up", ["fetch", "sort"])}
+    durations = {r.run_id: (r.difference_seconds, r.slow_longer)
+                 for r in H.compare_durations(log, "nightly", "fetch", "sort").collect()}
+    assert durations[8] == durations[9] == (57.25, True)

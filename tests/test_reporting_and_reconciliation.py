@@ -64,6 +64,9 @@ def test_leaky_role_filter_is_caught(spark):
     leaky = R.unrestricted_view(fact, customers).select(F.lit("north_only").alias("role_name"), "*")
     caught = {r.role_name: r.forbidden_rows for r in R.role_isolation(fact, customers, roles, leaky).collect()}
     assert caught["north_only"] == 1
+    # one that also labels every row with the region that the role may see
+    relabelled = leaky.withColumn("region", F.lit("North"))
+    assert {r.role_name: r.forbidden_rows for r in R.role_isolation(fact, customers, roles, relabelled).collect()}["north_only"] == 1
 
 
 def test_threshold_gate_stops_a_failing_run(spark, sf_dir):
