@@ -11,6 +11,7 @@ take a sequence more than it needs.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import zlib
@@ -166,7 +167,23 @@ class WordTokenizer:
         return out
 
 
-_open_tokenizer = cache(WordTokenizer)
+@cache
+def _open_tokenizer(path: str) -> WordTokenizer:
+    release_memory()
+    return WordTokenizer(path)
+
+
+def release_memory() -> None:
+    """Give back what earlier work in this process has freed but the allocators still keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def _close_tokenizer() -> None:
+    _open_tokenizer.cache_clear()
+    release_memory()
 
 
 @contextmanager
@@ -178,7 +195,7 @@ def worker_tokenizer(path: str) -> Iterator[WordTokenizer]:
     while _waiting:
         _waiting.pop().cancel()
     yield _open_tokenizer(path)
-    timer = Timer(IDLE_SECONDS, _open_tokenizer.cache_clear)
+    timer = Timer(IDLE_SECONDS, _close_tokenizer)
     timer.daemon = True
     _waiting.append(timer)
     timer.start()

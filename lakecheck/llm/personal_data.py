@@ -161,8 +161,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            masked = pa.array([mask_text(x.as_py()) for x in batch.column(place)], batch.column(place).type)
-            yield batch.set_column(place, batch.schema.field(place), masked)
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                masked = pa.array([mask_text(x.as_py()) for x in part.column(place)], part.column(place).type)
+                yield part.set_column(place, part.schema.field(place), masked)
 
     return docs.mapInArrow(run, docs.schema)
 
