@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.text_arrays import mix, text_blocks
+from lakecheck.llm.text_arrays import mix, release_memory, text_blocks
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
@@ -235,6 +235,8 @@ def keep_identified(docs: DataFrame, least_chars: int = 50) -> DataFrame:
                 own = best == i
                 least[own] = values[np.maximum(np.searchsorted(begins, sizes[own], side="right") - 1, 0)]
             yield batch.filter(pa.array((best >= 0) & ((cosine >= least) | (sizes < least_chars))))
+        del score  # and with it the vectors of all runs met
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)
 

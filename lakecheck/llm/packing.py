@@ -11,7 +11,6 @@ take a sequence more than it needs.
 
 from __future__ import annotations
 
-import ctypes
 import os
 import re
 import zlib
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakecheck.llm.text_arrays import release_memory
 from lakecheck.session import job_folder
 
 CAPACITY = 4096
@@ -173,14 +173,6 @@ def _open_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def release_memory() -> None:
-    """Give back what earlier work in this process has freed but the allocators still keep."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
-    if trim:
-        trim(0)
-
-
 def _close_tokenizer() -> None:
     _open_tokenizer.cache_clear()
     release_memory()

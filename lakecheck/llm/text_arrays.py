@@ -9,6 +9,7 @@ one megabyte of text or one longer text at a time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -166,3 +167,11 @@ def distinct_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as a Spark long column."""
     return pa.array(values.view(np.int64))
+
+
+def release_memory() -> None:
+    """Give back what earlier work in this process has freed but the allocators still keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
