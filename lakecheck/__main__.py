@@ -12,12 +12,24 @@ import argparse
 import sys
 from collections.abc import Callable
 
-from lakecheck.plans import incremental, layered, quality, reconciliation, reporting, run_history, warehouse
+from lakecheck.plans import (
+    daily_loads,
+    incremental,
+    layered,
+    quality,
+    reconciliation,
+    recovery,
+    reporting,
+    run_history,
+    store_sync,
+    warehouse,
+)
 from lakecheck.sources.store import TableStore
 from lakecheck.streaming import orders as order_stream
 from lakecheck.streaming import runs as run_stream
 
-MODULES = [layered, warehouse, incremental, reporting, reconciliation, quality, run_history, order_stream, run_stream]
+MODULES = [layered, warehouse, incremental, daily_loads, recovery, store_sync, reporting, reconciliation, quality, run_history,
+           order_stream, run_stream]
 
 
 def jobs() -> dict[str, Callable]:
