@@ -22,14 +22,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.llm.components import connected_components
 from lakecheck.llm.joins import checked_broadcast
-from lakecheck.llm.text_arrays import (
-    SHINGLE_BITS,
-    distinct_shingles,
-    find_words,
-    mix,
-    signed,
-    text_blocks,
-)
+from lakecheck.llm.text_arrays import SHINGLE_BITS, distinct_shingles, find_words, mix, returns_memory, signed, text_blocks
 from lakecheck.session import checkpoint_dir
 
 #: Sets compared with each other in one task, from each of two blocks.
@@ -119,7 +112,7 @@ def _name_sets(width: int):
                      pa.array(parity_sketches(values, bounds), pa.binary())],
                     ["doc_id", "row_key", "n_shingles", "set_name", "sketch"])
 
-    return run
+    return returns_memory(run)
 
 
 def _sign_sets(width: int, percent: int):
@@ -133,7 +126,7 @@ def _sign_sets(width: int, percent: int):
                 keep = once[owner]
                 yield pa.record_batch([signed(signatures[keep]), signed(names[owner[keep]])], ["signature", "set_name"])
 
-    return run
+    return returns_memory(run)
 
 
 def _list_sets(width: int):
@@ -143,7 +136,7 @@ def _list_sets(width: int):
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), signed(values))
                 yield pa.record_batch([signed(set_names(values, bounds)), lists], ["set_name", "shingles"])
 
-    return run
+    return returns_memory(run)
 
 
 def _smallest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -196,7 +189,7 @@ def _compare_sketches(percent: int):
         if held is not None:
             yield links(held)
 
-    return run
+    return returns_memory(run)
 
 
 def similar_sets(sets: list[np.ndarray], split: int, percent: int) -> np.ndarray:

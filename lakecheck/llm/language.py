@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.text_arrays import mix, release_memory, text_blocks
+from lakecheck.llm.text_arrays import mix, returns_memory, text_blocks
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 _BATCH_RUNS = 2048
-_KEPT_RUNS = 1 << 16
+#: Letter runs whose vectors a task keeps (32 MB), and runs added to profiles at once.
+_KEPT_RUNS = 1 << 15
+_PART_RUNS = 1 << 13
 #: Texts of each language, about, that the limits are learned from, and texts of similar length that share a limit.
 _LIMIT_TEXTS = 5000
 _LIMIT_GROUP = 500
@@ -122,36 +124,56 @@ def learn_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
             yield pa.record_batch([pa.array(list(sums)), pa.array([x.tolist() for x in sums.values()])], ["lang", "profile"])
 
     rows = docs.where("text is not null and lang is not null").select("text", "lang")
-    totals = rows.mapInArrow(count, "lang string, code long, total long").groupBy("lang", "code").agg(F.sum("total"))
-    parts = totals.mapInArrow(bundle, "lang string, profile array<double>")
+    totals = rows.mapInArrow(returns_memory(count), "lang string, code long, total long").groupBy("lang", "code").agg(F.sum("total"))
+    parts = totals.mapInArrow(returns_memory(bundle), "lang string, profile array<double>")
     merged = parts.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     lists = merged.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("profile"))
     profiles = {row.lang: np.array([x.value for x in row.profile]) for row in lists.collect()}
     return {lang: vector / (np.linalg.norm(vector) or 1) for lang, vector in sorted(profiles.items())}
 
 
+class RunVectors:
+    """The vectors of the letter runs met so far, each computed once; when there is no room for more it starts anew."""
+
+    def __init__(self) -> None:
+        self.vectors = np.empty((_KEPT_RUNS, DIMENSIONS), np.int8)
+        self.codes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The row of ``vectors`` for each of at most ``_KEPT_RUNS`` codes."""
+        distinct = np.unique(codes)
+        fresh = np.setdiff1d(distinct, self.codes, assume_unique=True)
+        if len(self.codes) + len(fresh) > _KEPT_RUNS:
+            self.codes, self.rows, fresh = self.codes[:0], self.rows[:0], distinct
+        if len(fresh):
+            begin = len(self.codes)
+            for low in range(0, len(fresh), _BATCH_RUNS):
+                part = fresh[low : low + _BATCH_RUNS]
+                self.vectors[begin + low : begin + low + len(part)] = run_vectors(part)
+            codes_now = np.concatenate([self.codes, fresh])
+            order = np.argsort(codes_now, kind="stable")
+            self.codes = codes_now[order]
+            self.rows = np.concatenate([self.rows, np.arange(begin, len(codes_now))])[order]
+        return self.rows[np.searchsorted(self.codes, codes)]
+
+
 def _language_scorer(prototypes: dict[str, np.ndarray]):
     """A function that gives each text of a column the number of its nearest prototype, or -1, and the cosine."""
     targets = np.array(list(prototypes.values()), np.float32).reshape(len(prototypes), DIMENSIONS).T
-    known, vectors = np.zeros(0, np.uint64), np.zeros((0, DIMENSIONS), np.int8)
+    known = RunVectors()
 
     def score(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal known, vectors
         best, cosine = np.full(len(column), -1), np.zeros(len(column))
         for first, owner, codes, counts in letter_runs(column) if prototypes else ():
-            distinct = np.unique(codes)
-            fresh = np.setdiff1d(distinct, known, assume_unique=True)
-            if len(known) + len(fresh) > _KEPT_RUNS:
-                known, vectors, fresh = known[:0], vectors[:0], distinct
-            if len(fresh):
-                order = np.argsort(np.concatenate([known, fresh]), kind="stable")
-                known = np.concatenate([known, fresh])[order]
-                vectors = np.concatenate([vectors, run_vectors(fresh).astype(np.int8)])[order]
-            at = np.searchsorted(known, codes)
-            texts, begins = np.unique(owner, return_index=True)
-            profiles = np.empty((len(texts), DIMENSIONS), np.float32)
-            for i, (low, high) in enumerate(zip(begins, np.append(begins[1:], len(owner)), strict=True)):
-                profiles[i] = counts[low:high].astype(np.float32) @ vectors[at[low:high]].astype(np.float32)
+            texts, number = np.unique(owner, return_inverse=True)
+            profiles = np.zeros((len(texts), DIMENSIONS), np.float32)
+            # Parts of fixed size, so that memory does not follow the length of a text.
+            for low in range(0, len(codes), _PART_RUNS):
+                part = slice(low, low + _PART_RUNS)
+                rows, weights, own = known.find(codes[part]), counts[part].astype(np.float32), number[part]
+                begins = np.flatnonzero(np.diff(own, prepend=-1))
+                for begin, end in zip(begins, np.append(begins[1:], len(own)), strict=True):
+                    profiles[own[begin]] += weights[begin:end] @ known.vectors[rows[begin:end]].astype(np.float32)
             cosines = profiles @ targets / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
             best[first + texts], cosine[first + texts] = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
         return best, cosine
@@ -175,7 +197,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
             labels = names.take(pa.array(np.where(best < 0, len(prototypes), best)))
             yield pa.record_batch([batch.column(0), labels, pa.array(cosine)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(returns_memory(run), "doc_id long, lang_pred string, score double")
 
 
 def learn_limits(docs: DataFrame, prototypes: dict[str, np.ndarray], least_chars: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -202,7 +224,7 @@ def learn_limits(docs: DataFrame, prototypes: dict[str, np.ndarray], least_chars
             yield pa.record_batch([pa.array(best), pc.utf8_length(batch.column(0)).cast(pa.int64()), pa.array(cosine)],
                                   ["best", "size", "cosine"]).filter(pa.array(own))
 
-    rows = np.array(sample.mapInArrow(run, "best long, size long, cosine double").collect(), float).reshape(-1, 3)
+    rows = np.array(sample.mapInArrow(returns_memory(run), "best long, size long, cosine double").collect(), float).reshape(-1, 3)
     limits = []
     for i in range(len(prototypes)):
         own = rows[rows[:, 0] == i]
@@ -235,10 +257,8 @@ def keep_identified(docs: DataFrame, least_chars: int = 50) -> DataFrame:
                 own = best == i
                 least[own] = values[np.maximum(np.searchsorted(begins, sizes[own], side="right") - 1, 0)]
             yield batch.filter(pa.array((best >= 0) & ((cosine >= least) | (sizes < least_chars))))
-        del score  # and with it the vectors of all runs met
-        release_memory()
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(returns_memory(run), docs.schema)
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
