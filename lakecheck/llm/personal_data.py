@@ -1,7 +1,8 @@
 """Find and mask personal data: patterns propose spans, check digits confirm them, context adjusts the score.
 
-Kinds: email, ip, card (payment card numbers, Luhn check), phone (international numbers), and iban (mod-97
-check) and local_phone (national numbers, kept only with a context word such as "tel" or "call" nearby).
+Kinds: email, ip, card (payment card numbers, Luhn check), phone (international numbers), iban (mod-97 check, and
+the length of its country), and two that count only with a context word nearby: local_phone (national numbers, after
+words such as "tel" or "call") and secret (long random-looking keys, after words such as "token" or "password").
 Positions count Unicode code points; the end is exclusive.
 """
 
@@ -15,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.llm.text_arrays import returns_memory
+
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "local_phone")
+KINDS = (*BASE_KINDS, "iban", "local_phone", "secret")
 
 #: Words that make a kind more likely when they stand shortly before a span.
 CONTEXT_WORDS = {
@@ -26,9 +29,10 @@ CONTEXT_WORDS = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "teléfono", "téléphone", "telefon"),
     "iban": ("iban", "account", "bank", "konto", "cuenta", "compte"),
     "local_phone": ("phone", "tel", "call", "mobile", "fax", "teléfono", "téléphone", "telefon"),
+    "secret": ("token", "secret", "password", "passwd", "key", "api_key", "apikey", "access_key", "secret_key", "private_key"),
 }
 #: Score of a span by its pattern alone, or with a passed check digit.
-PATTERN_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.3}
+PATTERN_SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.3, "secret": 0.3}
 CONTEXT_BONUS = 0.2
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
@@ -38,13 +42,26 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]++(?:(\.[0-9]++)(\.[0-9]++)(\.[0-9]++))?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?!@)")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _WORDS = re.compile(r"[\w-]+")
 
 
+#: Characters of an international bank account number, by the country code it starts with.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24,
+    "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29,
+    "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TN": 24, "TR": 26,
+    "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+
+
 class Span(NamedTuple):
     start: int
     kind: int
@@ -59,9 +76,18 @@ def luhn_valid(digits: str) -> bool:
 
 
 def iban_valid(number: str) -> bool:
-    """The mod-97 check of international bank account numbers."""
+    """Whether an international bank account number has its country's length and passes the mod-97 check."""
     number = number.replace(" ", "")
-    return 15 <= len(number) <= 34 and int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1
+    return len(number) == IBAN_LENGTHS.get(number[:2]) and int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    for start in _IBAN_START.finditer(text):
+        length = IBAN_LENGTHS.get(start[0][:2])
+        # Capitals after the number, such as those of a bank code, do not belong to it.
+        rest = length and re.compile(f"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])").match(text, start.end())
+        if rest and iban_valid(text[start.start() : rest.end()]):
+            yield start.start(), rest.end()
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -97,7 +123,9 @@ def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
             if 10 <= len(_NOT_DIGITS.sub("", found[0])) <= 15:
                 yield found.span()
     elif kind == "iban":
-        yield from (found.span() for found in _IBAN.finditer(text) if iban_valid(found[0]))
+        yield from _ibans(text)
+    elif kind == "secret":
+        yield from (found.span() for found in _SECRET.finditer(text) if re.search("[0-9]", found[0]) and re.search("[A-Za-z]", found[0]))
     else:
         yield from (found.span() for found in _LOCAL_PHONE.finditer(text))
 
@@ -105,8 +133,8 @@ def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
 def find_spans(text: str | None) -> list[Span]:
     """All spans of personal data, by start and then kind.
 
-    The four base kinds always count.  The others count when their score reaches the least score and no
-    base span overlaps them.  A NULL or empty text has none.
+    The four base kinds always count.  The others count when their score reaches the least score and they
+    hold every span found before that they overlap.  A NULL or empty text has none.
     """
     if not text or not re.search("[0-9@]", text):
         return []
@@ -116,7 +144,7 @@ def find_spans(text: str | None) -> list[Span]:
             near = {x.lower() for x in _WORDS.findall(text[max(0, start - CONTEXT_CHARS) : start])}
             score = min(1.0, PATTERN_SCORE[kind] + CONTEXT_BONUS * (not near.isdisjoint(CONTEXT_WORDS[kind])))
             base = number < len(BASE_KINDS)
-            if base or score >= LEAST_SCORE and not any(x.start < end and start < x.end for x in spans):
+            if base or score >= LEAST_SCORE and all(start <= x.start and x.end <= end for x in spans if x.start < end and start < x.end):
                 spans.append(Span(start, number, end, round(score, 2)))
     return sorted(spans)
 
@@ -166,14 +194,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                 masked = pa.array([mask_text(x.as_py()) for x in part.column(place)], part.column(place).type)
                 yield part.set_column(place, part.schema.field(place), masked)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(returns_memory(run), docs.schema)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in all documents: counts, a digest of the base spans, and all spans as text."""
+    """Personal data in all documents: counts, a digest of the base spans, all spans as text, and their number."""
     found = scan_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     listed = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
     base = f"filter(spans, x -> x.kind in {BASE_KINDS})"
     return found.select("doc_id", *(f"n_{x}" for x in BASE_KINDS),
                         F.sha2(F.expr(listed.format(base)), 256).alias("base_sha256"),
-                        F.expr(listed.format("spans")).alias("spans"))
+                        F.expr(listed.format("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
