@@ -54,21 +54,23 @@ def maximal_segments(scores: np.ndarray, places: np.ndarray) -> list[tuple[int,
 
     ``scores`` are those of the words at ``places`` that count for toxicity; every other word scores OTHER_SCORE.
     """
-    found: list[tuple[int, int, float, float]] = []  # with the running sum before the segment
+    # First and last place, running sum after and before the segment, and the nearest earlier segment that starts lower.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist(), strict=True):
         before = total + OTHER_SCORE * (place - last - 1)
         total, last = before + score, place
-        first, low = place, before
-        # Join with an earlier segment that starts lower, unless one between them ends as high as this one.
-        while found:
-            at = next((i for i in range(len(found) - 1, -1, -1) if found[i][3] < low), None)
-            if at is None or found[at][3] + found[at][2] >= total:
-                break
-            first, low = found[at][0], found[at][3]
+        first, low, at = place, before, len(found) - 1
+        # A segment passed here starts no lower than this one, so no later search meets it again.
+        while at >= 0 and found[at][3] >= low:
+            at = found[at][4]
+        # Join with the nearest earlier segment that starts lower, unless that one ends as high as this one.
+        while at >= 0 and found[at][2] < total:
+            first, _, _, low, lower = found[at]
             del found[at:]
-        found.append((first, place, total - low, low))
-    return [(first, last, score) for first, last, score, _ in found]
+            at = lower
+        found.append((first, place, total, low, at))
+    return [(first, last, high - low) for first, last, high, low, _ in found]
 
 
 def evidence(scores: np.ndarray, places: np.ndarray, words: int, scale: float, rate: float) -> float:

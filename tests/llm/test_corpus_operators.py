@@ -143,6 +143,12 @@ def test_personal_data_rules():
     assert personal_data.find_spans(None) == personal_data.find_spans("") == []
     assert personal_data.iban_valid("GB82 WEST 1234 5698 7654 32") and not personal_data.iban_valid("GB82 WEST 1234 5698 7654 33")
     assert personal_data.mask_text("to a@b.cd now") == "to <email> now"
+    # A number of 24 characters is not lengthened by the capitals that follow it.
+    assert personal_data.mask_text("IBAN ES91 2100 0418 4502 0005 1332 BIC ABCDESMM") == "IBAN <iban> BIC ABCDESMM"
+    key = "4f0c" * 5 + "4111111111111111" + "ab"  # made up for the test, with a valid card number inside
+    assert personal_data.mask_text(f'token = "{key}" end') == 'token = "<secret>" end'
+    assert personal_data.mask_text("the token internationalisation-of-words") == "the token internationalisation-of-words"
+    assert personal_data.mask_text("commit 4f0c4f0c4f0c4f0c4f0c4f0c") == "commit 4f0c4f0c4f0c4f0c4f0c4f0c"
     assert len(personal_data.find_spans("1" * 200_000 + " a@b.c")) == 1
 
 
@@ -260,6 +266,32 @@ def test_texts_in_an_unknown_language_go(spark):
     assert {r.doc_id for r in language.keep_identified(table).collect()} == {i for i, _, lang in rows if lang} | {901}
 
 
+def brute_force_segments(scores: list[float], first: int = 0) -> list[tuple[int, int]]:
+    """The range with the largest sum (the shortest of equal ones), then the same on both sides of it."""
+    ranges = [(-sum(scores[a:b]), b - a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    if not ranges or min(ranges)[0] >= 0:
+        return []
+    _, _, a, b = min(ranges)
+    return [*brute_force_segments(scores[:a], first), (first + a, first + b - 1), *brute_force_segments(scores[b:], first + b)]
+
+
+def test_segments_match_repeated_search_for_the_largest_sum(monkeypatch):
+    monkeypatch.setattr(toxicity, "OTHER_SCORE", -0.25)  # exact in binary, so equal sums are equal
+    pick = random.Random(4)
+    for _ in range(300):
+        scores = [pick.choice([-0.25, -0.25, -0.25, 0.5, 1.0, 0.28125]) for _ in range(18)]
+        hits = [i for i, x in enumerate(scores) if x > 0]
+        found = toxicity.maximal_segments(np.array([scores[i] for i in hits]), np.array(hits, int))
+        assert sum(b - a + 1 for a, b, _ in found) <= len(scores)
+        assert [round(x, 9) for *_, x in found] == [round(sum(scores[a : b + 1]), 9) for a, b, _ in found]
+        assert [(a, b) for a, b, _ in found] == brute_force_segments(scores)
+
+
+def test_toxic_segments_take_linear_time():
+    found = toxicity.maximal_segments(np.full(100_000, 1.0), np.arange(100_000) * 20)
+    assert len(found) == 100_000
+
+
 def test_toxic_segments_and_classifiers(spark):
     segments = toxicity.maximal_segments(np.array([1.0, 1.0, 5.0]), np.array([0, 2, 100]))
     assert [(a, b) for a, b, _ in segments] == [(0, 2), (100, 100)]
