@@ -37,8 +37,8 @@ END_ID = 1
 SEARCH_STEPS = 2000
 #: Pieces of one length are numbered in so many groups, so that a very common length is shared between tasks.
 NUMBERING_GROUPS = 64
-#: Parts of words whose ids one Python worker keeps: about 60 MB.
-_CACHED_PARTS = 300_000
+#: Parts of words whose ids one Python worker keeps: about 30 MB.
+_CACHED_PARTS = 150_000
 #: Texts encoded at once; the vocabulary's library needs far more memory for a token than its id takes.
 _ENCODED_AT_ONCE = 64
 #: Longer parts are encoded anew each time that the others fill their room.
@@ -170,6 +170,8 @@ class WordTokenizer:
 @cache
 def _open_tokenizer(path: str) -> WordTokenizer:
     release_memory()
+    # A task has one core; more threads would each keep memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 

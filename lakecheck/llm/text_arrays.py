@@ -182,13 +182,14 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def returns_memory(run: BatchFunction) -> BatchFunction:
-    """``run``, which gives its process's free memory back at the end of each task.
+    """``run``, which gives its process's free memory back at the start and the end of each task.
 
     Spark keeps a Python process for later tasks, so what one stage has used would else count against the next.
     """
 
     @wraps(run)
     def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         yield from run(batches)
         release_memory()
 
