@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 #: Rows with a NULL key are joined in this many parts.
 NULL_KEY_PARTS = 1024
 
+#: Copies of a row that one task emits at a time.
+COPIES_PER_PART = 100_000
+
 
 def nulls_first(col: Column | str) -> list[Column]:
     """Sort fields that put NULL before every value when compared ascending."""
@@ -86,8 +89,15 @@ def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFra
     return join_null_safe(left, right, [key, "_part"]).drop("_part")
 
 
-def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Emit each row ``count_col`` times (the column is dropped); a count below 1 emits none."""
-    n = F.col(count_col)
-    repeated = df.where(n > 0).withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))))
-    return repeated.drop("_rep", count_col)
+def repeat_rows(df: DataFrame, count_col: str, index_col: str | None = None) -> DataFrame:
+    """Emit each row ``count_col`` times (the column is dropped); a count below 1 emits none.
+
+    ``index_col`` numbers the copies of a row 0, 1, 2, ...  A row is first cut into parts of at most
+    :data:`COPIES_PER_PART` copies, which are dealt anew, so neither an array nor a task grows with the copies of one row.
+    """
+    n, size = F.col(count_col).cast("long"), F.lit(COPIES_PER_PART).cast("long")
+    begins = F.sequence(F.lit(0).cast("long"), n - 1, size)
+    parts = df.where(n > 0).withColumn("_begin", F.explode(begins)).repartition("_begin", *df.columns)
+    ends = F.least(F.col("_begin") + size, n) - 1
+    repeated = parts.withColumn("_copy", F.explode(F.sequence(F.col("_begin"), ends))).drop(count_col, "_begin")
+    return repeated.withColumnRenamed("_copy", index_col) if index_col else repeated.drop("_copy")

@@ -24,9 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecheck.operators.keys import join_null_safe
+from lakecheck.operators.keys import join_null_safe, repeat_rows
 from lakecheck.session import checkpoint_dir
 
+#: Numbers of the last ordering column that :func:`rank_from_counts` sorts together.
+CELL_NUMBERS = 100_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -77,6 +79,32 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     )
 
 
+def rank_from_counts(
+    df: DataFrame, keys: Sequence[str], coarse: Sequence[str], number: str, rank_col: str = "rank"
+) -> DataFrame:
+    """Number the rows of each key 1, 2, 3, ... by the ``coarse`` columns, then by the whole number in ``number``.
+
+    NULL keys form one group and NULL comes first in every column; rows equal in these columns may take their ranks in
+    any order.  Nothing is sorted as a whole: identical rows become one with a count, a key's rows are dealt into cells
+    (one value of each coarse column and a stretch of :data:`CELL_NUMBERS` numbers), and a rank is the running count
+    inside a cell plus the counts of the key's earlier cells.  Most keys have one cell, so the counts to add are few.
+    """
+    cells = [*keys, *coarse, "_stretch"]
+    lines = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_stretch", F.floor(F.col(number) / CELL_NUMBERS))
+    by_cell = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in [*coarse, "_stretch"]])
+    earlier = lines.groupBy(*cells).agg(F.sum("_copies").alias("_rows")).select(
+        *cells, F.sum("_rows").over(by_cell.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier")
+    ).where(F.col("_earlier") > 0)
+    others = [c for c in df.columns if c not in (*keys, *coarse, number)]
+    by_number = Window.partitionBy(*cells).orderBy(*[F.col(c).asc_nulls_first() for c in [number, *others]])
+    inside = F.coalesce(F.sum("_copies").over(by_number.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = join_null_safe(lines.withColumn("_inside", inside), earlier, cells, "left")
+    first = F.col("_inside") + F.coalesce(F.col("_earlier"), F.lit(0))
+    rows = repeat_rows(placed.select(*df.columns, first.alias("_before"), "_copies"), "_copies", "_copy")
+    return rows.select(*df.columns, (F.col("_before") + F.col("_copy") + 1).cast("int").alias(rank_col))
+
+
 def next_in_group(
     df: DataFrame,
     group: Sequence[str],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.functions import MONEY_TYPE, flag_to_boolean, parse_int, parse_money, strict_date, trim_spaces
 from lakecheck.operators.keys import first_per_key, join_key_aggregate, nulls_first, repeat_rows
-from lakecheck.operators.ordering import rank_within_groups
+from lakecheck.operators.ordering import rank_from_counts
 from lakecheck.operators.routing import Rule, classify, lookup, outside_domain
 from lakecheck.plans import retail
 from lakecheck.sources.feeds import (
@@ -104,12 +104,10 @@ def copy_order(date_col: str = "order_date") -> list:
 def duplicate_rank(std_orders: DataFrame, rank_col: str = "dup_rank") -> DataFrame:
     """Number the rows of each order key 1, 2, 3 ... by :func:`copy_order`; rank 1 is the original.
 
-    NULL keys form one key.  Identical re-landed lines take consecutive ranks.
-    Uses the hot-key-safe ranking of :mod:`lakecheck.operators.ordering`.
+    NULL keys form one key.  Identical re-landed lines take consecutive ranks.  Columns that are not needed should be
+    left out before, because identical rows are counted first.
     """
-    with_tiebreak = std_orders.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = rank_within_groups(with_tiebreak, ["order_id"], [*copy_order(), F.col("_tie")], rank_col)
-    return ranked.drop("_tie")
+    return rank_from_counts(std_orders, ["order_id"], ["order_date", "source_file"], "line_number", rank_col)
 
 
 def originals(std_orders: DataFrame) -> DataFrame:
@@ -212,8 +210,11 @@ def gold_summary(silver_orders: DataFrame, by: str = "region", amount: str = "or
     )
 
 
-def rejection_counts(rejections: DataFrame, reason_col: str = "rejection_reason") -> DataFrame:
-    return rejections.groupBy(reason_col).agg(F.count(F.lit(1)).alias("row_count"))
+def rejection_counts(lines: DataFrame) -> DataFrame:
+    """Rejected rows per reason of a routed full load, from the copy counts of its lines."""
+    return lines.where(F.col("_rejected") > 0).groupBy("rejection_reason").agg(
+        F.sum("_rejected").cast("bigint").alias("row_count")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -399,7 +400,7 @@ def silver_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected full-load rows per reason."""
-    return rejection_counts(rejected_orders(routed_full_load(spark, data_dir)))
+    return rejection_counts(routed_full_load(spark, data_dir))
 
 
 def standardize_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,8 +422,8 @@ def silver_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row with the rank of its copy within its key."""
-    ranked = duplicate_rank(standardize_orders(read_order_feed(spark, data_dir)))
-    return ranked.select("order_id", "order_date", "source_file", "line_number", "dup_rank")
+    orders = standardize_orders(read_order_feed(spark, data_dir))
+    return duplicate_rank(orders.select("order_id", "order_date", "source_file", "line_number"))
 
 
 def dedupe_orders_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -438,24 +438,24 @@ def checkpoint_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the run metrics and write the threshold gate rows."""
+    """Compute the run metrics and write the threshold gate rows; the routed full load is stored once and read by every metric."""
     store = TableStore.for_job(spark, "threshold_gate")
-    return store.write("threshold_gate", _threshold_rows(spark, data_dir))
-
-
-def _threshold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate rows of the run metrics; the routed full load is stored once and read by every metric."""
-    store = TableStore.for_job(spark, "threshold_metrics")
     state = full_load_state(spark, data_dir)
     lines = store.write("routed_full_load", state.lines)
-    silver = accepted_orders(lines)
     customers = store.write(retail.SILVER_CUSTOMERS, state.customers)
-    batches = read_std_batches(spark, data_dir)
+    return store.write(
+        "threshold_gate", _threshold_rows(spark, data_dir, accepted_orders(lines), rejected_orders(lines), customers))
+
+
+def _threshold_rows(
+    spark: SparkSession, data_dir: str, silver: DataFrame, rejections: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Gate rows of the run metrics, from the tables that a full load has stored."""
     metrics = run_metrics(
         silver,
-        rejected_orders(lines),
+        rejections,
         read_order_feed(spark, data_dir),
-        arrival_labels(batches, silver),
+        arrival_labels(read_std_batches(spark, data_dir), silver),
         read_order_batches(spark, data_dir),
         store_group_reconciliation(silver, read_store(spark, data_dir), customers),
     )
@@ -463,11 +463,14 @@ def _threshold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gates(spark: SparkSession, data_dir: str, job: str, store: TableStore | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Run the layered load, judge and store both gates, and append the evidence: (checkpoint, threshold, evidence)."""
+    """Run the layered load, judge and store both gates, and append the evidence: (checkpoint, threshold, new evidence)."""
     load = _layered(spark, data_dir, job, store)
+    loaded = [load.tables[name] for name in (retail.SILVER_ORDERS, retail.SILVER_REJECTIONS, retail.SILVER_CUSTOMERS)]
     cp = load.store.write("checkpoint_gate", checkpoint_gate(load.row_counts))
-    tg = load.store.write("threshold_gate", _threshold_rows(spark, data_dir))
-    return cp, tg, load.store.append("evidence_log", evidence_rows(cp, tg))
+    tg = load.store.write("threshold_gate", _threshold_rows(spark, data_dir, *loaded))
+    evidence = evidence_rows(cp, tg)
+    load.store.append("evidence_log", evidence)
+    return cp, tg, evidence
 
 
 def gated_run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -515,7 +518,7 @@ def gated_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evidence_log_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Append both gates' results to the evidence table of ``store``; return the whole table."""
+    """Append both gates' results to the evidence table of ``store``; return this run's rows."""
     return _gates(spark, data_dir, "evidence_log", store)[2]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakecheck.operators import keys, ordering
 from lakecheck.operators.keys import first_per_key, repeat_rows
 from lakecheck.operators.ordering import next_in_group, rank_within_groups, with_global_index
 
@@ -29,9 +30,20 @@ def test_rank_equals_row_number(spark):
     df = _skewed(spark)
     window = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
     want = sorted(window.collect(), key=repr)
-    for threshold in (100, 10, 10_000_000):  # hot key alone, every key, no key through the global order
-        ours = rank_within_groups(df, ["k"], [F.col("v"), F.col("id")], "rank")
-        assert sorted(ours.collect(), key=repr) == want
+    ours = rank_within_groups(df, ["k"], [F.col("v"), F.col("id")], "rank")
+    assert sorted(ours.collect(), key=repr) == want
+
+
+def test_rank_from_counts_equals_row_number(spark, monkeypatch):
+    # NULL keys and values, many copies of one row, and cells and parts small enough that one key fills several
+    monkeypatch.setattr(ordering, "CELL_NUMBERS", 7)
+    monkeypatch.setattr(keys, "COPIES_PER_PART", 10)
+    rows = [("hot" if i % 3 else None, i % 4 or None, i // 5) for i in range(400)] + [("hot", 2, 9)] * 35 + [("one", None, 1)]
+    df = spark.createDataFrame(rows, "k string, v int, n int").repartition(5)
+    window = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("v", "n")))
+    ours = ordering.rank_from_counts(df, ["k"], ["v"], "n")
+    assert sorted(ours.collect(), key=repr) == sorted(window.collect(), key=repr)
+    assert ordering.rank_from_counts(df.limit(0), ["k"], ["v"], "n").count() == 0
 
 
 def test_next_equals_lead(spark):

@@ -132,7 +132,8 @@ def test_jobs_continue_the_tables_of_a_named_store(spark, tiny_dir):
     snapshot = rows(warehouse.region_snapshot_ctas_job(spark, tiny_dir, store))
     assert snapshot == rows(warehouse.region_snapshot_ctas_job(spark, tiny_dir, store))
     once = rows(quality.evidence_log_job(spark, tiny_dir, store))
-    assert rows(quality.evidence_log_job(spark, tiny_dir, store)) == sorted(once + once, key=repr)
+    assert rows(quality.evidence_log_job(spark, tiny_dir, store)) == once
+    assert rows(store.read("evidence_log")) == sorted(once + once, key=repr)
 
 
 def test_quarantine_keeps_the_stored_table_of_a_refused_one(spark, tiny_dir):
