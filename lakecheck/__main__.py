@@ -13,14 +13,17 @@ import sys
 from collections.abc import Callable
 
 from lakecheck.plans import (
+    both_stores,
     daily_loads,
     incremental,
     layered,
+    order_history,
     quality,
     reconciliation,
     recovery,
     reporting,
     run_history,
+    sales_report,
     store_sync,
     warehouse,
 )
@@ -28,7 +31,8 @@ from lakecheck.sources.store import TableStore
 from lakecheck.streaming import orders as order_stream
 from lakecheck.streaming import runs as run_stream
 
-MODULES = [layered, warehouse, incremental, daily_loads, recovery, store_sync, reporting, reconciliation, quality, run_history,
+MODULES = [layered, warehouse, incremental, daily_loads, recovery, store_sync, both_stores,
+           order_history, sales_report, reporting, reconciliation, quality, run_history,
            order_stream, run_stream]
 
 
