@@ -15,6 +15,7 @@ from collections.abc import Callable
 from lakecheck.plans import (
     both_stores,
     daily_loads,
+    feed_review,
     incremental,
     layered,
     order_history,
@@ -32,7 +33,7 @@ from lakecheck.streaming import orders as order_stream
 from lakecheck.streaming import runs as run_stream
 
 MODULES = [layered, warehouse, incremental, daily_loads, recovery, store_sync, both_stores,
-           order_history, sales_report, reporting, reconciliation, quality, run_history,
+           order_history, sales_report, feed_review, reporting, reconciliation, quality, run_history,
            order_stream, run_stream]
 
 

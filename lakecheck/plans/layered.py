@@ -127,17 +127,11 @@ def distinct_order_keys(feed: DataFrame) -> DataFrame:
 ROUTED_COLUMNS = [*retail.ORDER_COLUMNS, *LOCATION_COLUMNS, "region", "rejection_reason"]
 
 
-def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Route the full load; one row per distinct landed line with its outcome.
+def judged_lines(std_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct landed line with what its routing depends on.
 
-    Identical re-landed lines are collapsed first (a grouped count), so
-    ranking, lookups and routing run on distinct lines.  The original of each
-    key is the least (date, file, line), found by aggregation.  Each output
-    line carries ``_accepted`` (1 when one copy is accepted), ``_rejected``
-    (how many copies are rejected) and ``rejection_reason`` (the reason of
-    the rejected copies: the first broken rule, or 'Duplicate OrderID' for
-    the extra copies of an accepted original).  Use :func:`accepted_orders`,
-    :func:`rejected_orders` and :func:`routed_rows` to read it.
+    Identical re-landed lines are collapsed first (``_copies``).  ``_original`` marks the least (date, file, line) of each
+    key, found by aggregation; ``_known_customer`` and ``_known_product`` tell whether the dimensions hold its keys.
     """
     cols = [*retail.ORDER_COLUMNS, *LOCATION_COLUMNS]
     lines = std_orders.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -152,7 +146,21 @@ def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataF
         "_original", F.struct(*order_fields) == F.col("_first")
     )
     looked = lookup(keyed, customers, "customer_id", "customer_id", ["region"], "_known_customer")
-    looked = lookup(looked, products, "product_id", "product_id", [], "_known_product")
+    return lookup(looked, products, "product_id", "product_id", [], "_known_product")
+
+
+def route_full_load(std_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Route the full load; one row per distinct landed line with its outcome.
+
+    Lookups and rules run on the distinct lines of :func:`judged_lines`.  Each output
+    line carries ``_accepted`` (1 when one copy is accepted), ``_rejected``
+    (how many copies are rejected) and ``rejection_reason`` (the reason of
+    the rejected copies: the first broken rule, or 'Duplicate OrderID' for
+    the extra copies of an accepted original).  Use :func:`accepted_orders`,
+    :func:`rejected_orders` and :func:`routed_rows` to read it.
+    """
+    cols = [*retail.ORDER_COLUMNS, *LOCATION_COLUMNS]
+    looked = judged_lines(std_orders, customers, products)
     rules = [
         Rule(retail.MISSING_CUSTOMER, F.col("customer_id").isNull() | (F.col("customer_id") == "")),
         Rule(retail.UNKNOWN_CUSTOMER, ~F.col("_known_customer")),
