@@ -118,3 +118,27 @@ def test_a_run_stopped_between_any_two_writes_goes_on(spark, tables, tmp_path):
     assert ledger(store.read(daily_loads.LEDGER).select(*daily_loads.LEDGER_COLUMNS)) == WANT
     assert store.read(retail.SILVER_ORDERS).count() == 5 and store.read(daily_loads.BATCH_REJECTIONS).count() == 3
     assert store.read(retail.GOLD_REGION_SUMMARY).agg({"order_count": "sum"}).first()[0] == 5
+
+
+def test_waiting_batches_run_together_as_if_one_after_the_other(spark, tables, tmp_path):
+    one_by_one, together = TableStore(spark, str(tmp_path / "a")), StoppingStore(spark, str(tmp_path / "b"))
+    run_all(tables, one_by_one)
+    *feeds, batches = tables
+    together.left = 7
+    daily_loads.run_full_load(*feeds, together)
+    for writes in (1, 2, 3, 4):  # stopped between any two writes
+        together.left = writes
+        with pytest.raises(Stopped):
+            daily_loads.run_waiting_batches(batches, together)
+    together.left = 5
+    daily_loads.run_waiting_batches(batches, together)
+    assert together.left == 0  # no write for a single batch
+    assert ledger(together.read(daily_loads.LEDGER).select(*daily_loads.LEDGER_COLUMNS)) == WANT
+    for name in (retail.SILVER_ORDERS, daily_loads.BATCH_REJECTIONS, retail.GOLD_REGION_SUMMARY):
+        one, other = one_by_one.read(name), together.read(name)
+        assert one.columns == other.columns and sorted(one.collect(), key=repr) == sorted(other.collect(), key=repr)
+    gold = {tuple(r) for r in together.read(daily_loads.GOLD_AFTER_RUNS).collect()}
+    assert gold == {(1, "East", 3, Decimal("10.00")), (1, "West", 1, Decimal("5.00")),
+                    (2, "East", 4, Decimal("15.00")), (2, "West", 1, Decimal("5.00"))}
+    daily_loads.run_waiting_batches(batches, together)
+    assert ledger(together.read(daily_loads.LEDGER).select(*daily_loads.LEDGER_COLUMNS)) == WANT
