@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecheck.llm.text_arrays import mix, returns_memory, text_blocks
@@ -24,9 +24,11 @@ _BATCH_RUNS = 2048
 #: Letter runs whose vectors a task keeps (32 MB), and runs added to profiles at once.
 _KEPT_RUNS = 1 << 15
 _PART_RUNS = 1 << 13
-#: Texts of each language, about, that the limits are learned from, and texts of similar length that share a limit.
-_LIMIT_TEXTS = 5000
-_LIMIT_GROUP = 500
+#: Groups of texts of similar length in a language, each with a limit of its own, and the fewest texts of a group.
+_LIMIT_GROUPS = 10
+_LIMIT_TEXTS = 500
+#: Cosines are counted in steps of this width.
+_COSINE_STEP = 1e-4
 
 
 def letter_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -204,16 +206,13 @@ def learn_limits(docs: DataFrame, prototypes: dict[str, np.ndarray], least_chars
     """The least cosine expected of a text in each language of ``prototypes``, by its number of characters.
 
     Per language: the lengths from which the limits hold, and the limits.  Longer texts come nearer to their
-    prototype, so an even sample of the language's texts is sorted by length and cut into groups; the limit of a
-    group is three quarters of the cosine that all but 1 % of it reach.  Texts nearer to another language than to
-    their own ``lang`` do not count.  The limit is 0 for a language without such texts.
+    prototype, so all of the language's texts are cut by length into groups of even size; the limit of a group is
+    three quarters of the cosine that all but 1 % of it reach.  Texts nearer to another language than to their own
+    ``lang`` do not count.  The limit is 0 for a language without such texts.
+
+    Texts are counted by language, length and cosine, so only the limits come together.
     """
-    labelled = docs.where(F.col("lang").isin(list(prototypes)) & (F.length("text") >= least_chars))
-    shares = [F.lit(x) for row in labelled.groupBy("lang").count().collect() for x in (row.lang, _LIMIT_TEXTS / row["count"])]
-    if not shares:
-        return [(np.zeros(1), np.zeros(1))] * len(prototypes)
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.where(place < F.element_at(F.create_map(*shares), F.col("lang"))).select("text", "lang")
+    labelled = docs.where(F.col("lang").isin(list(prototypes)) & (F.length("text") >= least_chars)).select("text", "lang")
     names = pa.array(list(prototypes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,16 +220,32 @@ def learn_limits(docs: DataFrame, prototypes: dict[str, np.ndarray], least_chars
         for batch in batches:
             best, cosine = score(batch.column(0))
             own = pc.index_in(batch.column(1), names).to_numpy(zero_copy_only=False) == best
-            yield pa.record_batch([pa.array(best), pc.utf8_length(batch.column(0)).cast(pa.int64()), pa.array(cosine)],
-                                  ["best", "size", "cosine"]).filter(pa.array(own))
-
-    rows = np.array(sample.mapInArrow(returns_memory(run), "best long, size long, cosine double").collect(), float).reshape(-1, 3)
+            yield pa.record_batch([pa.array(best), pc.utf8_length(batch.column(0)).cast(pa.int64()),
+                                   pa.array((cosine / _COSINE_STEP).astype(np.int64))], ["best", "size", "step"]).filter(pa.array(own))
+
+    counts = labelled.mapInArrow(returns_memory(run), "best long, size long, step long").groupBy("best", "size", "step").agg(
+        F.count("*").alias("texts")).persist()
+    try:
+        by_size = Window.partitionBy("best").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+        whole = F.sum("texts").over(Window.partitionBy("best"))
+        shorter = F.coalesce(F.sum("texts").over(by_size), F.lit(0))
+        groups = F.greatest(F.lit(1), F.least(F.lit(_LIMIT_GROUPS), F.floor(whole / _LIMIT_TEXTS)))
+        sizes = counts.groupBy("best", "size").agg(F.sum("texts").alias("texts")).select(
+            "best", "size", F.floor(shorter * groups / whole).alias("part"))
+        steps = counts.join(sizes, ["best", "size"]).groupBy("best", "part", "step").agg(
+            F.sum("texts").alias("texts"), F.min("size").alias("size"))
+        group = Window.partitionBy("best", "part")
+        reached = F.sum("texts").over(group.orderBy("step"))
+        least = steps.select("*", reached.alias("reached"), F.sum("texts").over(group).alias("whole")).groupBy("best", "part").agg(
+            F.min("size").alias("size"), F.min(F.when(F.expr("reached > floor((whole - 1) / 100)"), F.col("step"))).alias("step"))
+        rows = np.array(least.select("best", "size", "step").collect(), float).reshape(-1, 3)
+    finally:
+        counts.unpersist()
     limits = []
     for i in range(len(prototypes)):
         own = rows[rows[:, 0] == i]
-        groups = np.array_split(own[np.lexsort((own[:, 2], own[:, 1]))], max(1, len(own) // _LIMIT_GROUP))
-        limits.append((np.array([x[0, 1] if len(x) else 0 for x in groups]),
-                       np.array([0.75 * np.quantile(x[:, 2], 0.01, method="lower") if len(x) else 0 for x in groups])))
+        own = own[np.argsort(own[:, 1])] if len(own) else np.zeros((1, 3))
+        limits.append((own[:, 1], 0.75 * _COSINE_STEP * own[:, 2]))
     return limits
 
 

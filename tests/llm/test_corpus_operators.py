@@ -266,6 +266,23 @@ def test_texts_in_an_unknown_language_go(spark):
     assert {r.doc_id for r in language.keep_identified(table).collect()} == {i for i, _, lang in rows if lang} | {901}
 
 
+def test_limits_of_a_language_follow_from_all_its_texts(spark):
+    pick = random.Random(9)
+    texts = [" ".join("".join(pick.choices(["ka", "to", "mi", "ru", "sel"], k=3)) for _ in range(pick.randint(8, 60)))
+             for _ in range(7000)]
+    table = spark.createDataFrame([(i, text, "aa") for i, text in enumerate(texts)], DOCS)
+    prototypes = language.learn_prototypes(table)
+    (begins, limits), = language.learn_limits(table, prototypes, 50)
+    scores = {r.doc_id: r.score for r in language.identify_languages(table, prototypes).collect()}
+    sizes = np.array([len(x) for x in texts])
+    group = np.searchsorted(begins, sizes, side="right") - 1
+    assert len(begins) == 10 and begins[0] == sizes[sizes >= 50].min()
+    for i, limit in enumerate(limits):
+        own = [scores[x] for x in np.flatnonzero((group == i) & (sizes >= 50))]
+        assert 600 < len(own) < 800
+        assert 0 <= 0.75 * np.quantile(own, 0.01, method="lower") - limit < 1e-4
+
+
 def brute_force_segments(scores: list[float], first: int = 0) -> list[tuple[int, int]]:
     """The range with the largest sum (the shortest of equal ones), then the same on both sides of it."""
     ranges = [(-sum(scores[a:b]), b - a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
