@@ -61,9 +61,9 @@ def merge_changes(
     Matching is against the target as it was before the merge; a NULL key
     never matches.  The update is a left join of the target to the latest
     update per key, carrying a match marker so an update can set NULL; the
-    inserts are anti-joined to the few target keys they name.  Both joins have
-    the change set on the small side, which adaptive execution broadcasts when
-    its measured size allows.
+    inserts are anti-joined to the few target keys they name.  The joins hash the
+    change set in parts, one for each task: a copy of it for every task would
+    outgrow memory with the number of changes.
     """
     cols = target.columns
     value_cols = [c for c in cols if c not in keys]
@@ -77,6 +77,8 @@ def merge_changes(
         F.lit(True).alias("_matched"),
         *[F.col(c).alias(f"_u_{c}") for c in value_cols],
     )
+    # Each task holds its part of the updates and streams the target, which is never sorted.
+    marked = marked.hint("shuffle_hash")
     cond = [target[k] == marked[f"_u_{k}"] for k in keys]
     updated = target.join(marked, cond, "left").select(
         *[
@@ -86,9 +88,9 @@ def merge_changes(
     )
     inserts = source.where(F.coalesce(insert_if, F.lit(False))).select(*cols)
     # An insert is blocked only by a target key it names.  Those keys are found with a semi join
-    # whose small side is the change set, so the target's keys are never all shuffled.
-    insert_keys = inserts.select(*keys).distinct()
-    matched_keys = target.select(*keys).join(insert_keys, list(keys), "left_semi").distinct()
+    # that holds the keys of the change set and streams those of the target.
+    insert_keys = inserts.select(*keys).distinct().hint("shuffle_hash")
+    matched_keys = target.select(*keys).join(insert_keys, list(keys), "left_semi").distinct().hint("shuffle_hash")
     new_rows = inserts.join(matched_keys, list(keys), "left_anti")
     return updated.unionByName(new_rows)
 

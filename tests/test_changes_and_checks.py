@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakecheck.operators.changes import change_history, diff_snapshots, update_where
+from lakecheck.operators.changes import change_history, diff_snapshots, merge_changes, update_where
 from lakecheck.operators.checks import domain_violations, duplicate_keys, orphan_keys, rule_breaks
 from lakecheck.operators.reconcile import bag_difference, reconcile_groups
 from lakecheck.plans.warehouse import apply_merge, apply_update_then_insert
@@ -113,3 +113,16 @@ def test_feed_checks_see_added_and_removed_columns(spark, tiny_dir):
     found = {r.column_name: tuple(r)[2:] for r in Q.check_completeness_job(spark, folder).collect()
              if r.table_name == "customer_feed"}
     assert found["loyalty_tier"] == (customers, 0, customers) and "customer_type" not in found
+
+
+def test_merge_neither_copies_the_changes_to_every_task_nor_sorts_the_target(spark):
+    target = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), (None, 4)], "k string, v int")
+    changes = spark.createDataFrame(
+        [("A", 7, "U", 1), ("A", None, "U", 2), ("B", 8, "I", 3), ("C", 9, "I", 4), ("C", 9, "I", 5), (None, 5, "I", 6), (None, 6, "U", 7)],
+        "k string, v int, tag string, n int")
+    merged = merge_changes(target, changes, ["k"], F.col("tag") == "U", F.col("tag") == "I", [F.col("n")])
+    rows = sorted((tuple(r) for r in merged.collect()), key=repr)
+    assert rows == sorted([("A", None), ("A", None), ("B", 3), (None, 4), ("C", 9), ("C", 9), (None, 5)], key=repr)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") >= 3
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
