@@ -13,7 +13,7 @@ and no list of all its pairs is ever made.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from lakecheck.session import checkpoint_dir
 
 #: Sets compared with each other in one task, from each of two blocks.
 BLOCK_SETS = 512
+#: Bits of the shortest sketches.
 SKETCH_BITS = 1024
 _COLUMNS = 4096
 
@@ -90,11 +91,47 @@ def parity_sketches(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """Per set, whether an odd number of shingles falls on each bit.
 
     One shingle more or less turns one bit, so two sets' sketches differ in no more bits than the sets do in shingles.
+    A sketch has at least two bits for each shingle: on fewer, long texts that have little in common would look alike.
     """
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    place = owner * SKETCH_BITS + (values & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    odd = np.bincount(place, minlength=(len(bounds) - 1) * SKETCH_BITS) & 1
-    return [x.tobytes() for x in np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)]
+    sizes = np.diff(bounds)
+    bits = SKETCH_BITS << np.ceil(np.log2(np.maximum(2 * sizes / SKETCH_BITS, 1))).astype(np.int64)
+    ends = np.cumsum(bits)
+    place = np.repeat(ends - bits, sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=int(bits.sum())) & 1
+    packed = np.packbits(odd.astype(np.uint8)).tobytes()
+    return [packed[low // 8 : high // 8] for low, high in zip(ends - bits, ends, strict=True)]
+
+
+def sketch_distances(sketches: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two equally long arrays of sketch numbers: in how many bits the sketches of each pair differ.
+
+    The halves of a sketch, combined by exclusive or, are the same set's sketch of half the length, so the longer one of
+    a pair is folded to the length of the other.
+    """
+    words = np.array([len(x) // 8 for x in sketches], np.int64)
+    folded: dict[tuple[int, int], np.ndarray] = {}
+    row = np.zeros(len(sketches), np.int64)
+    for own in np.unique(words):
+        members = np.flatnonzero(words == own)
+        row[members] = np.arange(len(members))
+        folded[own, own] = np.frombuffer(b"".join(sketches[i] for i in members), np.uint64).reshape(len(members), own)
+
+    def fold(own: int, width: int) -> np.ndarray:
+        if (own, width) not in folded:
+            folded[own, width] = np.bitwise_xor.reduce(folded[own, own].reshape(-1, own // width, width), axis=1)
+        return folded[own, width]
+
+    def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(first), np.int64)
+        kinds = words[first] << 32 | words[second]
+        for kind in np.unique(kinds):
+            pairs, one, two = np.flatnonzero(kinds == kind), kind >> 32, kind & ((1 << 32) - 1)
+            width = min(one, two)
+            differ = fold(one, width)[row[first[pairs]]] ^ fold(two, width)[row[second[pairs]]]
+            out[pairs] = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
+        return out
+
+    return distances
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -157,7 +194,7 @@ def _compare_sketches(percent: int):
 
     def links(table: pa.Table) -> pa.RecordBatch:
         names, sizes = table.column("set_name").to_numpy(), table.column("n_shingles").to_numpy()
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(names), -1)
+        distances = sketch_distances(table.column("sketch").to_pylist())
         group = table.column("group").to_numpy()
         firsts, seconds = [], []
         step, low = 1, np.flatnonzero(group[1:] == group[:-1])
@@ -166,8 +203,7 @@ def _compare_sketches(percent: int):
             total = sizes[a] + sizes[b]
             near = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
             a, b, total = a[near], b[near], total[near]
-            differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
-            near = (100 + percent) * differ <= (100 - percent) * total
+            near = (100 + percent) * distances(a, b) <= (100 - percent) * total
             firsts.append(a[near])
             seconds.append(b[near])
             step += 1

@@ -339,3 +339,17 @@ def test_empty_tables_give_no_rows(empty):
     assert personal_data.scan_personal_data(empty).count() == 0
     assert language.identify_languages(empty, language.learn_prototypes(empty)).count() == 0
     assert language_model.score_documents(empty, empty.doc_id > 0).count() == 0
+
+
+def test_sketches_tell_long_texts_apart_and_never_rule_out_a_similar_one():
+    pick = np.random.default_rng(3)
+    pool = np.unique(pick.integers(0, 1 << 52, 20_000, dtype=np.uint64))
+    pick.shuffle(pool)
+    # made-up sets: two long ones that share a fifth, and near copies of sizes on both sides of a sketch length
+    sets = [np.sort(pool[a:b]) for a, b in [(0, 6000), (4800, 10800), (100, 6000), (0, 4000), (0, 4200), (0, 0)]]
+    sketches = jaccard_join.parity_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    first, second = np.array(list(itertools.combinations(range(len(sets)), 2))).T
+    distances = jaccard_join.sketch_distances(sketches)(first, second)
+    differ = [len(np.setxor1d(sets[a], sets[b])) for a, b in zip(first, second, strict=True)]
+    assert (distances <= differ).all()
+    assert 180 * distances[0] > 20 * (len(sets[0]) + len(sets[1]))
