@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.operators.keys import first_per_key
+from lakecheck.operators.keys import first_per_key, spread_by_keys, tasks_for
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -63,7 +63,7 @@ def merge_changes(
     update per key, carrying a match marker so an update can set NULL; the
     inserts are anti-joined to the few target keys they name.  The joins hash the
     change set in parts, one for each task: a copy of it for every task would
-    outgrow memory with the number of changes.
+    outgrow memory with the number of changes.  Larger tables get more tasks.
     """
     cols = target.columns
     value_cols = [c for c in cols if c not in keys]
@@ -78,7 +78,8 @@ def merge_changes(
         *[F.col(c).alias(f"_u_{c}") for c in value_cols],
     )
     # Each task holds its part of the updates and streams the target, which is never sorted.
-    marked = marked.hint("shuffle_hash")
+    tasks = tasks_for(target, source)
+    marked = spread_by_keys(marked, [f"_u_{k}" for k in keys], tasks).hint("shuffle_hash")
     cond = [target[k] == marked[f"_u_{k}"] for k in keys]
     updated = target.join(marked, cond, "left").select(
         *[
@@ -89,7 +90,7 @@ def merge_changes(
     inserts = source.where(F.coalesce(insert_if, F.lit(False))).select(*cols)
     # An insert is blocked only by a target key it names.  Those keys are found with a semi join
     # that holds the keys of the change set and streams those of the target.
-    insert_keys = inserts.select(*keys).distinct().hint("shuffle_hash")
+    insert_keys = spread_by_keys(inserts.select(*keys).distinct(), keys, tasks).hint("shuffle_hash")
     matched_keys = target.select(*keys).join(insert_keys, list(keys), "left_semi").distinct().hint("shuffle_hash")
     new_rows = inserts.join(matched_keys, list(keys), "left_anti")
     return updated.unionByName(new_rows)

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lakecheck.operators import keys
 from lakecheck.operators.changes import change_history, diff_snapshots, merge_changes, update_where
 from lakecheck.operators.checks import domain_violations, duplicate_keys, orphan_keys, rule_breaks
 from lakecheck.operators.reconcile import bag_difference, reconcile_groups
@@ -126,3 +127,17 @@ def test_merge_neither_copies_the_changes_to_every_task_nor_sorts_the_target(spa
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ShuffledHashJoin") >= 3
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def _numbered_orders(spark, count):
+    return spark.createDataFrame([_order(f"O{i}", i) for i in range(count)], ORDER)
+
+
+def test_merge_of_a_larger_table_uses_more_tasks(spark, monkeypatch):
+    target = _numbered_orders(spark, 60)
+    changes = spark.createDataFrame(
+        [(i, "UPDATE" if i < 60 else "INSERT", *_order(f"O{i}", i + 1)) for i in range(50, 70)], CHANGE)
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 4)
+    merged = apply_merge(target, changes)
+    assert merged.rdd.getNumPartitions() >= 80 // 4
+    assert {r.order_id: r.quantity for r in merged.collect()} == {f"O{i}": i + (i >= 50) for i in range(70)}
