@@ -100,7 +100,7 @@ def key_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], values
     """Per key (NULL as one key): row counts on both sides and whether its bag of rows changed.
 
     Two aggregations, no join: rows are first counted per distinct full row
-    and side, then per key.  For every column in ``values``, ``old_<c>`` and
+    and side, then per key, by more tasks for larger tables.  For every column in ``values``, ``old_<c>`` and
     ``new_<c>`` hold that side's value when the side has exactly one distinct
     row for the key, else NULL.
     """
@@ -108,6 +108,7 @@ def key_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], values
     tagged = before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
         after.select(*cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
     )
+    tagged = spread_by_keys(tagged, keys, tasks_for(before, after))
     per_row = tagged.groupBy(*cols).agg(F.sum("_b").alias("_nb"), F.sum("_a").alias("_na"))
     one_before = F.count(F.when(F.col("_nb") > 0, 1))
     one_after = F.count(F.when(F.col("_na") > 0, 1))

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lakecheck.operators import keys
-from lakecheck.operators.changes import change_history, diff_snapshots, merge_changes, update_where
+from lakecheck.operators.changes import change_history, diff_snapshots, key_changes, merge_changes, update_where
 from lakecheck.operators.checks import domain_violations, duplicate_keys, orphan_keys, rule_breaks
 from lakecheck.operators.reconcile import bag_difference, reconcile_groups
 from lakecheck.plans.warehouse import apply_merge, apply_update_then_insert
@@ -141,3 +141,11 @@ def test_merge_of_a_larger_table_uses_more_tasks(spark, monkeypatch):
     merged = apply_merge(target, changes)
     assert merged.rdd.getNumPartitions() >= 80 // 4
     assert {r.order_id: r.quantity for r in merged.collect()} == {f"O{i}": i + (i >= 50) for i in range(70)}
+
+
+def test_comparison_of_larger_versions_uses_more_tasks(spark, monkeypatch):
+    before, after = _numbered_orders(spark, 50), _numbered_orders(spark, 54)
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 4)
+    compared = key_changes(before, after, ["order_id"])
+    assert compared.rdd.getNumPartitions() >= 104 // 4
+    assert sorted(r.order_id for r in compared.where("changed").collect()) == ["O50", "O51", "O52", "O53"]
