@@ -156,7 +156,7 @@ def change_history(versions: Sequence[tuple[int, str, DataFrame]], keys: Sequenc
     previous = None
     for version, operation, df in versions:
         if previous is None:
-            stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
+            stats = spread_by_keys(df.select(*keys), keys, tasks_for(df)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
                 F.sum("_n").alias("row_count"),
                 F.count(F.lit(1)).alias("keys_inserted"),
                 F.lit(0).alias("keys_updated"),

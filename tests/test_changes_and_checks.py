@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal
 
@@ -149,3 +150,11 @@ def test_comparison_of_larger_versions_uses_more_tasks(spark, monkeypatch):
     compared = key_changes(before, after, ["order_id"])
     assert compared.rdd.getNumPartitions() >= 104 // 4
     assert sorted(r.order_id for r in compared.where("changed").collect()) == ["O50", "O51", "O52", "O53"]
+
+
+def test_history_of_a_larger_first_version_uses_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 4)
+    history = change_history([(0, "WRITE", _numbered_orders(spark, 50))], ["order_id"])
+    history.explain()
+    assert re.search(r"hashpartitioning\(order_id#\d+, 13\)", capsys.readouterr().out)
+    assert [tuple(r) for r in history.collect()] == [(0, "WRITE", 50, 50, 0, 0)]
