@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecheck.operators.keys import join_null_safe, repeat_rows
+from lakecheck.operators.keys import join_null_safe, repeat_rows, spread_by_keys, tasks_for
 from lakecheck.session import checkpoint_dir
 
 #: Numbers of the last ordering column that :func:`rank_from_counts` sorts together.
@@ -88,20 +88,29 @@ def rank_from_counts(
     any order.  Nothing is sorted as a whole: identical rows become one with a count, a key's rows are dealt into cells
     (one value of each coarse column and a stretch of :data:`CELL_NUMBERS` numbers), and a rank is the running count
     inside a cell plus the counts of the key's earlier cells.  Most keys have one cell, so the counts to add are few.
+
+    A cell is one struct column, in which NULL equals NULL.  A larger table is dealt by cells over more tasks, and all
+    steps on cells find their rows there, so a task holds no more of a larger table than of a small one.
     """
-    cells = [*keys, *coarse, "_stretch"]
-    lines = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
-        "_stretch", F.floor(F.col(number) / CELL_NUMBERS))
+    tasks = tasks_for(df)
+    place = [*keys, *coarse, "_stretch"]
+    others = [c for c in df.columns if c not in (*keys, *coarse, number)]
+    in_cells = df.withColumn("_stretch", F.floor(F.col(number) / CELL_NUMBERS)).select(
+        F.struct(*place).alias("_cell"), number, *others)
+    lines = spread_by_keys(in_cells, ["_cell"], tasks).groupBy("_cell", number, *others).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    cells = lines.groupBy("_cell").agg(F.sum("_copies").alias("_rows")).select("_cell.*", "_rows")
     by_cell = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in [*coarse, "_stretch"]])
-    earlier = lines.groupBy(*cells).agg(F.sum("_copies").alias("_rows")).select(
-        *cells, F.sum("_rows").over(by_cell.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier")
+    earlier = spread_by_keys(cells, keys, tasks).select(
+        F.struct(*place).alias("_cell"),
+        F.sum("_rows").over(by_cell.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
     ).where(F.col("_earlier") > 0)
-    others = [c for c in df.columns if c not in (*keys, *coarse, number)]
-    by_number = Window.partitionBy(*cells).orderBy(*[F.col(c).asc_nulls_first() for c in [number, *others]])
+    by_number = Window.partitionBy("_cell").orderBy(*[F.col(c).asc_nulls_first() for c in [number, *others]])
     inside = F.coalesce(F.sum("_copies").over(by_number.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = join_null_safe(lines.withColumn("_inside", inside), earlier, cells, "left")
+    placed = lines.withColumn("_inside", inside).join(spread_by_keys(earlier, ["_cell"], tasks), "_cell", "left")
     first = F.col("_inside") + F.coalesce(F.col("_earlier"), F.lit(0))
-    rows = repeat_rows(placed.select(*df.columns, first.alias("_before"), "_copies"), "_copies", "_copy")
+    columns = placed.select("_cell.*", number, *others, first.alias("_before"), "_copies")
+    rows = repeat_rows(columns.select(*df.columns, "_before", "_copies"), "_copies", "_copy")
     return rows.select(*df.columns, (F.col("_before") + F.col("_copy") + 1).cast("int").alias(rank_col))
 
 

@@ -46,6 +46,17 @@ def test_rank_from_counts_equals_row_number(spark, monkeypatch):
     assert ordering.rank_from_counts(df.limit(0), ["k"], ["v"], "n").count() == 0
 
 
+def test_ranks_of_a_larger_table_use_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 20)
+    df = spark.range(1000).selectExpr("if(id % 50 = 0, null, id % 400) k", "if(id % 9 = 0, null, id % 5) v", "id n")
+    ours = ordering.rank_from_counts(df, ["k"], ["v"], "n")
+    window = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("v", "n")))
+    assert sorted(ours.collect(), key=repr) == sorted(window.collect(), key=repr)
+    plan = ours._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan  # no step falls back to the session's number of partitions
+
+
 def test_next_equals_lead(spark):
     df = _skewed(spark)
     ours = next_in_group(df, ["k"], [F.col("v"), F.col("id")], "id", ["v"])
