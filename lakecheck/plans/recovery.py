@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecheck.operators.keys import aggregate_by_key, tasks_for
 from lakecheck.operators.routing import Rule, first_reason, lookup, outside_domain
 from lakecheck.plans import retail
 from lakecheck.plans.incremental import BATCH_KEYS, read_std_batches
@@ -25,7 +26,7 @@ def lost_orders(std_orders: DataFrame, std_batches: DataFrame, customers: DataFr
     Rows of the feed come before those of the batches, in the order that ranks copies, and batch rows in the order of
     arrival.  An order is in silver when its original feed row is valid or when it has no feed row and a batch brought
     a valid one; NULL ids form one order, which batches do not replay.  Everything about an order comes from one
-    aggregation over all its rows, so a key with very many rows is reduced before the shuffle.
+    aggregation over all its rows; larger tables are dealt by order over more tasks.
     """
     feed = std_orders.select(
         *retail.ORDER_COLUMNS, *LOCATION_COLUMNS, F.lit(0).alias("_part"),
@@ -49,7 +50,8 @@ def lost_orders(std_orders: DataFrame, std_batches: DataFrame, customers: DataFr
     rows = rows.withColumn("_reason", reason)
     valid = F.col("_reason").isNull()
     from_batch = F.col("_part") == 1
-    per_order = rows.groupBy("order_id").agg(
+    per_order = aggregate_by_key(
+        rows, "order_id", tasks_for(std_orders, std_batches),
         F.min(F.when(~from_batch, F.struct(*place, "_reason"))).alias("_original"),
         F.min(F.when(valid, F.struct(*place, *values, "region"))).alias("_first"),
         F.coalesce(F.bool_or(valid & from_batch), F.lit(False)).alias("_batch_valid"),

@@ -57,6 +57,16 @@ def test_ranks_of_a_larger_table_use_more_tasks(spark, monkeypatch):
     assert "ENSURE_REQUIREMENTS" not in plan  # no step falls back to the session's number of partitions
 
 
+def test_aggregates_of_a_larger_table_use_more_tasks(spark):
+    df = spark.range(500).selectExpr("if(id % 3 = 0, null, id % 90) k", "id n")
+    plain = df.groupBy("k").agg(F.min("n").alias("least"), F.count("n").alias("rows"))
+    for tasks in (1, 50):
+        ours = keys.aggregate_by_key(df, "k", tasks, F.min("n").alias("least"), F.count("n").alias("rows"))
+        assert sorted(ours.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    assert "hashpartitioning(k" in (plan := ours._jdf.queryExecution().executedPlan().toString())
+    assert ", 50), REPARTITION_BY_NUM" in plan
+
+
 def test_next_equals_lead(spark):
     df = _skewed(spark)
     ours = next_in_group(df, ["k"], [F.col("v"), F.col("id")], "id", ["v"])
