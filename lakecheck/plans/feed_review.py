@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions import total_amount, trim_spaces
+from lakecheck.operators.keys import spread_by_keys, tasks_for
 from lakecheck.operators.routing import Rule, first_reason, outside_domain
 from lakecheck.plans import retail
 from lakecheck.plans.layered import FULL_LOAD_PRELUDE, judged_lines, silver_customers, silver_products, standardize_orders
@@ -77,6 +78,7 @@ def profile_texts(tables: Mapping[str, DataFrame], leave_out: tuple[str, ...] =
     """How often each shape of value occurs in every text column, with the number of different values and one of them.
 
     Equal values are counted first, so shapes are worked out once per different value and no task holds a column's values.
+    The different values of larger tables are then dealt over more tasks, because grouping them by shape sorts them.
     """
     def values(name: str, table: DataFrame) -> DataFrame:
         texts = [c for c, kind in table.dtypes if kind == "string" and c not in leave_out]
@@ -85,7 +87,8 @@ def profile_texts(tables: Mapping[str, DataFrame], leave_out: tuple[str, ...] =
 
     counted = reduce(DataFrame.unionByName, [values(n, t) for n, t in tables.items()]).groupBy(
         "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
-    return counted.groupBy("table_name", "column_name", value_pattern(F.col("value")).alias("pattern")).agg(
+    dealt = spread_by_keys(counted, ["table_name", "column_name", "value"], tasks_for(*tables.values()))
+    return dealt.groupBy("table_name", "column_name", value_pattern(F.col("value")).alias("pattern")).agg(
         F.sum("_rows").alias("row_count"), F.count("value").alias("distinct_values"), F.min("value").alias("example"))
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from conftest import assert_same_bag, bag
 from pyspark.sql import functions as F
 
+from lakecheck.operators import keys
 from lakecheck.plans import feed_review, layered, retail
 
 ORDER = ("order_id string, order_date date, customer_id string, product_id string, quantity int, "
@@ -52,3 +53,12 @@ def test_patterns_by_hand(spark):
     shapes = {"2025-1-05": "9999-9-99", " Shipped": " Aa", "": "", "éa日本B\U0001f600\n": "UaUAU\n", "U9é": "A9U", None: None}
     rows = spark.createDataFrame([(text,) for text in shapes], "text string")
     assert {r.text: r.shape for r in rows.select("text", feed_review.value_pattern(F.col("text")).alias("shape")).collect()} == shapes
+
+
+def test_profile_of_a_larger_table_uses_more_tasks(spark, monkeypatch):
+    table = spark.range(300).selectExpr("if(id % 7 = 0, null, concat('A', id % 120)) code")
+    want = bag(feed_review.profile_texts({"t": table}).collect())
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    dealt = feed_review.profile_texts({"t": table})
+    assert bag(dealt.collect()) == want
+    assert ", 31), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
