@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from conftest import assert_same_bag
+from pyspark.sql import functions as F
 
 from lakecheck.plans import incremental as I
 from lakecheck.plans import retail
@@ -117,3 +118,14 @@ def test_rerun_drift_shows_append_rejections_grow(spark, tiny_dir):
     drift = I.rerun_drift_check_job(spark, tiny_dir)
     rows = drift.where("table_name = 'silver_order_rejections'").collect()
     assert rows and all(r.rows_twice > r.rows_once for r in rows)
+
+
+def test_rerun_safe_load_keeps_full_load_rows_in_place(spark):
+    silver = spark.createDataFrame([("A", "East"), (None, "West")], "order_id string, region string")
+    silver = silver.select(*[F.col(c) if c in silver.columns else F.lit(None).cast("string").alias(c) for c in I.SILVER_COLUMNS])
+    batch = silver.unionByName(silver.where("order_id = 'A'").withColumn("order_id", F.lit("B"))).selectExpr(
+        "*", "timestamp_ntz'2026-01-01' arrived_at", "1L batch_id", "'b' source_file", "2 line_number")
+    kept = I.keep_first_per_key(silver, batch)
+    assert sorted((r.order_id or "", r.region) for r in kept.collect()) == [("", "West"), ("A", "East"), ("B", "East")]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Aggregate")  # only batch rows are grouped

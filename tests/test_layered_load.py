@@ -59,3 +59,8 @@ def test_approx_distinct_customers_within_five_percent(spark, sf_dir):
         assert row.order_count == exact[region].orders
         assert abs(row.approx_customers - exact[region].n) <= 0.05 * exact[region].n
         assert row.approx_customers <= row.order_count
+
+
+def test_full_load_deals_its_rows_by_order_once(spark, sf_dir):
+    plan = L.routed_full_load(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
