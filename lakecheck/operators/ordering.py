@@ -8,7 +8,7 @@ task is the whole job.  The operators here instead:
 1. range-partition the rows by the full ordering (Spark samples the ordering
    to pick boundaries, so even one hot key is spread over many partitions),
 2. number rows inside each partition with ``monotonically_increasing_id``,
-3. store that result with a reliable ``checkpoint`` (so partition contents are
+3. store that result as a table in the shared folder (so partition contents are
    fixed even if an executor is lost and work is retried), and
 4. add the row counts of all earlier partitions, a table with one row per
    partition that is small by construction and broadcast.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecheck.operators.keys import join_null_safe, repeat_rows, spread_by_keys, tasks_for
-from lakecheck.session import checkpoint_dir
+from lakecheck.sources.store import TableStore
 
 #: Numbers of the last ordering column that :func:`rank_from_counts` sorts together.
 CELL_NUMBERS = 100_000
@@ -38,7 +38,6 @@ def with_global_index(df: DataFrame, order: Sequence[Column], index_col: str = "
     ``order`` must be a total order (ties only between rows whose relative
     position does not matter); positions are consecutive.
     """
-    checkpoint_dir(df.sparkSession)
     fields = [o.alias(f"_g{i}") for i, o in enumerate(order)]
     keyed = df.select("*", *fields)
     sort_cols = [F.col(f"_g{i}").asc_nulls_first() for i in range(len(fields))]
@@ -50,8 +49,8 @@ def with_global_index(df: DataFrame, order: Sequence[Column], index_col: str = "
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mid"),
         )
-        .checkpoint(eager=True)
     )
+    tagged = TableStore.for_job(df.sparkSession, "global_order").write("rows", tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
