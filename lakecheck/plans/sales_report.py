@@ -34,25 +34,33 @@ def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, distinct customers, sales and average order value: in total, by month, by region and by product category.
 
     ``level`` tells which of these a row belongs to; columns below its level are NULL.  Orders without a date form a month
-    of their own.  Orders are first added up per customer and group, so the four levels are built from far fewer rows.
+    of their own.  Orders are first added up per customer and group.  Every customer then counts, on each level, in the
+    first of their groups only, so all four levels are sums over one short table of groups.
     Without orders only the total row remains.
     """
     groups = ["month", "region", "category"]
     known = lookup(orders, products, "product_id", "product_id", ["category"], "_known")
     per_customer = known.groupBy(F.trunc("order_date", "month").alias("month"), "region", "category", "customer_id").agg(
         F.count(F.lit(1)).alias("_orders"), F.sum("order_amount").alias("_sales"))
+    by_group = Window.partitionBy("customer_id").orderBy(*groups)
+    first = F.row_number().over(by_group) == 1
+    new_month = first | ~F.lag("month").over(by_group).eqNullSafe(F.col("month"))
+    new_region = new_month | ~F.lag("region").over(by_group).eqNullSafe(F.col("region"))
+    counts_in = {"total": first, "month": new_month, "region": new_region, "category": F.lit(True)}
+    customers = {f"_{level}": F.when(F.col("customer_id").isNotNull() & new, 1).otherwise(0) for level, new in counts_in.items()}
+    sums = ["_orders", "_sales", *customers]
+    per_group = per_customer.withColumns(customers).groupBy(*groups).agg(*[F.sum(c).alias(c) for c in sums])
     # A row without orders keeps the total row alive; the groups that it makes on other levels are left out.
-    nothing = orders.sparkSession.range(1).select(F.lit(0).cast("long").alias("_orders"))
-    rows = per_customer.unionByName(nothing, allowMissingColumns=True)
-    summed = rows.rollup(*groups).agg(
-        F.grouping_id().alias("_hidden"),
+    nothing = orders.sparkSession.range(1).select(*[F.lit(0).cast("long").alias(c) for c in sums if c != "_sales"])
+    hidden = F.grouping_id()
+    summed = per_group.unionByName(nothing, allowMissingColumns=True).rollup(*groups).agg(
+        F.when(hidden == 7, "total").when(hidden == 3, "month").when(hidden == 1, "region").otherwise("category").alias("level"),
         F.sum("_orders").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.when(hidden == 7, F.sum("_total")).when(hidden == 3, F.sum("_month")).when(hidden == 1, F.sum("_region"))
+        .otherwise(F.sum("_category")).alias("customer_count"),
         total_amount("_sales").alias("total_sales"))
-    hidden = F.col("_hidden")
-    level = F.when(hidden == 7, "total").when(hidden == 3, "month").when(hidden == 1, "region").otherwise("category")
-    return summed.where((hidden == 7) | (F.col("order_count") > 0)).select(
-        level.alias("level"), *groups, "order_count", "customer_count", "total_sales",
+    return summed.where((F.col("level") == "total") | (F.col("order_count") > 0)).select(
+        "level", *groups, "order_count", "customer_count", "total_sales",
         safe_ratio(F.col("total_sales"), F.col("order_count")).alias("average_order_value"))
 
 

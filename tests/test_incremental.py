@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakecheck.plans import incremental as I
 from lakecheck.plans import retail
+from lakecheck.sources.store import TableStore
 
 CASES = [
     (I.incremental_rerun_safe_job, I.RERUN_SAFE_SILVER_SQL),
@@ -129,3 +130,23 @@ def test_rerun_safe_load_keeps_full_load_rows_in_place(spark):
     assert sorted((r.order_id or "", r.region) for r in kept.collect()) == [("", "West"), ("A", "East"), ("B", "East")]
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Union") < plan.index("Aggregate")  # only batch rows are grouped
+
+
+def test_a_stored_load_writes_only_the_orders_that_the_batches_add(spark, tmp_path):
+    order = ("order_id string, order_date date, customer_id string, product_id string, quantity int, "
+             "unit_price decimal(18,2), order_amount decimal(18,2), order_status string")
+    store = TableStore(spark, str(tmp_path))
+    values = (None, "C", "P", 1, None, None, "Shipped")
+    loaded = [("a", *values, "East"), ("b", *values, "East")]
+    silver = store.write(retail.SILVER_ORDERS, spark.createDataFrame(loaded, order + ", region string"))
+    keys = silver.select("order_id")
+    arrived = [(1, dt.datetime(2026, 1, 1), key, *values, "f", line) for line, key in enumerate("bcc")]
+    batches = spark.createDataFrame(arrived, f"batch_id long, arrived_at timestamp, {order}, source_file string, line_number int")
+    customers = spark.createDataFrame([("C", "East")], "customer_id string, region string")
+    products = spark.createDataFrame([("P",)], "product_id string")
+    for added in (["c"], []):
+        silver = I.add_batches_to_store(store, silver, keys, batches, customers, products)
+        assert sorted(r.order_id for r in silver.collect()) == ["a", "b", "c"]
+        newest = store.versions(retail.SILVER_ORDERS)[-1]
+        written = spark.read.parquet(f"{tmp_path}/{retail.SILVER_ORDERS}/a{newest}")
+        assert [r.order_id for r in written.collect()] == added
