@@ -61,3 +61,16 @@ def test_quoted_files_load_up_to_a_sorted_gold_table(spark, tmp_path):
     assert rows == [("East", 1, 10.0), ("North", 1, None), ("West", 1, 5.0)]  # read in stored order
     counts = {r.table_name: r.row_count for r in store.read(retail.ROW_COUNTS).collect()}
     assert (counts["bronze_orders"], counts["silver_orders"], counts["silver_order_rejections"]) == (6, 3, 3)
+
+
+def test_numbering_lines_leaves_records_where_they_were_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n3,4\n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the files were too large to be copied to every task
+    try:
+        lines = csv_lines(spark, f"{tmp_path}/*.csv")
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.x, r.line_number) for r in lines.collect()) == [("1", 1), ("3", 2)]
+    finally:
+        spark.conf.set(threshold, before)
